@@ -14,9 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.functions.dates import date_parts
 from refinery.functions.recode import age_group
 from refinery.operators import rules as R
-from refinery.operators.quality import gate
+from refinery.operators.profile import column_info, describe, describe_approx, max_widths
+from refinery.operators.quality import distinct_count, duplicate_rows, gate, null_counts
+from refinery.operators.relational import slice_table, top_k
+from refinery.operators.windows import moving_avg, range_avg, rank_within
 from refinery.session import Workspace
 from refinery.sources.archive import archive
 from refinery.sources.files import write_parquet
@@ -156,6 +160,63 @@ def retail_warehouse(sales: DataFrame, ws: Workspace, tables: WarehouseTables =
     )
 
 
+def ratio_half_up(num: str, den: str, places: int = 2) -> Column:
+    """``num / den`` of non-negative integers rounded half-up, exactly; NULL when den is 0."""
+    scale = 10 ** places
+    return F.expr(
+        f"CASE WHEN {den} > 0 THEN CAST(((2 * {scale} * {num} + {den}) div (2 * {den})) / {scale}.0 AS DOUBLE) END"
+    )
+
+
+ENRICHED_COLUMNS = SALES_COLUMNS + [
+    "Year", "Month", "Day", "Age_Group", "Price_Normalized",
+    "Moving_Avg_Sales", "Range_Avg_Sales", "Transaction_Rank",
+]
+
+
+def enrich_sales(sales: DataFrame) -> DataFrame:
+    """Add date parts, age band, min-max scaled price, recomputed total,
+    moving and range averages and the dense rank of each sale within its customer.
+
+    * Total_Amount is replaced by Quantity x Price_Per_unit.
+    * Price_Normalized = (price - min) / (max - min) over the whole table; the
+      extremes are one scalar subquery (a single aggregate, evaluated once).
+    * Moving_Avg_Sales: the customer's current and two previous sales by
+      (Date NULL first, Transaction_Id). Range_Avg_Sales: the customer's sales
+      with Quantity in [Quantity - 30, Quantity]. Transaction_Rank: dense rank by
+      total, highest first, NULL last.
+    """
+    df = sales.select(*SALES_COLUMNS).withColumn("Total_Amount", line_total().try_cast("int"))
+    df = date_parts(df, "Date")
+    df = df.withColumn("Age_Group", age_group("Age"))
+    lo = sales.select(F.min("Price_Per_unit").cast("bigint")).scalar()
+    hi = sales.select(F.max("Price_Per_unit").cast("bigint")).scalar()
+    df = df.withColumns({"__num": F.col("Price_Per_unit").cast("bigint") - lo, "__den": hi - lo})
+    df = df.withColumn("Price_Normalized", ratio_half_up("__num", "__den")).drop("__num", "__den")
+    df = moving_avg(
+        df, "Total_Amount", ["Customer_Id"],
+        [F.col("Date").asc_nulls_first(), F.col("Transaction_Id").asc_nulls_first()],
+        "Moving_Avg_Sales", rows=3,
+    )
+    df = range_avg(df, "Total_Amount", ["Customer_Id"], "Quantity", 30, "Range_Avg_Sales")
+    df = rank_within(df, ["Customer_Id"], F.col("Total_Amount").desc_nulls_last(), "Total_Amount", "Transaction_Rank")
+    return df.select(*ENRICHED_COLUMNS)
+
+
+def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest recomputed revenue (ties by id, code-point order)."""
+    revenue = (
+        sales.where(F.col("Customer_Id").isNotNull())
+        .select("Customer_Id", line_total().alias("t"))
+        .where(F.col("t").isNotNull())
+        .groupBy("Customer_Id")
+        .agg(F.sum("t").alias("revenue"))
+    )
+    return top_k(revenue, k, [F.col("revenue").desc(), F.col("Customer_Id").asc()]).select(
+        F.col("rank").cast("int"), "Customer_Id", F.col("revenue").cast("bigint")
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -167,6 +228,48 @@ def summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(staging).orderBy(F.col("Total_Revenue").desc_nulls_last())
 
 
+def enrichment_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich_sales(spark.read.parquet(sales_path(data_dir)))
+
+
+def top_customers_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_customers(spark.read.parquet(sales_path(data_dir)))
+
+
+def page_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows 101..200 by Transaction_Id, columns 2..5."""
+    sales = spark.read.parquet(sales_path(data_dir))
+    return slice_table(sales, [F.col("Transaction_Id").asc()], 101, 100, 2, 5)
+
+
+def null_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return null_counts(spark.read.parquet(sales_path(data_dir)))
+
+
+def duplicate_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicate_rows(spark.read.parquet(sales_path(data_dir)))
+
+
+def numeric_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe(spark.read.parquet(sales_path(data_dir)))
+
+
+def numeric_profile_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe_approx(spark.read.parquet(sales_path(data_dir)))
+
+
+def column_info_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return column_info(spark.read.parquet(sales_path(data_dir)))
+
+
+def text_widths_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return max_widths(spark.read.parquet(sales_path(data_dir)))
+
+
+def distinct_customers_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_count(spark.read.parquet(sales_path(data_dir)), ["Customer_Id"], "distinct_customers")
+
+
 def summary_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_age_summary_approx(spark.read.parquet(sales_path(data_dir)))
 
@@ -218,3 +321,97 @@ SELECT * FROM ({CATEGORY_AGE_SUMMARY_SQL}) t
 WHERE Product_Category IS NOT NULL AND Age_Group IS NOT NULL
   AND Total_Revenue > 0 AND Avg_Price > 0 AND Unique_Customers > 0 AND Transaction_Count > 0
 """
+
+# DuckDB form of the enrichment, over a view named retail_sales.
+RETAIL_ENRICHMENT_SQL = """
+WITH s AS (
+  SELECT Transaction_Id, Date, Customer_Id, Gender, Age, Product_Category, Quantity, Price_Per_unit,
+         CAST(CAST(Quantity AS BIGINT) * Price_Per_unit AS INTEGER) AS Total_Amount
+  FROM retail_sales
+), m AS (
+  SELECT MIN(Price_Per_unit) AS mn, MAX(Price_Per_unit) AS mx FROM retail_sales
+)
+SELECT s.*,
+       CAST(year(Date) AS INTEGER) AS Year, CAST(month(Date) AS INTEGER) AS Month,
+       CAST(day(Date) AS INTEGER) AS Day,
+       CASE WHEN Age < 20 THEN 'Teenage' WHEN Age BETWEEN 20 AND 40 THEN 'Younger_Adult'
+            WHEN Age < 60 THEN 'Middle_Aged' ELSE 'Senior' END AS Age_Group,
+       CASE WHEN mx > mn THEN
+         ((200 * (CAST(Price_Per_unit AS BIGINT) - mn) + (mx - mn)) // (2 * (mx - mn))) / 100.0 END
+         AS Price_Normalized,
+       AVG(Total_Amount) OVER (PARTITION BY Customer_Id ORDER BY Date NULLS FIRST, Transaction_Id
+                               ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS Moving_Avg_Sales,
+       AVG(Total_Amount) OVER (PARTITION BY Customer_Id ORDER BY Quantity NULLS FIRST
+                               RANGE BETWEEN 30 PRECEDING AND CURRENT ROW) AS Range_Avg_Sales,
+       CAST(DENSE_RANK() OVER (PARTITION BY Customer_Id ORDER BY Total_Amount DESC NULLS LAST) AS INTEGER)
+         AS Transaction_Rank
+FROM s, m
+"""
+
+# DuckDB form of the top-ten customers by recomputed revenue.
+TOP_CUSTOMERS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, Customer_Id) AS INTEGER) AS rank,
+       Customer_Id, CAST(revenue AS BIGINT) AS revenue
+FROM (SELECT Customer_Id, SUM(CAST(Quantity AS BIGINT) * Price_Per_unit) AS revenue
+      FROM retail_sales
+      WHERE Customer_Id IS NOT NULL AND Quantity IS NOT NULL AND Price_Per_unit IS NOT NULL
+      GROUP BY Customer_Id) t
+ORDER BY revenue DESC, Customer_Id
+LIMIT 10
+"""
+
+# DuckDB form of the page of rows 101..200 by Transaction_Id, columns 2..5.
+RETAIL_PAGE_SQL = """
+SELECT row_pos, Date, Customer_Id, Gender, Age
+FROM (SELECT CAST(ROW_NUMBER() OVER (ORDER BY Transaction_Id) AS BIGINT) AS row_pos, * FROM retail_sales) t
+WHERE row_pos BETWEEN 101 AND 200
+"""
+
+# DuckDB form of the per-column NULL counts.
+RETAIL_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS null_count, "
+    f"COUNT(*) - COUNT({c}) > 0 AS has_nulls FROM retail_sales"
+    for c in SALES_COLUMNS
+)
+
+# DuckDB form of the exact-duplicate row count.
+RETAIL_DUPLICATE_ROWS_SQL = """
+SELECT CAST(t AS BIGINT) AS total_rows, CAST(d AS BIGINT) AS distinct_rows, CAST(t - d AS BIGINT) AS duplicate_rows
+FROM (SELECT COUNT(*) AS t FROM retail_sales) a,
+     (SELECT COUNT(*) AS d FROM (SELECT DISTINCT * FROM retail_sales) x) b
+"""
+
+NUMERIC_COLUMNS = ["Transaction_Id", "Age", "Quantity", "Price_Per_unit", "Total_Amount"]
+
+# DuckDB form of the exact numeric profile (linear quartiles at p x (n - 1)).
+RETAIL_NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT({c}) AS BIGINT) AS count, AVG({c}) AS mean, "
+    f"STDDEV_SAMP({c}) AS std, CAST(MIN({c}) AS DOUBLE) AS min, "
+    f"QUANTILE_CONT({c}, 0.25) AS q25, QUANTILE_CONT({c}, 0.5) AS q50, QUANTILE_CONT({c}, 0.75) AS q75, "
+    f"CAST(MAX({c}) AS DOUBLE) AS max FROM retail_sales"
+    for c in NUMERIC_COLUMNS
+)
+
+# Types of the raw sales columns in table order, as upper-case SQL names.
+SALES_TYPES = ["BIGINT", "DATE", "STRING", "STRING", "INT", "STRING", "INT", "INT", "INT"]
+
+# DuckDB form of the column listing with non-NULL counts.
+RETAIL_COLUMN_INFO_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, "
+    f"CAST(COUNT({c}) AS BIGINT) AS non_null_count FROM retail_sales"
+    for i, (c, t) in enumerate(zip(SALES_COLUMNS, SALES_TYPES))
+)
+
+# DuckDB form of the longest text width per column.
+RETAIL_TEXT_WIDTHS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(MAX(LENGTH(CAST({c} AS VARCHAR))) AS INTEGER) AS max_width FROM retail_sales"
+    for c in SALES_COLUMNS
+)
+
+# DuckDB form of the distinct customer count, NULL counted once.
+RETAIL_DISTINCT_CUSTOMERS_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS distinct_customers FROM (SELECT DISTINCT Customer_Id FROM retail_sales) t
+"""
+
+# DuckDB form of the archived rows: exactly the source rows.
+RETAIL_ARCHIVE_SQL = "SELECT * FROM retail_sales"
