@@ -17,7 +17,7 @@ YEAR_LAST_SHORT = "^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 
 
 def _parse(c: Column, fmt: str) -> Column:
-    return F.try_to_date(c, F.lit(fmt))
+    return F.try_to_date(c, fmt)
 
 
 def iso_date_strict(c) -> Column:
@@ -40,7 +40,7 @@ def mixed_date(c, pad: bool = False) -> Column:
     """
     s = unify_separators(as_col(c))
     year_last = YEAR_LAST_SHORT if pad else YEAR_LAST
-    first = F.try_cast(F.regexp_extract(s, "^([0-9]{1,2})-", 1), "int")
+    first = F.regexp_extract(s, "^([0-9]{1,2})-", 1).try_cast("int")
     month_first = _parse(s, "M-d-yyyy" if pad else "MM-dd-yyyy")
     day_first = _parse(s, "d-M-yyyy" if pad else "dd-MM-yyyy")
     return (

@@ -25,7 +25,7 @@ def money(c, signed: bool = False, precision: int = 10, scale: int = 2) -> Colum
             F.when(digits.startswith("-"), F.lit("-")).otherwise(F.lit("")),
             F.regexp_replace(digits, "-", ""),
         )
-    return F.try_cast(F.nullif(digits, F.lit("")), f"decimal({precision},{scale})")
+    return F.nullif(digits, F.lit("")).try_cast(f"decimal({precision},{scale})")
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -37,5 +37,5 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def digits_int(c, default=None) -> Column:
     """INT from text that is digits only after trimming; otherwise ``default``."""
     t = F.trim(as_col(c))
-    parsed = F.when(t.rlike("^[0-9]+$"), F.try_cast(t, "int"))
+    parsed = F.when(t.rlike("^[0-9]+$"), (t).try_cast("int"))
     return parsed if default is None else F.coalesce(parsed, F.lit(default))

@@ -88,7 +88,7 @@ def matches(col: str, regex: str, name: str | None = None, flag_null: bool = Fal
 def is_date(col: str, fmt: str = "yyyy-MM-dd", name: str | None = None) -> Rule:
     """Text that does not parse as a date breaks it; NULL breaks it too."""
     c = _c(col)
-    return Rule.of(name or f"{col}_date", F.try_to_date(c.cast("string"), F.lit(fmt)).isNull())
+    return Rule.of(name or f"{col}_date", F.try_to_date(c.cast("string"), fmt).isNull())
 
 
 def canonical(col: str, forms: Sequence[str] = ("upper", "trim"), name: str | None = None) -> Rule:

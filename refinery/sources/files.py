@@ -1,8 +1,9 @@
 """File sources and sinks: CSV, text and Parquet.
 
-The CSV dialect used for zones written and read by these jobs keeps values
-exactly: padding is not trimmed, empty text is written quoted (``""``) and
-read back as empty text, and NULL is written as an unquoted empty field.
+Two CSV dialects are used. Files for other readers (``write_csv``) keep
+padding and write NULL as an empty field. Zones that these jobs write and read
+back themselves (``ZONE_CSV_*``) must round-trip exactly, so they also mark
+NULL as ``\\N`` to keep it apart from empty text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Options that make a CSV write/read round trip lossless for text.
+# Header CSV that keeps padding; NULL is an empty field.
 EXACT_CSV_WRITE = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -29,6 +30,9 @@ EXACT_CSV_READ = {
     "multiLine": "true",
     "mode": "PERMISSIVE",
 }
+# Lossless round trip for zones written and read by the same job.
+ZONE_CSV_WRITE = {**EXACT_CSV_WRITE, "nullValue": "\\N"}
+ZONE_CSV_READ = {**EXACT_CSV_READ, "nullValue": "\\N"}
 
 
 def read_csv(
@@ -70,9 +74,14 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.parquet(*([path] if isinstance(path, str) else path))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), **options) -> None:
-    """CSV with a header; ``mode`` is ``overwrite`` or ``errorifexists``."""
-    w = df.write.mode(mode).options(**{**EXACT_CSV_WRITE, **options})
+def write_csv(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), zone: bool = False, **options
+) -> None:
+    """CSV with a header; ``mode`` is ``overwrite`` or ``errorifexists``.
+
+    ``zone=True`` writes the lossless dialect read back by ``create_text_table``.
+    """
+    w = df.write.mode(mode).options(**{**(ZONE_CSV_WRITE if zone else EXACT_CSV_WRITE), **options})
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

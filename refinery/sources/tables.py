@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.rules import qcol
-from refinery.sources.files import EXACT_CSV_READ
+from refinery.sources.files import ZONE_CSV_READ
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -65,11 +65,14 @@ def create_text_table(
     header: bool = True,
     replace: bool = True,
 ) -> DataFrame:
-    """Typed table over comma-delimited text; with ``header`` the first line of each file is skipped."""
+    """Typed table over comma-delimited text; with ``header`` the first line of each file is skipped.
+
+    The table reads the zone CSV dialect (padding kept, NULL written as ``\\N``).
+    """
     _check_name(name)
     if replace:
         drop_table(spark, name)
-    opts = {**EXACT_CSV_READ, "header": "true" if header else "false"}
+    opts = {**ZONE_CSV_READ, "header": "true" if header else "false"}
     opt_sql = ", ".join(f"{k} {_sql_text(v)}" for k, v in opts.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING csv OPTIONS ({opt_sql}) LOCATION {_sql_text(location)}"
@@ -103,7 +106,7 @@ def load_files(spark: SparkSession, path: str, name: str) -> None:
     target = spark.table(_check_name(name))
     fmt = (spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Provider").select("data_type").first() or [None])[0]
     if fmt == "csv":
-        src = spark.read.options(**EXACT_CSV_READ).schema(target.schema).csv(path)
+        src = spark.read.options(**ZONE_CSV_READ).schema(target.schema).csv(path)
     else:
         src = spark.read.schema(target.schema).format(fmt or "parquet").load(path)
     append_table(src, name)
