@@ -22,7 +22,7 @@ from refinery.operators.cleanse import dedup, fill_nulls
 from refinery.operators.quality import duplicate_keys, named_counts, rule_counts, union_reports
 from refinery.session import Workspace
 from refinery.sources.files import write_parquet
-from refinery.sources.tables import append_table, create_parquet_table
+from refinery.sources.tables import append_or_create, create_parquet_table
 
 RAW_COLUMNS = [
     "CustomerID", "Name", "Email", "TransactionDate", "Amount",
@@ -190,9 +190,7 @@ def cleanse_transactions(raw: DataFrame, ws: Workspace, target: str, grain: str
         amount_zone,
     )
 
-    if not spark.catalog.tableExists(target):
-        batch.limit(0).write.format("parquet").saveAsTable(target)
-    append_table(batch, target)
+    append_or_create(batch, target, ws.zone(f"final/{target}"))
     return CleanseRun(
         appended=batch,
         contract=spark.read.parquet(contract_zone),

@@ -121,3 +121,13 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None
         w = w.partitionBy(*partition_by)
     w.saveAsTable(_check_name(name))
     return df.sparkSession.table(name)
+
+
+def append_or_create(df: DataFrame, name: str, location: str) -> None:
+    """Append to table ``name``; when it does not exist yet, create it as an
+    external Parquet table at ``location`` holding these rows."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(_check_name(name)):
+        append_table(df, name)
+    else:
+        df.write.format("parquet").option("path", location).saveAsTable(name)
