@@ -33,21 +33,37 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"__r_{i}" for i in range(len(cols))])
 
 
-def range_avg(df: DataFrame, value: str, by: Sequence[str], order: str, span: int, out: str) -> DataFrame:
-    """Mean of ``value`` over the key's rows whose ``order`` lies in [order - span, order].
-
-    Ties are included; rows with a NULL ``order`` average the key's NULL-order rows.
-    """
+def range_avg_table(df: DataFrame, value: str, by: Sequence[str], order: str, span: int, out: str) -> DataFrame:
+    """One row per (key, order value) with the mean of ``value`` over [order - span, order]."""
     by = list(by)
     per_value = df.groupBy(*[qcol(c) for c in by], qcol(order)).agg(
         F.sum(qcol(value)).alias("__s"), F.count(qcol(value)).alias("__n")
     )
     w = Window.partitionBy(*[qcol(c) for c in by]).orderBy(qcol(order).asc_nulls_first()).rangeBetween(-span, 0)
-    framed = per_value.select(
+    return per_value.select(
         *by, order,
         (F.sum("__s").over(w).cast("double") / F.sum("__n").over(w)).alias(out),
     )
-    return _null_safe_join(df, framed, by + [order])
+
+
+def range_avg(df: DataFrame, value: str, by: Sequence[str], order: str, span: int, out: str) -> DataFrame:
+    """Mean of ``value`` over the key's rows whose ``order`` lies in [order - span, order].
+
+    Ties are included; rows with a NULL ``order`` average the key's NULL-order rows.
+    """
+    return attach(df, range_avg_table(df, value, by, order, span, out), list(by) + [order])
+
+
+def rank_table(df: DataFrame, by: Sequence[str], order: Column, value: str, out: str) -> DataFrame:
+    """One row per distinct (key, value) with the dense rank of the value in its key."""
+    by = list(by)
+    distinct = df.select(*[qcol(c) for c in by], qcol(value)).distinct()
+    return distinct.withColumn(out, F.dense_rank().over(Window.partitionBy(*[qcol(c) for c in by]).orderBy(order)))
+
+
+def attach(df: DataFrame, table: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Left-join a per-key result table back to the rows (NULL keys match NULL)."""
+    return _null_safe_join(df, table, list(cols))
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Column, value: str, out: str) -> DataFrame:
@@ -56,10 +72,7 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Column, value: str, out
     Dense rank depends only on the distinct values, so it is computed over the
     distinct (key, value) pairs and joined back; ties share a rank.
     """
-    by = list(by)
-    distinct = df.select(*[qcol(c) for c in by], qcol(value)).distinct()
-    ranked = distinct.withColumn(out, F.dense_rank().over(Window.partitionBy(*[qcol(c) for c in by]).orderBy(order)))
-    return _null_safe_join(df, ranked, by + [value])
+    return attach(df, rank_table(df, by, order, value, out), list(by) + [value])
 
 
 def moving_avg(

@@ -20,7 +20,7 @@ from refinery.operators import rules as R
 from refinery.operators.profile import column_info, describe, describe_approx, max_widths
 from refinery.operators.quality import distinct_count, duplicate_rows, gate, null_counts
 from refinery.operators.relational import slice_table, top_k
-from refinery.operators.windows import moving_avg, range_avg, rank_within
+from refinery.operators.windows import attach, moving_avg, range_avg_table, rank_table
 from refinery.session import Workspace
 from refinery.sources.archive import archive
 from refinery.sources.files import write_parquet
@@ -193,13 +193,15 @@ def enrich_sales(sales: DataFrame) -> DataFrame:
     hi = sales.select(F.max("Price_Per_unit").cast("bigint")).scalar()
     df = df.withColumns({"__num": F.col("Price_Per_unit").cast("bigint") - lo, "__den": hi - lo})
     df = df.withColumn("Price_Normalized", ratio_half_up("__num", "__den")).drop("__num", "__den")
+    # the small per-key tables come from the plain rows, so the moving average is computed once
+    ranges = range_avg_table(df, "Total_Amount", ["Customer_Id"], "Quantity", 30, "Range_Avg_Sales")
+    ranks = rank_table(df, ["Customer_Id"], F.col("Total_Amount").desc_nulls_last(), "Total_Amount", "Transaction_Rank")
     df = moving_avg(
         df, "Total_Amount", ["Customer_Id"],
         [F.col("Date").asc_nulls_first(), F.col("Transaction_Id").asc_nulls_first()],
         "Moving_Avg_Sales", rows=3,
     )
-    df = range_avg(df, "Total_Amount", ["Customer_Id"], "Quantity", 30, "Range_Avg_Sales")
-    df = rank_within(df, ["Customer_Id"], F.col("Total_Amount").desc_nulls_last(), "Total_Amount", "Transaction_Rank")
+    df = attach(attach(df, ranges, ["Customer_Id", "Quantity"]), ranks, ["Customer_Id", "Total_Amount"])
     return df.select(*ENRICHED_COLUMNS)
 
 
