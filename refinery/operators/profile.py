@@ -115,3 +115,12 @@ def max_widths(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 def partition_sizes(df: DataFrame) -> DataFrame:
     """Rows per non-empty input partition."""
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def extent(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Whole-table minimum and maximum of each column, ignoring NULL (one scan)."""
+    cols = list(cols or numeric_columns(df))
+    agg = df.agg(
+        *[e for i, c in enumerate(cols) for e in (F.min(qcol(c)).cast("double").alias(f"min_{i}"), F.max(qcol(c)).cast("double").alias(f"max_{i}"))]
+    )
+    return _stack(agg, cols, ["min", "max"])
