@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from refinery.functions.dates import iso_date_strict
 from refinery.functions.recode import recode
 from refinery.operators.columns import inject_nulls, stamp
-from refinery.operators.quality import cardinality, duplicate_rows, named_counts, union_reports
+from refinery.operators.quality import cardinality, duplicate_rows, named_counts, null_columns, union_reports
 from refinery.session import Workspace
 from refinery.sources.files import write_csv, write_parquet
 from refinery.sources.tables import create_text_table, save_table
@@ -150,6 +150,11 @@ def department_cardinality_query(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def null_columns_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the employee export that hold any NULL."""
+    return null_columns(spark.read.parquet(employees_path(data_dir)))
+
+
 # DuckDB form of the department totals (without the run stamp).
 DEPARTMENT_TOTALS_SQL = """
 SELECT department_id AS dept_id,
@@ -174,3 +179,10 @@ FROM employees
 DEPARTMENT_CARDINALITY_SQL = """
 SELECT COUNT(DISTINCT department_id) AS distinct_department_ids, COUNT(*) AS total_rows FROM employees
 """
+
+EXPORT_COLUMNS = ["id", "employee_id", "department_id", "name", "age", "gender", "salary", "hire_date"]
+
+# DuckDB form of the columns holding NULLs.
+EMPLOYEE_NULL_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name FROM employees HAVING COUNT(*) > COUNT({c})" for c in EXPORT_COLUMNS
+)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from refinery.functions.dates import date_parts
 from refinery.functions.recode import age_group
 from refinery.operators import rules as R
-from refinery.operators.profile import column_info, describe, describe_approx, max_widths
+from refinery.operators.profile import column_info, describe, describe_approx, extent, max_widths
 from refinery.operators.quality import distinct_count, duplicate_rows, gate, null_counts
 from refinery.operators.relational import slice_table, top_k
 from refinery.operators.windows import attach, moving_avg, range_avg_table, rank_table
@@ -272,6 +272,11 @@ def distinct_customers_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_count(spark.read.parquet(sales_path(data_dir)), ["Customer_Id"], "distinct_customers")
 
 
+def price_extent_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-table minimum and maximum of each numeric sales column."""
+    return extent(spark.read.parquet(sales_path(data_dir)))
+
+
 def summary_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_age_summary_approx(spark.read.parquet(sales_path(data_dir)))
 
@@ -417,3 +422,9 @@ SELECT CAST(COUNT(*) AS BIGINT) AS distinct_customers FROM (SELECT DISTINCT Cust
 
 # DuckDB form of the archived rows: exactly the source rows.
 RETAIL_ARCHIVE_SQL = "SELECT * FROM retail_sales"
+
+# DuckDB form of the whole-table extremes of the numeric columns.
+RETAIL_PRICE_EXTENT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(MIN({c}) AS DOUBLE) AS min, CAST(MAX({c}) AS DOUBLE) AS max FROM retail_sales"
+    for c in NUMERIC_COLUMNS
+)

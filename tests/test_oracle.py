@@ -43,6 +43,8 @@ CASES = [
     ("csv_file_profile", landing.csv_file_profile_query, landing.CSV_FILE_PROFILE_SQL),
     ("profile_and_load", landing.profile_and_load_query, landing.PROFILE_AND_LOAD_SQL),
     ("staff_csv_cleanse", staff.staff_csv_cleanse_query, staff.STAFF_CSV_CLEANSE_SQL),
+    ("retail_price_extent", retail.price_extent_query, retail.RETAIL_PRICE_EXTENT_SQL),
+    ("employee_null_columns", payroll.null_columns_query, payroll.EMPLOYEE_NULL_COLUMNS_SQL),
 ]
 
 
