@@ -24,17 +24,59 @@ def merge(frames: Sequence[DataFrame], on: str | Sequence[str]) -> DataFrame:
     return out
 
 
-def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], suffix: str = "_right") -> DataFrame:
-    """Left equi-join keeping both sides' columns; right columns get ``suffix``.
-
-    NULL keys never match; unmatched left rows appear once with NULL right columns.
-    """
-    r = right.select(*[qcol(c).alias(c + suffix) for c in right.columns])
+def _key_cond(on: Sequence[str], suffix: str):
     cond = None
     for k in on:
         eq = qcol(k) == qcol(k + suffix)
         cond = eq if cond is None else cond & eq
-    return left.join(r, cond, "left")
+    return cond
+
+
+def hot_keys(df: DataFrame, on: Sequence[str], threshold: int, max_keys: int = 1000) -> DataFrame:
+    """Non-NULL key values held by more than ``threshold`` rows, at most ``max_keys`` of them
+    (the most frequent), so the result has a proven size bound and may be broadcast."""
+    keyed = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in on)) if on else df
+    counts = keyed.groupBy(*[qcol(k) for k in on]).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") > threshold).orderBy(F.col("__n").desc()).limit(max_keys).drop("__n")
+
+
+def left_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    suffix: str = "_right",
+    hot_threshold: int | None = None,
+    salts: int = 16,
+    max_hot_keys: int = 1000,
+) -> DataFrame:
+    """Left equi-join keeping both sides' columns; right columns get ``suffix``.
+
+    NULL keys never match; unmatched left rows appear once with NULL right
+    columns; repeated keys multiply.
+
+    With ``hot_threshold``, right-side keys holding more rows than that are
+    joined apart: their right rows are spread over ``salts`` buckets (by a hash
+    of the row, so a retried task buckets the same way) and the matching left
+    rows are copied to every bucket. A left row with a hot key always has a
+    match, so this part is an inner join; all other keys take the plain left
+    join. Adaptive execution can split a skewed left side of a left join but
+    not its right side, which is what this covers.
+    """
+    r = right.select(*[qcol(c).alias(c + suffix) for c in right.columns])
+    cond = _key_cond(on, suffix)
+    if hot_threshold is None:
+        return left.join(r, cond, "left")
+
+    hot = F.broadcast(hot_keys(right, on, hot_threshold, max_hot_keys))  # at most max_hot_keys rows
+    hot_r = hot.select(*[qcol(k).alias(k + suffix) for k in on])
+    l_cold, l_hot = left.join(hot, list(on), "left_anti"), left.join(hot, list(on), "left_semi")
+    r_cold, r_hot = r.join(hot_r, [k + suffix for k in on], "left_anti"), r.join(hot_r, [k + suffix for k in on], "left_semi")
+
+    bucket = F.pmod(F.xxhash64(*[qcol(c) for c in r.columns]), F.lit(salts))
+    r_salted = r_hot.withColumn("__salt", bucket)
+    l_spread = l_hot.withColumn("__salt_l", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    hot_part = l_spread.join(r_salted, cond & (F.col("__salt_l") == F.col("__salt")), "inner").drop("__salt", "__salt_l")
+    return l_cold.join(r_cold, cond, "left").unionByName(hot_part)
 
 
 def union_all(frames: Sequence[DataFrame], schema: StructType | None = None) -> DataFrame:

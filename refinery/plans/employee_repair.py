@@ -51,6 +51,9 @@ DEFAULT_EMAIL = "unknown@email.com"
 DEFAULT_EXPERIENCE = 1
 STATUS_DOMAIN = ["Active", "Inactive"]
 SOURCE_ID = "source_id"
+# Rows per ID beyond which the review join spreads that ID over several tasks
+# (bad rows without an ID all receive the same default ID).
+HOT_ID_ROWS = 100_000
 
 
 def sheet_path(data_dir: str) -> str:
@@ -196,7 +199,7 @@ def repair_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def good_repaired_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = spark.read.parquet(sheet_path(data_dir))
-    return left_join(good_records(sheet), repaired_bad_rows(sheet), ["ID"], "_repaired")
+    return left_join(good_records(sheet), repaired_bad_rows(sheet), ["ID"], "_repaired", hot_threshold=HOT_ID_ROWS)
 
 
 # DuckDB forms, over a view named employees_dirty.

@@ -85,3 +85,20 @@ def test_archive_verifies_then_purges_only_own_zones(spark, tmp_path):
     assert sorted([tuple(r) for r in copied.collect()], key=str) == sorted([(1, "a"), (1, "a"), (2, None)], key=str)
     assert not path_exists(spark, raw) and not path_exists(spark, staging)
     assert os.path.isdir(dst.replace("file:", ""))
+
+
+def test_left_join_with_hot_right_keys_matches_plain_join(spark):
+    from refinery.operators.relational import left_join
+
+    left = spark.createDataFrame(
+        [(1, "a"), (1, "a2"), (2, "b"), (3, "c"), (None, "n"), (9, "unmatched")], "id INT, l STRING"
+    )
+    right = spark.range(500).select(
+        F.when(F.col("id") < 400, F.lit(1)).when(F.col("id") < 450, F.lit(2)).when(F.col("id") < 460, F.lit(None))
+        .otherwise(F.lit(3)).cast("int").alias("id"),
+        (F.col("id") % 7).cast("string").alias("r"),
+    )
+    plain = left_join(left, right, ["id"], "_x")
+    spread = left_join(left, right, ["id"], "_x", hot_threshold=30, salts=5)
+    assert_same_rows(rows_of_spark(spread), rows_of_spark(plain))
+    assert spread.count() == 2 * 400 + 50 + 40 + 1 + 1
