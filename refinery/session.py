@@ -98,3 +98,30 @@ class Workspace:
         fs, p = _hadoop_path(self.spark, path)
         if fs.exists(p) and not fs.delete(p, True):
             raise OSError(f"could not remove {path}")
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """SQL settings sized for an input of ``input_bytes`` on ``cores`` task slots.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` (at
+    least two waves of tasks), scans split files at the same size, adaptive
+    execution coalesces small partitions and splits skewed join partitions,
+    and broadcasts stay limited to sides measured below 64 MB at run time.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set SQL settings on a running session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
