@@ -19,8 +19,8 @@ from refinery.functions.dates import iso_date_strict
 from refinery.functions.numeric import digits_int
 from refinery.operators import rules as R
 from refinery.operators.cleanse import dedup_keep_nulls, fill_nulls
-from refinery.operators.quality import named_counts, tag_violations, valid_rows
-from refinery.operators.relational import left_join, union_all
+from refinery.operators.quality import any_broken, named_counts, tag_violations, valid_rows
+from refinery.operators.relational import left_join
 from refinery.session import Workspace
 from refinery.sources.files import ZONE_CSV_READ, write_csv, write_parquet
 from refinery.sources.tables import create_text_table, save_table
@@ -109,11 +109,21 @@ def repaired_bad_rows(sheet: DataFrame) -> DataFrame:
 
 
 def repaired_rows(sheet: DataFrame) -> DataFrame:
-    """Every row repaired, before deduplication, with the original ID in ``source_id``."""
-    # the ID before defaults decides deduplication; bad rows lose it to the default
-    good = good_records(sheet).withColumn(SOURCE_ID, F.col("ID"))
-    bad = bad_records(sheet).drop("bad_record").withColumn(SOURCE_ID, F.col("ID"))
-    return repair(union_all([good, fill_nulls(bad, BAD_ROW_DEFAULTS)]))
+    """Every row repaired, before deduplication, with the original ID in ``source_id``.
+
+    One pass: bad rows get their NULL defaults through a per-row condition
+    instead of a split and a union, so the sheet is scanned once.
+    """
+    rows = sheet.select(*SHEET_COLUMNS)
+    bad = any_broken(entry_rules())
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    filled = rows.withColumn(SOURCE_ID, F.col("ID")).withColumns(
+        {
+            c: F.when(bad, F.coalesce(F.col(c), F.lit(v).cast(types[c]))).otherwise(F.col(c))
+            for c, v in BAD_ROW_DEFAULTS.items()
+        }
+    )
+    return repair(filled)
 
 
 def repair_report(repaired: DataFrame) -> DataFrame:
