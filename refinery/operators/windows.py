@@ -12,6 +12,8 @@ avoid that:
   the rows by (key, order) so a hot key spreads over several slices, computes
   the frame inside each slice, and fills the first rows of each slice from the
   last rows of the slices before it (a table with one row per slice and key).
+  The sliced rows are checkpointed, so the frame and the slice tails read the
+  same materialised rows.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.operators.rules import qcol
+from refinery.session import cut_lineage
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
@@ -101,8 +104,10 @@ def moving_avg(
     rest = [qcol(c).asc_nulls_first() for c in df.columns if c not in by]
     cell = F.struct(qcol(value).alias("v"))
 
-    # 1. range slices: a hot key spans several slices, rows stay in (key, order) order
-    indexed = (
+    # 1. range slices: a hot key spans several slices, rows stay in (key, order) order;
+    #    written once to the shared checkpoint folder so slice ids and positions are fixed
+    #    and both uses below read the same rows (one scan, one range shuffle)
+    indexed = cut_lineage(
         df.repartitionByRange(n_slices, *keys, *order)
         .sortWithinPartitions(*keys, *order, *rest)
         .withColumn("__slice", F.spark_partition_id())
