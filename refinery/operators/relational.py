@@ -24,22 +24,65 @@ def merge(frames: Sequence[DataFrame], on: str | Sequence[str]) -> DataFrame:
     return out
 
 
-def _key_cond(on: Sequence[str], suffix: str):
-    cond = None
-    for k in on:
-        eq = qcol(k) == qcol(k + suffix)
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def hot_keys(df: DataFrame, on: Sequence[str], threshold: int, max_keys: int = 1000) -> DataFrame:
     """Non-NULL key values held by more than ``threshold`` rows, at most ``max_keys`` of them
     (the most frequent), so the result has a proven size bound and may be broadcast."""
-    keyed = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in on)) if on else df
+    keyed = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in on))
     counts = keyed.groupBy(*[qcol(k) for k in on]).agg(F.count(F.lit(1)).alias("__n"))
     return counts.where(F.col("__n") > threshold).orderBy(F.col("__n").desc()).limit(max_keys).drop("__n")
 
 
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    how: str = "inner",
+    hot_side: str = "right",
+    hot_threshold: int | None = None,
+    salts: int = 16,
+    max_hot_keys: int = 1000,
+) -> DataFrame:
+    """Equi-join (``inner`` or ``left``) that spreads hot keys over several tasks.
+
+    The two sides must have distinct column names. Keys of ``hot_side`` held by
+    more than ``hot_threshold`` rows (at most ``max_hot_keys`` of them, so the
+    key list may be broadcast) are joined apart: rows of the hot side are put
+    in ``salts`` buckets by a hash of the whole row (a retried task buckets the
+    same way), and the other side's rows with those keys are copied into every
+    bucket. All other keys take the plain join, whose strategy Catalyst and
+    AQE choose. A left row with a hot right-side key always has a match, so
+    that part is an inner join; with a hot left side it stays a left join.
+    """
+    cond = None
+    for lk, rk in zip(left_keys, right_keys):
+        eq = qcol(lk) == qcol(rk)
+        cond = eq if cond is None else cond & eq
+    if hot_threshold is None:
+        return left.join(right, cond, how)
+
+    hot_df, hot_cols = (right, right_keys) if hot_side == "right" else (left, left_keys)
+    hot = F.broadcast(hot_keys(hot_df, hot_cols, hot_threshold, max_hot_keys))  # at most max_hot_keys rows
+
+    def split(df: DataFrame, keys: Sequence[str]):
+        named = hot.toDF(*keys)
+        return df.join(named, list(keys), "left_semi"), df.join(named, list(keys), "left_anti")
+
+    l_hot, l_cold = split(left, left_keys)
+    r_hot, r_cold = split(right, right_keys)
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
+    if hot_side == "right":
+        r_hot = r_hot.withColumn("__salt_r", F.pmod(F.xxhash64(*[qcol(c) for c in right.columns]), F.lit(salts)))
+        l_hot = l_hot.withColumn("__salt_l", copies)
+        hot_how = "inner"
+    else:
+        l_hot = l_hot.withColumn("__salt_l", F.pmod(F.xxhash64(*[qcol(c) for c in left.columns]), F.lit(salts)))
+        r_hot = r_hot.withColumn("__salt_r", copies)
+        hot_how = how
+    hot_part = l_hot.join(r_hot, cond & (F.col("__salt_l") == F.col("__salt_r")), hot_how).drop("__salt_l", "__salt_r")
+    return l_cold.join(r_cold, cond, how).unionByName(hot_part)
+
+
 def left_join(
     left: DataFrame,
     right: DataFrame,
@@ -52,31 +95,13 @@ def left_join(
     """Left equi-join keeping both sides' columns; right columns get ``suffix``.
 
     NULL keys never match; unmatched left rows appear once with NULL right
-    columns; repeated keys multiply.
-
-    With ``hot_threshold``, right-side keys holding more rows than that are
-    joined apart: their right rows are spread over ``salts`` buckets (by a hash
-    of the row, so a retried task buckets the same way) and the matching left
-    rows are copied to every bucket. A left row with a hot key always has a
-    match, so this part is an inner join; all other keys take the plain left
-    join. Adaptive execution can split a skewed left side of a left join but
-    not its right side, which is what this covers.
+    columns; repeated keys multiply. With ``hot_threshold``, right-side keys
+    holding more rows than that are spread over ``salts`` tasks (``spread_join``);
+    adaptive execution can split a skewed left side of a left join but not its
+    right side.
     """
     r = right.select(*[qcol(c).alias(c + suffix) for c in right.columns])
-    cond = _key_cond(on, suffix)
-    if hot_threshold is None:
-        return left.join(r, cond, "left")
-
-    hot = F.broadcast(hot_keys(right, on, hot_threshold, max_hot_keys))  # at most max_hot_keys rows
-    hot_r = hot.select(*[qcol(k).alias(k + suffix) for k in on])
-    l_cold, l_hot = left.join(hot, list(on), "left_anti"), left.join(hot, list(on), "left_semi")
-    r_cold, r_hot = r.join(hot_r, [k + suffix for k in on], "left_anti"), r.join(hot_r, [k + suffix for k in on], "left_semi")
-
-    bucket = F.pmod(F.xxhash64(*[qcol(c) for c in r.columns]), F.lit(salts))
-    r_salted = r_hot.withColumn("__salt", bucket)
-    l_spread = l_hot.withColumn("__salt_l", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    hot_part = l_spread.join(r_salted, cond & (F.col("__salt_l") == F.col("__salt")), "inner").drop("__salt", "__salt_l")
-    return l_cold.join(r_cold, cond, "left").unionByName(hot_part)
+    return spread_join(left, r, on, [k + suffix for k in on], "left", "right", hot_threshold, salts, max_hot_keys)
 
 
 def union_all(frames: Sequence[DataFrame], schema: StructType | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from refinery.operators.cleanse import fill_strings
 from refinery.operators.quality import named_counts, null_counts, shape
-from refinery.operators.relational import merge
+from refinery.operators.relational import merge, spread_join
 from refinery.session import Workspace
 from refinery.sources.files import write_parquet
 from refinery.sources.jdbc import JdbcTarget, write_jdbc
@@ -22,19 +22,30 @@ from refinery.sources.tables import save_table
 
 MERGED_COLUMNS = ["customer_id", "name", "txn_id", "transaction_date", "amount", "city"]
 FILL_TEXT = "unknown"
+# Transactions per customer beyond which that customer's rows are spread over several tasks.
+HOT_CUSTOMER_ROWS = 1_000_000
 
 
-def merge_customers(profiles: DataFrame, transactions: DataFrame, locations: DataFrame) -> DataFrame:
+def merge_customers(
+    profiles: DataFrame,
+    transactions: DataFrame,
+    locations: DataFrame,
+    hot_threshold: int | None = HOT_CUSTOMER_ROWS,
+) -> DataFrame:
     """Inner join on customer_id; NULL or unmatched ids drop, repeated keys multiply.
 
-    The two per-customer tables are joined first, so the large transaction table
-    is shuffled once; a customer holding a large share of transactions is
-    split by AQE's skew-join handling (inner join).
+    The two per-customer tables are joined first, so the large transaction
+    table is shuffled once. Customers with more than ``hot_threshold``
+    transactions are joined apart, their transactions spread over several
+    tasks (the joined profile-and-location rows of those few customers are
+    copied to each), since that join's other side is itself a join result and
+    AQE's skew-join split does not apply there.
     """
     dims = merge([profiles.select("customer_id", "name"), locations.select("customer_id", "city")], "customer_id")
     facts = transactions.select("customer_id", "txn_id", F.col("txn_date").alias("transaction_date"), "amount")
-    joined = merge([facts, dims], "customer_id").select(*MERGED_COLUMNS)
-    return fill_strings(joined, FILL_TEXT)
+    dims_r = dims.withColumnRenamed("customer_id", "__customer_id")
+    joined = spread_join(facts, dims_r, ["customer_id"], ["__customer_id"], "inner", "left", hot_threshold)
+    return fill_strings(joined.select(*MERGED_COLUMNS), FILL_TEXT)
 
 
 def merge_report(merged: DataFrame) -> DataFrame:
@@ -83,7 +94,7 @@ def customer_merge_job(
     return MergeRun(loaded, *(spark.read.parquet(zones[n]) for n in ["checks", "nulls", "bad_amounts", "shape"]))
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def read_inputs(spark: SparkSession, data_dir: str):
     d = data_dir.rstrip("/")
     return (
         spark.read.parquet(f"{d}/customer_profiles.parquet"),
@@ -94,11 +105,11 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def merge_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.create(spark, prefix="customer-merge")
-    return customer_merge_job(*_inputs(spark, data_dir), ws).loaded
+    return customer_merge_job(*read_inputs(spark, data_dir), ws).loaded
 
 
 def merge_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_report(merge_customers(*_inputs(spark, data_dir)))
+    return merge_report(merge_customers(*read_inputs(spark, data_dir)))
 
 
 # DuckDB form of the merged rows.

@@ -117,3 +117,12 @@ def test_transaction_cleanse_rerun_appends_again(spark, sf):
     assert spark.table("t_clean_target").count() == 2 * n
     assert {r.check: r.violations for r in first.amount_check.collect()} == {"amount_outside_0_10000": first.appended.where(
         (F.col("Amount") < 0) | (F.col("Amount") > 10000)).count()}
+
+
+def test_customer_merge_spreads_hot_customers_without_changing_rows(spark, sf):
+    from refinery.plans import customers
+
+    d = sf
+    inputs = customers.read_inputs(spark, d)
+    spread = customers.merge_customers(*inputs, hot_threshold=50)
+    assert_same_rows(rows_of_spark(spread), rows_of_duck(duck(d), customers.CUSTOMER_MERGE_SQL))
