@@ -140,8 +140,10 @@ def warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace.create(spark, prefix="employee-warehouse")
-    return employee_warehouse(spark.read.parquet(employees_path(data_dir)), ws).report
+    """The warehouse's quality report over the staged rows it publishes (same seed and
+    rates), computed straight from the export: the job's typed CSV zone round-trips exactly."""
+    staged = inject_nulls(stage_employees(spark.read.parquet(employees_path(data_dir))), NULL_RATES, "sn_id", DEFAULT_SEED)
+    return staged_quality_report(staged)
 
 
 def department_cardinality_query(spark: SparkSession, data_dir: str) -> DataFrame:

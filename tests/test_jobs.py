@@ -126,3 +126,9 @@ def test_customer_merge_spreads_hot_customers_without_changing_rows(spark, sf):
     inputs = customers.read_inputs(spark, d)
     spread = customers.merge_customers(*inputs, hot_threshold=50)
     assert_same_rows(rows_of_spark(spread), rows_of_duck(duck(d), customers.CUSTOMER_MERGE_SQL))
+
+
+def test_quality_report_query_equals_the_published_report(spark, sf):
+    ws = Workspace.create(spark, prefix="t-emp-report")
+    run = payroll.employee_warehouse(spark.read.parquet(payroll.employees_path(sf)), ws)
+    assert_same_rows(rows_of_spark(payroll.quality_report_query(spark, sf)), rows_of_spark(run.report))
