@@ -144,7 +144,9 @@ def retail_warehouse(sales: DataFrame, ws: Workspace, tables: WarehouseTables =
     staged = create_parquet_table(spark, tables.staging, staging)
 
     kept, counts = gate(staged, summary_gate_rules())
-    before, after = counts.first()
+    gate_zone = ws.zone("reports/gate_counts")
+    write_parquet(counts, gate_zone)
+    before, after = spark.read.parquet(gate_zone).first()
     log.info("retail gate: %d summary rows before, %d after", before, after)
 
     save_table(kept, tables.final, "parquet", path=final)

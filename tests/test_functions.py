@@ -80,6 +80,7 @@ def test_squeeze_and_bands(spark):
 
 
 def test_rules_partition_rows_whatever_the_nulls(spark):
+    # e-mail addresses made up for the test
     df = spark.createDataFrame(
         [("a@b.co", "10"), (None, "10"), ("bad", None), ("a@b.co", "x"), (None, None)], "email STRING, salary STRING"
     )

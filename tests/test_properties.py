@@ -21,6 +21,7 @@ from refinery.plans import retail
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
+# Field values made up for the test: clean, padded, malformed and sentinel texts.
 texts = st.one_of(st.none(), st.sampled_from(["", " ", "25", " 34 ", "34.5", "abc", "0", "30000", "-5", "1,000", "2024-02-29",
                                               "2023-02-30", "u1@example.com", "bad@", "a+b@x.io", "NaN", "Active", "None"]))
 sheet_rows = st.lists(
