@@ -3,7 +3,7 @@
 A landed file's content is split into records with one regular expression: a
 record is a run of unquoted characters other than line breaks and of quoted
 fields (which may hold commas, doubled quotes and line breaks). LF and CR LF
-end records; lines of only blanks are skipped. Each record is then parsed
+end records (a lone CR does not); lines of only blanks are skipped. Each record is then parsed
 with Spark's own CSV field parser (``from_csv``), so everything stays a
 built-in expression evaluated where the file's row lives.
 """
@@ -19,7 +19,7 @@ from refinery.operators.columns import normalized_name
 from refinery.operators.rules import qcol
 
 QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
-RECORD = f'(?:[^"\\r\\n]++|{QUOTED_FIELD})++'
+RECORD = f'(?:[^"\\r\\n]++|\\r(?!\\n)|{QUOTED_FIELD})++'
 BLANK = "^[ \\t]*$"
 FIELD_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 

@@ -156,3 +156,8 @@ def test_landed_csv_records(spark):
     assert shape == {"a.csv": (3, 3, False), "empty.csv": (0, 0, True), "blank.csv": (0, 0, True), "header.csv": (0, 3, False)}
     rows = parse_records(df, ["c1", "c2", "c3"]).collect()
     assert sorted(tuple(r) for r in rows) == [("1", "x, y", "3"), ("2", "line\nbreak", None), ("3", 'say "hi"', None)]
+
+
+def test_lone_carriage_return_does_not_end_a_record(spark):
+    files = spark.createDataFrame([("c.csv", "h1,h2\r\na\rb,2\r\nc,3")], "file_path STRING, content STRING")
+    assert sorted(tuple(r) for r in parse_records(files, ["c1", "c2"]).collect()) == [("a\rb", "2"), ("c", "3")]
