@@ -132,3 +132,21 @@ def test_union_page_head_and_partition_sizes(spark, rows):
     assert [(r.row_pos, r.name) for r in page] == [(2, None), (3, None)]
     assert [r.id for r in head(rows, 2, [F.col("id").desc()]).collect()] == [3, 2]
     assert sum(r.rows for r in partition_sizes(rows.repartition(3)).collect()) == len(ROWS)
+
+
+def test_staff_folder_reads_only_csv_files_and_keeps_empty_apart_from_null(spark, tmp_path):
+    from refinery.plans.staff import cleanse_staff, read_staff_folder
+
+    # staff files made up for the test; only *.csv files count
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    (folder / "a.csv").write_text('Name,GENDER,Salary,Hire_Date\n"Ann","F","100","2024-01-02"\n,"",,"n/a"\n')
+    (folder / "b.csv").write_text('Name,GENDER,Salary,Hire_Date\n"Ann","F","100","2024-01-02"\n" Bo ","M","1,5","2024-02-30"\n')
+    (folder / "c.CSV").write_text('Name,GENDER,Salary,Hire_Date\n"Skip","M","1","2024-01-01"\n')
+    (folder / "d.csv.tmp").write_text('Name,GENDER,Salary,Hire_Date\n"Skip","M","1","2024-01-01"\n')
+    drops = read_staff_folder(spark, str(folder))
+    assert drops.count() == 4
+    got = sorted((tuple(r) for r in cleanse_staff(drops).collect()), key=str)
+    assert got == sorted(
+        [("Ann", "F", "100", dt.date(2024, 1, 2)), ("no_name", "", "0", None), (" Bo ", "M", "1,5", None)], key=str
+    )
