@@ -48,10 +48,12 @@ def csv_shape(files: DataFrame, path_col: str = "file_path", content_col: str =
     )
 
 
-def header_names(files: DataFrame, content_col: str = "content", snake: bool = True) -> DataFrame:
-    """Normalised header names of every file (to check files against a layout)."""
+def header_names(files: DataFrame, path_col: str = "file_path", content_col: str = "content") -> DataFrame:
+    """Per non-empty file: its header fields trimmed, lower-cased, spaces as underscores."""
     header = F.element_at(records(content_col), 1)
-    return files.select(F.transform(F.split(header, ","), lambda h: F.regexp_replace(F.lower(F.trim(h)), " ", "_") if snake else F.lower(F.trim(h))).alias("header"))
+    fields = F.split(F.regexp_replace(header, QUOTED_FIELD, ""), ",", -1)
+    names = F.transform(fields, lambda h: F.regexp_replace(F.lower(F.trim(h)), " ", "_"))
+    return files.where(F.size(records(content_col)) > 0).select(qcol(path_col).alias("file_path"), names.alias("header"))
 
 
 def parse_records(

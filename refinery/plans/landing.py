@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.dates import iso_date_strict
-from refinery.operators.landed_csv import csv_shape, parse_records, snake_columns
+from refinery.operators.landed_csv import csv_shape, header_names, parse_records, snake_columns
 from refinery.operators.profile import column_info, describe, max_widths
 from refinery.operators.quality import null_columns
 from refinery.session import Workspace
@@ -52,16 +52,20 @@ class LoadRun:
     columns: DataFrame
     widths: DataFrame
     null_columns: DataFrame
+    header_mismatch: DataFrame
 
 
 def profile_and_load(files: DataFrame, ws: Workspace, target: str = "landed_sales", jdbc: JdbcTarget | None = None) -> LoadRun:
-    """Parse and type the records, write profile reports, append the records to the target."""
+    """Parse and type the records, write profile reports (and the files whose header
+    is not the expected layout, since fields bind by position), append the records."""
     spark = ws.spark
     batch_zone = ws.zone("staging/landed_sales")
     write_parquet(typed_records(files), batch_zone)
     batch = spark.read.parquet(batch_zone)
 
+    expected = F.array(*[F.lit(c) for c in snake_columns(SALES_HEADER)])
     reports = {
+        "header_mismatch": header_names(files).where(F.col("header") != expected),
         "profile": describe(batch),
         "columns": column_info(batch),
         "widths": max_widths(batch),
@@ -76,7 +80,9 @@ def profile_and_load(files: DataFrame, ws: Workspace, target: str = "landed_sale
         write_jdbc(batch, jdbc, "append")
     else:
         append_or_create(batch, target, ws.zone(f"final/{target}"))
-    return LoadRun(batch, *(spark.read.parquet(zones[n]) for n in ["profile", "columns", "widths", "null_columns"]))
+    return LoadRun(
+        batch, *(spark.read.parquet(zones[n]) for n in ["profile", "columns", "widths", "null_columns", "header_mismatch"])
+    )
 
 
 def csv_file_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,13 @@ def test_quality_report_query_equals_the_published_report(spark, sf):
     ws = Workspace.create(spark, prefix="t-emp-report")
     run = payroll.employee_warehouse(spark.read.parquet(payroll.employees_path(sf)), ws)
     assert_same_rows(rows_of_spark(payroll.quality_report_query(spark, sf)), rows_of_spark(run.report))
+
+
+def test_profile_and_load_reports(spark, sf):
+    from refinery.plans import landing
+
+    run = landing.profile_and_load(spark.read.parquet(landing.landed_path(sf)), Workspace.create(spark), target="t_landed")
+    assert run.header_mismatch.count() == 0
+    assert {r.column_name for r in run.columns.collect()} == set(landing.TYPES)
+    assert {r.column_name for r in run.profile.collect()} == {"transaction_id", "quantity", "price_per_unit", "total_amount"}
+    assert spark.table("t_landed").count() == run.loaded.count()
