@@ -71,13 +71,29 @@ def repair_date(c, fmt: str, default: str) -> Column:
     return F.coalesce(F.try_to_date(c, fmt), F.lit(default).cast("date"))
 
 
-def dedup(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def dedup(
+    df: DataFrame,
+    keys: Sequence[str] | None = None,
+    order_by: Sequence[str] | None = None,
+    descending: bool = False,
+) -> DataFrame:
     """Drop repeated rows (all columns, NULL equal to NULL) or keep one row per key.
 
     Runs as a hash aggregate with map-side combine, so a hot key is collapsed
-    before the shuffle; which row of a key survives is not specified.
+    before the shuffle. Without ``order_by`` which row of a key survives is not
+    specified; with it, the row with the smallest (or, ``descending``, largest)
+    ``order_by`` values survives (NULL sorts first; remaining ties are broken
+    by the other columns, so the choice is deterministic).
     """
-    return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()
+    if not keys:
+        return df.dropDuplicates()
+    if not order_by:
+        return df.dropDuplicates(list(keys))
+    rest = [c for c in df.columns if c not in keys]
+    rank = F.struct(*[qcol(c) for c in order_by], *[qcol(c) for c in rest if c not in order_by])
+    pick = (F.max_by if descending else F.min_by)(F.struct(*[qcol(c) for c in rest]), rank)
+    kept = df.groupBy(*[qcol(k) for k in keys]).agg(pick.alias("__row"))
+    return kept.select(*[qcol(k) for k in keys], "__row.*").select(*[qcol(c) for c in df.columns])
 
 
 def dedup_keep_nulls(df: DataFrame, key: str) -> DataFrame:

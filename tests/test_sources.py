@@ -150,3 +150,16 @@ def test_staff_folder_reads_only_csv_files_and_keeps_empty_apart_from_null(spark
     assert got == sorted(
         [("Ann", "F", "100", dt.date(2024, 1, 2)), ("no_name", "", "0", None), (" Bo ", "M", "1,5", None)], key=str
     )
+
+
+def test_dedup_by_key_with_an_order_keeps_the_first_row(spark):
+    from refinery.operators.cleanse import dedup
+
+    df = spark.createDataFrame(
+        [(1, 3, "c"), (1, 1, "a"), (1, None, "n"), (2, 5, "x"), (None, 1, "k"), (None, 2, "l")], "k INT, o INT, v STRING"
+    )
+    first = sorted((tuple(r) for r in dedup(df, ["k"], ["o"]).collect()), key=str)
+    assert first == sorted([(1, None, "n"), (2, 5, "x"), (None, 1, "k")], key=str)
+    last = sorted((tuple(r) for r in dedup(df, ["k"], ["o"], descending=True).collect()), key=str)
+    assert last == sorted([(1, 3, "c"), (2, 5, "x"), (None, 2, "l")], key=str)
+    assert dedup(df, ["k"]).count() == 3 and dedup(df).count() == 6
