@@ -34,34 +34,33 @@ def read_jdbc(
     Range bounds come from a MIN/MAX query pushed to the database, so no table
     statistics are needed and no row is left out.
     """
-    props = dict(properties or {})
-    reader = spark.read.format("jdbc").option("url", url).option("fetchsize", str(fetch_size))
-    for k, v in props.items():
-        reader = reader.option(k, v)
+    def reader():
+        # a fresh reader each time: DataFrameReader options accumulate
+        return spark.read.format("jdbc").options(url=url, fetchsize=str(fetch_size), **(properties or {}))
+
     if partition_column and partitions > 1:
         bounds = (
-            reader.option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
+            reader()
+            .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
             .load()
             .first()
         )
         if bounds is not None and bounds[0] is not None:
             return (
-                reader.option("dbtable", table)
+                reader()
+                .option("dbtable", table)
                 .option("partitionColumn", partition_column)
                 .option("lowerBound", str(bounds[0]))
                 .option("upperBound", str(bounds[1]))
                 .option("numPartitions", str(partitions))
                 .load()
             )
-    return reader.option("dbtable", table).load()
+    return reader().option("dbtable", table).load()
 
 
 def list_tables(spark: SparkSession, url: str, schema: str, properties: dict | None = None, catalog_table: str = "information_schema.tables") -> DataFrame:
     """Table names of one schema, read from the database's catalog table."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", catalog_table)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    cat = reader.load()
+    cat = spark.read.format("jdbc").options(url=url, dbtable=catalog_table, **(properties or {})).load()
     cols = {c.lower(): c for c in cat.columns}
     return cat.where(F.col(cols["table_schema"]) == schema).select(F.col(cols["table_name"]).alias("table_name"))
 
