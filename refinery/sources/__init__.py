@@ -1,0 +1 @@
+"""Sources and sinks: files, catalog tables, JDBC databases and the archive step."""
