@@ -60,16 +60,18 @@ def raw_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/transactions_raw.parquet"
 
 
-def contract_rules() -> list[R.Rule]:
-    rules = [R.required(c) for c in RAW_COLUMNS]
-    rules.append(R.integer("CustomerID"))
-    rules += [R.canonical(c, ("upper", "trim"), f"{c}_upper") for c in ["Name", "Currency", "Remarks"]]
+def contract_rules(prefix: str = "") -> list[R.Rule]:
+    """The ten-column format contract; ``prefix`` names where the landed text columns are."""
+    p = prefix
+    rules = [R.required(p + c, f"{c}_required") for c in RAW_COLUMNS]
+    rules.append(R.integer(p + "CustomerID", "CustomerID_integer"))
+    rules += [R.canonical(p + c, ("upper", "trim"), f"{c}_upper") for c in ["Name", "Currency", "Remarks"]]
     rules += [
-        R.matches("Email", EMAIL_RAW, "Email_pattern"),
-        R.matches("TransactionDate", DATE_US, "TransactionDate_pattern"),
-        R.matches("Amount", MONEY, "Amount_pattern"),
-        R.matches("Location", TITLE_CASE, "Location_pattern"),
-        R.matches("ProductID", PRODUCT_ID, "ProductID_pattern"),
+        R.matches(p + "Email", EMAIL_RAW, "Email_pattern"),
+        R.matches(p + "TransactionDate", DATE_US, "TransactionDate_pattern"),
+        R.matches(p + "Amount", MONEY, "Amount_pattern"),
+        R.matches(p + "Location", TITLE_CASE, "Location_pattern"),
+        R.matches(p + "ProductID", PRODUCT_ID, "ProductID_pattern"),
     ]
     return rules
 
@@ -79,9 +81,12 @@ def contract_report(raw: DataFrame) -> DataFrame:
     return rule_counts(raw, contract_rules(), "rule", "violations")
 
 
-def standardize(raw: DataFrame) -> DataFrame:
-    """Trim/upper-case codes, trim e-mail, squeeze locations, clean money, read mixed dates."""
-    return raw.select(*RAW_COLUMNS).withColumns(
+def standardize(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trim/upper-case codes, trim e-mail, squeeze locations, clean money, read mixed dates.
+
+    Columns named in ``keep`` are carried along unchanged.
+    """
+    return raw.select(*RAW_COLUMNS, *keep).withColumns(
         {
             "Name": clean_text("Name", upper=True),
             "Currency": clean_text("Currency", upper=True),
@@ -120,9 +125,8 @@ def staged_rows(raw: DataFrame) -> DataFrame:
     return stage(standardize(raw))
 
 
-def quality_report(staged: DataFrame) -> DataFrame:
-    """Checks on staged rows: NULLs, e-mail pattern, remark domain, amount range
-    (one scan) and the number of duplicated (customer, date, product) keys."""
+def staged_checks() -> dict:
+    """Row checks of staged rows, as named aggregate expressions."""
     c = F.col
     checks = {f"{k}_nulls": F.count_if(c(k).isNull()) for k in ["CustomerID", "Email", "TransactionDate", "Amount", "ProductID", "Remarks"]}
     checks.update(
@@ -132,8 +136,14 @@ def quality_report(staged: DataFrame) -> DataFrame:
             "amount_outside_0_10000": F.count_if((c("Amount") < AMOUNT_RANGE[0]) | (c("Amount") > AMOUNT_RANGE[1])),
         }
     )
+    return checks
+
+
+def quality_report(staged: DataFrame) -> DataFrame:
+    """Checks on staged rows: NULLs, e-mail pattern, remark domain, amount range
+    (one scan) and the number of duplicated (customer, date, product) keys."""
     dup = duplicate_keys(staged, DAY_KEY).agg(F.count(F.lit(1)).alias("violations"))
-    return union_reports(named_counts(staged, checks), dup.select(F.lit("duplicate_keys").alias("check"), "violations"))
+    return union_reports(named_counts(staged, staged_checks()), dup.select(F.lit("duplicate_keys").alias("check"), "violations"))
 
 
 def dedup_transactions(staged: DataFrame, grain: str = "day") -> DataFrame:
@@ -168,22 +178,62 @@ class CleanseRun:
 
 def cleanse_transactions(raw: DataFrame, ws: Workspace, target: str, grain: str = "day", raw_table: str = "transactions_landed") -> CleanseRun:
     """Land -> raw table -> contract report -> standardise/fill/derive -> checks ->
-    dedup -> amount check -> append to ``target`` (created on first use; a rerun appends again)."""
+    dedup -> amount check -> append to ``target`` (created on first use; a rerun appends again).
+
+    The landed rows are read twice in all: once for every row-level count of
+    both reports (contract rules on the landed text, checks on the staged
+    values, one aggregate), and once for the per-key dedup, which also yields
+    each key's row count for the duplicate-key check.
+    """
     spark = ws.spark
     landing = ws.zone("raw/transactions")
     write_parquet(raw.select(*RAW_COLUMNS), landing)
     landed = create_parquet_table(spark, raw_table, landing)
 
-    contract_zone = ws.zone("reports/contract")
-    write_parquet(contract_report(landed), contract_zone)
+    # one pass: contract rules read the landed text kept beside the staged values
+    text = tuple(f"landed__{c}" for c in RAW_COLUMNS)
+    both = stage(standardize(landed.select(*RAW_COLUMNS, *[F.col(c).alias(t) for c, t in zip(RAW_COLUMNS, text)]), keep=text))
+    rules = contract_rules(prefix="landed__")
+    checks = staged_checks()
+    counts_zone = ws.zone("reports/row_counts")
+    write_parquet(
+        both.agg(
+            *[F.count_if(r.broken).alias(f"rule__{r.name}") for r in rules],
+            *[expr.alias(f"check__{name}") for name, expr in checks.items()],
+        ),
+        counts_zone,
+    )
+    counts = spark.read.parquet(counts_zone)
+    contract = counts.unpivot([], [f"rule__{r.name}" for r in rules], "rule", "violations").withColumn(
+        "rule", F.regexp_replace("rule", "^rule__", "")
+    )
 
-    staged = staged_rows(landed)
+    staged = both.drop(*text)
+    key = DAY_KEY if grain == "day" else YEAR_KEY
+    others = [c for c in staged.columns if c not in key]
+    batch_zone = ws.zone("staging/transactions_batch")
+    write_parquet(
+        staged.groupBy(*key)
+        .agg(F.first(F.struct(*others)).alias("__row"), F.count(F.lit(1)).alias("key_rows"))
+        .select(*key, "__row.*", "key_rows")
+        .select(*staged.columns, "key_rows"),
+        batch_zone,
+    )
+    written = spark.read.parquet(batch_zone)
+    batch = written.drop("key_rows")
+    if grain == "day":
+        dup = written.where(F.col("key_rows") > 1).agg(F.count(F.lit(1)).alias("violations"))
+    else:
+        dup = duplicate_keys(staged, DAY_KEY).agg(F.count(F.lit(1)).alias("violations"))
+    quality = union_reports(
+        counts.unpivot([], [f"check__{n}" for n in checks], "check", "violations").withColumn(
+            "check", F.regexp_replace("check", "^check__", "")
+        ),
+        dup.select(F.lit("duplicate_keys").alias("check"), F.col("violations").cast("bigint")),
+    )
     quality_zone = ws.zone("reports/quality")
-    write_parquet(quality_report(staged), quality_zone)
+    write_parquet(quality, quality_zone)
 
-    batch_zone = ws.zone("staging/transactions_batch")
-    write_parquet(dedup_transactions(staged, grain), batch_zone)
-    batch = spark.read.parquet(batch_zone)
     amount_zone = ws.zone("reports/amount_range")
     write_parquet(
         rule_counts(batch, [R.in_range("Amount", *AMOUNT_RANGE, name="amount_outside_0_10000")], "check", "violations"),
@@ -193,7 +243,7 @@ def cleanse_transactions(raw: DataFrame, ws: Workspace, target: str, grain: str
     append_or_create(batch, target, ws.zone(f"final/{target}"))
     return CleanseRun(
         appended=batch,
-        contract=spark.read.parquet(contract_zone),
+        contract=contract,
         quality=spark.read.parquet(quality_zone),
         amount_check=spark.read.parquet(amount_zone),
     )

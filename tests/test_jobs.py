@@ -142,3 +142,11 @@ def test_profile_and_load_reports(spark, sf):
     assert {r.column_name for r in run.columns.collect()} == set(landing.TYPES)
     assert {r.column_name for r in run.profile.collect()} == {"transaction_id", "quantity", "price_per_unit", "total_amount"}
     assert spark.table("t_landed").count() == run.loaded.count()
+
+
+def test_transaction_cleanse_reports_match_the_standalone_reports(spark, sf):
+    raw = spark.read.parquet(transactions.raw_path(sf))
+    run = transactions.cleanse_transactions(raw, Workspace.create(spark), target="t_clean_reports")
+    assert_same_rows(rows_of_spark(run.contract), rows_of_spark(transactions.contract_report(raw)))
+    assert_same_rows(rows_of_spark(run.quality), rows_of_spark(transactions.quality_report(transactions.staged_rows(raw))))
+    assert run.appended.columns == transactions.STAGED_COLUMNS
