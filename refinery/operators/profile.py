@@ -124,3 +124,59 @@ def extent(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         *[e for i, c in enumerate(cols) for e in (F.min(qcol(c)).cast("double").alias(f"min_{i}"), F.max(qcol(c)).cast("double").alias(f"max_{i}"))]
     )
     return _stack(agg, cols, ["min", "max"])
+
+
+def wide_profile(df: DataFrame) -> DataFrame:
+    """One row holding every per-column measure the profile reports need, from one scan:
+    row count, non-NULL count and longest text form of each column, and the moments of
+    each numeric column. Write it once and derive the reports with ``reports_from_wide``."""
+    numeric = set(numeric_columns(df))
+    exprs = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(df.schema.fields):
+        c = qcol(f.name)
+        exprs += [F.count(c).alias(f"nn_{i}"), F.max(F.length(c.cast("string"))).cast("int").alias(f"w_{i}")]
+        if f.name in numeric:
+            v = c.cast("double")
+            exprs += [F.avg(v).alias(f"mean_{i}"), F.stddev_samp(v).alias(f"std_{i}"),
+                      F.min(v).alias(f"min_{i}"), F.max(v).alias(f"max_{i}")]
+    return df.agg(*exprs)
+
+
+def reports_from_wide(wide: DataFrame, schema) -> dict[str, DataFrame]:
+    """Column info, widths, NULL columns and numeric moments from a ``wide_profile`` row."""
+    fields = list(schema.fields)
+    numeric = [(i, f.name) for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)]
+
+    def rows_of(structs):
+        return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+
+    info = rows_of([
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
+                 F.lit(f.dataType.simpleString().upper()).alias("data_type"), F.col(f"nn_{i}").alias("non_null_count"))
+        for i, f in enumerate(fields)
+    ])
+    widths = rows_of([F.struct(F.lit(f.name).alias("column_name"), F.col(f"w_{i}").alias("max_width")) for i, f in enumerate(fields)])
+    nulls = rows_of([
+        F.struct(F.lit(f.name).alias("column_name"), (F.col("rows") - F.col(f"nn_{i}")).alias("null_count"))
+        for i, f in enumerate(fields)
+    ])
+    moments = rows_of([
+        F.struct(F.lit(name).alias("column_name"), F.col(f"nn_{i}").alias("count"), F.col(f"mean_{i}").alias("mean"),
+                 F.col(f"std_{i}").alias("std"), F.col(f"min_{i}").alias("min"), F.col(f"max_{i}").alias("max"))
+        for i, name in numeric
+    ]) if numeric else None
+    return {
+        "columns": info,
+        "widths": widths,
+        "null_columns": nulls.where(F.col("null_count") > 0).select("column_name"),
+        "moments": moments,
+    }
+
+
+def with_quartiles(moments: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Join exact quartiles of ``df``'s columns to a moments table (one row per column)."""
+    q = exact_quantiles(df, cols, QUARTILES)
+    quart = q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name) for p, name in zip(QUARTILES, ["q25", "q50", "q75"])]
+    )
+    return moments.join(quart, "column_name", "left").select(*PROFILE_COLUMNS)

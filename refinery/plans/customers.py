@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.cleanse import fill_strings
-from refinery.operators.quality import named_counts, null_counts, shape
+from refinery.operators.quality import named_counts
 from refinery.operators.relational import merge, spread_join
 from refinery.session import Workspace
 from refinery.sources.files import write_parquet
@@ -81,10 +81,18 @@ def customer_merge_job(
     merged = spark.read.parquet(merged_zone)
 
     zones = {name: ws.zone(f"reports/{name}") for name in ["checks", "nulls", "bad_amounts", "shape"]}
-    write_parquet(merge_report(merged), zones["checks"])
-    write_parquet(null_counts(merged), zones["nulls"])
+    write_parquet(merge_report(merged), zones["checks"])  # one scan for all counts
+    checks = spark.read.parquet(zones["checks"])
+    nulls = checks.where(F.col("check").startswith("null_")).select(
+        F.regexp_replace("check", "^null_", "").alias("column_name"), F.col("value").alias("null_count")
+    ).withColumn("has_nulls", F.col("null_count") > 0)
+    write_parquet(nulls, zones["nulls"])
+    shape_row = checks.groupBy().agg(
+        F.max(F.when(F.col("check") == "rows", F.col("value"))).alias("rows"),
+        F.max(F.when(F.col("check") == "columns", F.col("value"))).alias("columns"),
+    )
+    write_parquet(shape_row, zones["shape"])
     write_parquet(merged.where(F.col("amount").isNull() | (F.col("amount") <= 0)), zones["bad_amounts"])
-    write_parquet(shape(merged), zones["shape"])
 
     if jdbc is not None:
         write_jdbc(merged, jdbc, "overwrite")

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from refinery.functions.dates import iso_date_strict
 from refinery.operators.landed_csv import csv_shape, header_names, parse_records, snake_columns
-from refinery.operators.profile import column_info, describe, max_widths
-from refinery.operators.quality import null_columns
+from refinery.operators.profile import reports_from_wide, wide_profile, with_quartiles
 from refinery.session import Workspace
 from refinery.sources.files import write_parquet
 from refinery.sources.jdbc import JdbcTarget, write_jdbc
@@ -63,13 +63,19 @@ def profile_and_load(files: DataFrame, ws: Workspace, target: str = "landed_sale
     write_parquet(typed_records(files), batch_zone)
     batch = spark.read.parquet(batch_zone)
 
+    # every per-column measure in one scan of the batch, written once
+    wide_zone = ws.zone("reports/wide_profile")
+    write_parquet(wide_profile(batch), wide_zone)
+    derived = reports_from_wide(spark.read.parquet(wide_zone), batch.schema)
+    numeric = [f.name for f in batch.schema.fields if isinstance(f.dataType, NumericType)]
+
     expected = F.array(*[F.lit(c) for c in snake_columns(SALES_HEADER)])
     reports = {
         "header_mismatch": header_names(files).where(F.col("header") != expected),
-        "profile": describe(batch),
-        "columns": column_info(batch),
-        "widths": max_widths(batch),
-        "null_columns": null_columns(batch),
+        "profile": with_quartiles(derived["moments"], batch, numeric),
+        "columns": derived["columns"],
+        "widths": derived["widths"],
+        "null_columns": derived["null_columns"],
     }
     zones = {}
     for name, df in reports.items():

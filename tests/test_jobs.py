@@ -150,3 +150,26 @@ def test_transaction_cleanse_reports_match_the_standalone_reports(spark, sf):
     assert_same_rows(rows_of_spark(run.contract), rows_of_spark(transactions.contract_report(raw)))
     assert_same_rows(rows_of_spark(run.quality), rows_of_spark(transactions.quality_report(transactions.staged_rows(raw))))
     assert run.appended.columns == transactions.STAGED_COLUMNS
+
+
+def test_customer_merge_job_reports(spark, sf):
+    from refinery.operators.quality import null_counts, shape
+    from refinery.plans import customers
+
+    run = customers.customer_merge_job(*customers.read_inputs(spark, sf), Workspace.create(spark), target="t_merged")
+    assert_same_rows(rows_of_spark(run.null_counts), rows_of_spark(null_counts(run.loaded)))
+    assert_same_rows(rows_of_spark(run.shape), rows_of_spark(shape(run.loaded)))
+    assert run.bad_amounts.count() == run.loaded.where("amount IS NULL OR amount <= 0").count()
+
+
+def test_profile_reports_from_one_scan_match_the_separate_ones(spark, sf):
+    from refinery.operators.profile import column_info, describe, max_widths, reports_from_wide, wide_profile, with_quartiles
+    from refinery.operators.quality import null_columns
+
+    sales = spark.read.parquet(retail.sales_path(sf))
+    derived = reports_from_wide(wide_profile(sales), sales.schema)
+    assert_same_rows(rows_of_spark(derived["columns"]), rows_of_spark(column_info(sales)))
+    assert_same_rows(rows_of_spark(derived["widths"]), rows_of_spark(max_widths(sales)))
+    assert_same_rows(rows_of_spark(derived["null_columns"]), rows_of_spark(null_columns(sales)))
+    numeric = retail.NUMERIC_COLUMNS
+    assert_same_rows(rows_of_spark(with_quartiles(derived["moments"], sales, numeric)), rows_of_spark(describe(sales, numeric)))
