@@ -78,6 +78,24 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Column, value: str, out
     return attach(df, rank_table(df, by, order, value, out), list(by) + [value])
 
 
+def range_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column], slices: int) -> DataFrame:
+    """Rows range-partitioned by (key, order) into ``slices`` sorted slices, with the
+    slice id ``__slice`` and an increasing position ``__gid`` inside it.
+
+    A key with many rows spans several slices. The result is written once to the
+    shared checkpoint folder, so ids and positions stay fixed for every later use
+    and survive the loss of an executor.
+    """
+    keys = [qcol(c).asc_nulls_first() for c in by]
+    rest = [qcol(c).asc_nulls_first() for c in df.columns if c not in by]
+    return cut_lineage(
+        df.repartitionByRange(slices, *keys, *order)
+        .sortWithinPartitions(*keys, *order, *rest)
+        .withColumn("__slice", F.spark_partition_id())
+        .withColumn("__gid", F.monotonically_increasing_id())
+    )
+
+
 def moving_avg(
     df: DataFrame,
     value: str,
@@ -100,19 +118,10 @@ def moving_avg(
         return df.withColumn(out, qcol(value).cast("double"))
     spark = df.sparkSession
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [qcol(c).asc_nulls_first() for c in by]
-    rest = [qcol(c).asc_nulls_first() for c in df.columns if c not in by]
     cell = F.struct(qcol(value).alias("v"))
 
-    # 1. range slices: a hot key spans several slices, rows stay in (key, order) order;
-    #    written once to the shared checkpoint folder so slice ids and positions are fixed
-    #    and both uses below read the same rows (one scan, one range shuffle)
-    indexed = cut_lineage(
-        df.repartitionByRange(n_slices, *keys, *order)
-        .sortWithinPartitions(*keys, *order, *rest)
-        .withColumn("__slice", F.spark_partition_id())
-        .withColumn("__gid", F.monotonically_increasing_id())
-    )
+    # 1. range slices: a hot key spans several slices, rows stay in (key, order) order
+    indexed = range_slices(df, by, order, n_slices)
     # 2. the frame inside each (slice, key): previous cells, position and group size
     part = Window.partitionBy("__slice", *[qcol(c) for c in by])
     ordered = part.orderBy("__gid")

@@ -102,3 +102,17 @@ def test_left_join_with_hot_right_keys_matches_plain_join(spark):
     spread = left_join(left, right, ["id"], "_x", hot_threshold=30, salts=5)
     assert_same_rows(rows_of_spark(spread), rows_of_spark(plain))
     assert spread.count() == 2 * 400 + 50 + 40 + 1 + 1
+
+
+def test_a_hot_key_spreads_over_slices(spark, skewed):
+    from refinery.operators.windows import range_slices
+
+    sliced = range_slices(skewed, ["k"], [F.col("o").asc_nulls_first(), F.col("t").asc_nulls_first()], 8)
+    per_slice = {r["__slice"]: r["n"] for r in sliced.where("k = 'hot'").groupBy("__slice").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert len(per_slice) >= 6 and max(per_slice.values()) < 3000 / 2
+    # positions increase with the order inside each slice
+    w = Window.partitionBy("__slice", "k").orderBy("__gid")
+    out_of_order = sliced.withColumn("prev", F.lag(F.struct("o", "t")).over(w)).where(
+        F.col("prev").isNotNull() & (F.struct("o", "t") < F.col("prev"))
+    )
+    assert out_of_order.count() == 0
