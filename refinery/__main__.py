@@ -57,7 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"refinery-{args.job}").getOrCreate()
+    # batch runs need no web UI; keep it off unless the launcher turned it on
+    spark = SparkSession.builder.appName(f"refinery-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = JOBS[args.job](spark, args.data)
     if args.out:
         writer = result.write.mode("overwrite")
