@@ -1,8 +1,11 @@
 """Command line: run one job or report over a folder of Parquet tables.
 
-    spark-submit -m refinery retail_warehouse --data /data --out /out/warehouse
+    python -m refinery retail_warehouse --data /data --out /out/warehouse
     python -m refinery word_count --data /data --out /out/words --format csv
 
+On a cluster, ship the package (``--py-files``) and submit this file with the
+same arguments; cluster settings come from the launcher.
+
 The folder holds the input tables as ``<name>.parquet`` (retail_sales,
 employees, employees_dirty, transactions_raw, customer_profiles,
 customer_transactions, customer_locations, staff_drops, text_lines,
