@@ -25,9 +25,9 @@ FIELD_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpa
 
 
 def records(content) -> Column:
-    """Non-blank CSV records of a file's text, in file order."""
+    """Non-blank CSV records of a file's text, in file order (none for NULL text)."""
     c = qcol(content) if isinstance(content, str) else content
-    found = F.regexp_extract_all(c, F.lit(RECORD), 0)
+    found = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(RECORD), 0)
     return F.filter(found, lambda r: ~r.rlike(BLANK))
 
 

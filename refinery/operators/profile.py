@@ -17,6 +17,10 @@ from refinery.operators.rules import qcol
 
 PROFILE_COLUMNS = ["column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 QUARTILES = (0.25, 0.5, 0.75)
+_PROFILE_SCHEMA = (
+    "column_name STRING, count BIGINT, mean DOUBLE, std DOUBLE, min DOUBLE, "
+    "q25 DOUBLE, q50 DOUBLE, q75 DOUBLE, max DOUBLE"
+)
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -59,6 +63,8 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     distributed sort, so high-cardinality columns do not overload one task.
     """
     cols = list(cols or numeric_columns(df))
+    if not cols:
+        return df.sparkSession.createDataFrame([], _PROFILE_SCHEMA)
     moments = _stack(_moments(df, cols), cols, ["count", "mean", "std", "min", "max"])
     q = exact_quantiles(df, cols, QUARTILES)
     quart = q.groupBy("column_name").agg(
@@ -70,6 +76,8 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 def describe_approx(df: DataFrame, cols: Sequence[str] | None = None, accuracy: int = 10000) -> DataFrame:
     """As ``describe`` with approximate quartiles (rank error <= count / accuracy), one scan."""
     cols = list(cols or numeric_columns(df))
+    if not cols:
+        return df.sparkSession.createDataFrame([], _PROFILE_SCHEMA)
 
     def quartiles(i, v):
         return [F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"qs_{i}")]

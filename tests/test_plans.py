@@ -78,3 +78,12 @@ def test_empty_and_all_null_input(spark):
         assert moving_avg(df, "v", ["k"], [F.col("o").asc_nulls_first()], "m").where("m IS NOT NULL").count() == 0
     files = spark.createDataFrame([("f.csv", "")], "file_path STRING, content STRING")
     assert [tuple(r) for r in csv_shape(files).collect()] == [("f.csv", 0, 0, True)]
+
+
+def test_profiles_of_tables_without_numbers_and_null_file_text(spark):
+    from refinery.operators.profile import describe_approx
+
+    text_only = spark.createDataFrame([("a",)], "s STRING")
+    assert describe(text_only).count() == 0 and describe_approx(text_only).count() == 0
+    files = spark.createDataFrame([("n.csv", None)], "file_path STRING, content STRING")
+    assert [tuple(r) for r in csv_shape(files).collect()] == [("n.csv", 0, 0, True)]
