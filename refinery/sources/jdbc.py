@@ -65,9 +65,21 @@ def list_tables(spark: SparkSession, url: str, schema: str, properties: dict | N
     return cat.where(F.col(cols["table_schema"]) == schema).select(F.col(cols["table_name"]).alias("table_name"))
 
 
-def write_jdbc(df: DataFrame, target: JdbcTarget, mode: str = "append", batch_size: int = 10000) -> None:
-    """Write to a database table; ``overwrite`` replaces it, ``append`` adds rows (a rerun adds them again)."""
-    w = df.write.format("jdbc").option("url", target.url).option("dbtable", target.table).option("batchsize", str(batch_size))
+def write_jdbc(
+    df: DataFrame, target: JdbcTarget, mode: str = "append", batch_size: int = 10000, max_connections: int = 32
+) -> None:
+    """Write to a database table; ``overwrite`` replaces it, ``append`` adds rows (a rerun adds them again).
+
+    At most ``max_connections`` tasks write at once (Spark coalesces to that many
+    partitions), so a wide cluster does not flood the database with connections.
+    """
+    w = (
+        df.write.format("jdbc")
+        .option("url", target.url)
+        .option("dbtable", target.table)
+        .option("batchsize", str(batch_size))
+        .option("numPartitions", str(max_connections))
+    )
     for k, v in target.properties.items():
         w = w.option(k, v)
     w.mode(mode).save()
