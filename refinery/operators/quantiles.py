@@ -54,17 +54,26 @@ def exact_quantiles(
         }
     )
 
-    # wanted ranks: floor and ceil of p*(n-1) for each p (a few rows per column)
-    prob = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
-    wanted = (
-        slices_df.select("column_name", "n").distinct()
-        .select("column_name", "n", prob)
-        .withColumn("pos", F.col("p") * (F.col("n") - 1))
-        .withColumn("r", F.explode(F.array_distinct(F.array(F.floor("pos"), F.ceil("pos")))))
+    # wanted ranks per column: floor and ceil of p*(n-1) for each p, as one array
+    pos = [(float(p), F.lit(float(p)) * (F.col("n") - 1)) for p in probs]
+    wanted = F.array(
+        *[
+            F.struct(F.lit(p).alias("p"), ps.alias("pos"), F.floor(ps).alias("r"))
+            for p, ps in pos
+        ],
+        *[
+            F.struct(F.lit(p).alias("p"), ps.alias("pos"), F.ceil(ps).alias("r"))
+            for p, ps in pos
+        ],
     )
-    # the slice holding each wanted rank (both sides are tiny: slices x columns)
-    located = wanted.join(F.broadcast(slices_df.drop("n")), "column_name").where(
-        (F.col("r") >= F.col("slice_start")) & (F.col("r") < F.col("slice_start") + F.col("slice_n"))
+    # each slice keeps the wanted ranks it holds (one row per slice in, one per hit out)
+    held = F.filter(
+        F.col("wanted"), lambda w: (w["r"] >= F.col("slice_start")) & (w["r"] < F.col("slice_start") + F.col("slice_n"))
+    )
+    located = (
+        slices_df.withColumn("wanted", wanted)
+        .select("column_name", "slice", "slice_start", F.explode(F.array_distinct(held)).alias("w"))
+        .select("column_name", "slice", "slice_start", "w.r", "w.p", "w.pos")
     )
 
     needed = located.select("column_name", "slice", "slice_start", "r", "p", "pos")
