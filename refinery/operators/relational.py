@@ -47,12 +47,13 @@ def spread_join(
 
     The two sides must have distinct column names. Keys of ``hot_side`` held by
     more than ``hot_threshold`` rows (at most ``max_hot_keys`` of them, so the
-    key list may be broadcast) are joined apart: rows of the hot side are put
-    in ``salts`` buckets by a hash of the whole row (a retried task buckets the
-    same way), and the other side's rows with those keys are copied into every
-    bucket. All other keys take the plain join, whose strategy Catalyst and
-    AQE choose. A left row with a hot right-side key always has a match, so
-    that part is an inner join; with a hot left side it stays a left join.
+    key list may be broadcast) get a salt: rows of the hot side with such a key
+    go to one of ``salts`` buckets by a hash of the whole row (a retried task
+    buckets the same way), and the other side's rows with that key are copied
+    into every bucket; all other rows keep salt 0. It stays one join over one
+    scan of each side, with the salt as an extra join key. A left row copied
+    for a hot right-side key always has a match in some bucket, so its
+    unmatched copies are dropped.
     """
     cond = None
     for lk, rk in zip(left_keys, right_keys):
@@ -64,23 +65,29 @@ def spread_join(
     hot_df, hot_cols = (right, right_keys) if hot_side == "right" else (left, left_keys)
     hot = F.broadcast(hot_keys(hot_df, hot_cols, hot_threshold, max_hot_keys))  # at most max_hot_keys rows
 
-    def split(df: DataFrame, keys: Sequence[str]):
-        named = hot.toDF(*keys)
-        return df.join(named, list(keys), "left_semi"), df.join(named, list(keys), "left_anti")
+    def tag(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+        marks = hot.toDF(*keys).withColumn(flag, F.lit(True))
+        return df.join(marks, list(keys), "left")
 
-    l_hot, l_cold = split(left, left_keys)
-    r_hot, r_cold = split(right, right_keys)
-    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
+    def one_bucket(df: DataFrame, flag: str) -> Column:
+        bucket = F.pmod(F.xxhash64(*[qcol(c) for c in df.columns]), F.lit(salts))
+        return F.when(F.col(flag), bucket).otherwise(F.lit(0).cast("long"))
+
+    def all_buckets(flag: str) -> Column:
+        every = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+        return F.explode(F.when(F.col(flag), every).otherwise(F.array(F.lit(0).cast("long"))))
+
+    left_t, right_t = tag(left, left_keys, "__hot_l"), tag(right, right_keys, "__hot_r")
     if hot_side == "right":
-        r_hot = r_hot.withColumn("__salt_r", F.pmod(F.xxhash64(*[qcol(c) for c in right.columns]), F.lit(salts)))
-        l_hot = l_hot.withColumn("__salt_l", copies)
-        hot_how = "inner"
+        right_t = right_t.withColumn("__salt_r", one_bucket(right, "__hot_r"))
+        left_t = left_t.withColumn("__salt_l", all_buckets("__hot_l"))
     else:
-        l_hot = l_hot.withColumn("__salt_l", F.pmod(F.xxhash64(*[qcol(c) for c in left.columns]), F.lit(salts)))
-        r_hot = r_hot.withColumn("__salt_r", copies)
-        hot_how = how
-    hot_part = l_hot.join(r_hot, cond & (F.col("__salt_l") == F.col("__salt_r")), hot_how).drop("__salt_l", "__salt_r")
-    return l_cold.join(r_cold, cond, how).unionByName(hot_part)
+        left_t = left_t.withColumn("__salt_l", one_bucket(left, "__hot_l"))
+        right_t = right_t.withColumn("__salt_r", all_buckets("__hot_r"))
+    joined = left_t.join(right_t, cond & (F.col("__salt_l") == F.col("__salt_r")), how)
+    if how == "left" and hot_side == "right":
+        joined = joined.where(~(F.coalesce(F.col("__hot_l"), F.lit(False)) & F.col("__salt_r").isNull()))
+    return joined.drop("__hot_l", "__hot_r", "__salt_l", "__salt_r")
 
 
 def left_join(

@@ -116,3 +116,17 @@ def test_a_hot_key_spreads_over_slices(spark, skewed):
         F.col("prev").isNotNull() & (F.struct("o", "t") < F.col("prev"))
     )
     assert out_of_order.count() == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_spread_join_with_a_hot_left_side_matches_plain_join(spark, how):
+    from refinery.operators.relational import spread_join
+
+    left = spark.range(600).select(
+        F.when(F.col("id") < 500, F.lit(7)).when(F.col("id") < 550, F.lit(None)).otherwise(F.col("id") % 20).cast("int").alias("k"),
+        F.lit("same").alias("payload"),  # identical rows land in one bucket: still exact
+    )
+    right = spark.createDataFrame([(7, "a"), (7, "b"), (3, "c"), (None, "n"), (99, "z")], "rk INT, v STRING")
+    plain = spread_join(left, right, ["k"], ["rk"], how)
+    spread = spread_join(left, right, ["k"], ["rk"], how, hot_side="left", hot_threshold=40, salts=6)
+    assert_same_rows(rows_of_spark(spread), rows_of_spark(plain))
