@@ -161,3 +161,29 @@ def test_landed_csv_records(spark):
 def test_lone_carriage_return_does_not_end_a_record(spark):
     files = spark.createDataFrame([("c.csv", "h1,h2\r\na\rb,2\r\nc,3")], "file_path STRING, content STRING")
     assert sorted(tuple(r) for r in parse_records(files, ["c1", "c2"]).collect()) == [("a\rb", "2"), ("c", "3")]
+
+
+def test_rule_constructors_and_recode(spark):
+    from refinery.functions.recode import recode
+
+    df = spark.createDataFrame(
+        [("2024-01-31", "12", "M", 5), ("2024-02-30", "1.5", "X", 10), (None, None, None, None)], "d STRING, n STRING, g STRING, x INT"
+    )
+    rules = [
+        R.is_date("d"), R.integer("n"), R.one_of("g", ["M", "F"]), R.one_of("g", ["M", "F"], name="g_strict", flag_null=True),
+        R.in_range("x", 5, 10), R.in_range("x", 5, 10, closed=False, name="x_open"), R.required("x"),
+    ]
+    counts = {r.rule: r.violations for r in rule_counts(df, rules).collect()}
+    assert counts == {"d_date": 2, "n_integer": 1, "g_domain": 1, "g_strict": 2, "x_range": 0, "x_open": 2, "x_required": 1}
+    got = df.select(recode("g", {"M": "Male"}).alias("a"), recode("g", {"M": "Male"}, keep_unmatched=True).alias("b")).collect()
+    assert [(r.a, r.b) for r in got] == [("Male", "Male"), (None, "X"), (None, None)]
+
+
+def test_scale_settings_size_partitions_from_input():
+    from refinery.session import scale_settings
+
+    small = scale_settings(10 * 1024**2, cores=8)
+    big = scale_settings(100 * 1024**4, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
