@@ -9,11 +9,10 @@ avoid that:
   result back on the same columns (AQE splits a skewed join side or turns the
   join into a broadcast once the small side's size is known at run time).
 * ``moving_avg`` (a frame of the current and previous rows) range-partitions
-  the rows by (key, order) so a hot key spreads over several slices, computes
-  the frame inside each slice, and fills the first rows of each slice from the
-  last rows of the slices before it (a table with one row per slice and key).
-  The sliced rows are checkpointed, so the frame and the slice tails read the
-  same materialised rows.
+  the rows by (key, order) so a hot key spreads over several slices. The last
+  rows of each slice's key are carried forward as a small "halo" placed in
+  front of the next slice's rows, so one plain frame average per slice gives
+  the exact result. The sliced rows are checkpointed, so ids stay fixed.
 """
 
 from __future__ import annotations
@@ -118,36 +117,38 @@ def moving_avg(
         return df.withColumn(out, qcol(value).cast("double"))
     spark = df.sparkSession
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cell = F.struct(qcol(value).alias("v"))
+    keys = [qcol(c) for c in by]
+    value_type = df.schema[value].dataType
 
     # 1. range slices: a hot key spans several slices, rows stay in (key, order) order
     indexed = range_slices(df, by, order, n_slices)
-    # 2. the frame inside each (slice, key): previous cells, position and group size
-    part = Window.partitionBy("__slice", *[qcol(c) for c in by])
-    ordered = part.orderBy("__gid")
-    local = indexed.withColumns(
-        {
-            "__prev": F.collect_list(cell).over(ordered.rowsBetween(-back, -1)),
-            "__tail": F.collect_list(cell).over(ordered.rowsBetween(-back + 1, 0)),
-            "__rn": F.row_number().over(ordered),
-            "__cnt": F.count(F.lit(1)).over(part),
-        }
+    # 2. the last `back` values of every (slice, key), from four narrow columns
+    narrow = indexed.select(*keys, "__slice", "__gid", qcol(value).alias("__v"))
+    newest_first = Window.partitionBy("__slice", *keys).orderBy(F.col("__gid").desc())
+    tails = (
+        narrow.withColumn("__k", F.row_number().over(newest_first))
+        .where(F.col("__k") <= back)
+        .groupBy(*keys, "__slice")
+        .agg(F.sort_array(F.collect_list(F.struct("__gid", "__v"))).alias("__tail"))  # at most `back` cells
     )
-    # 3. last cells of each (slice, key), and for each the cells of the slices before it
-    tails = local.where(F.col("__rn") == F.col("__cnt")).select(*by, "__slice", "__tail")
-    across = Window.partitionBy(*[qcol(c) for c in by]).orderBy("__slice").rowsBetween(-back, -1)
-    carried = tails.select(
-        *by, "__slice",
-        F.flatten(F.collect_list("__tail").over(across)).alias("__before"),
+    # 3. the halo of each (slice, key): the key's last `back` values in the slices before it
+    earlier = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(-back, -1)
+    before = F.flatten(F.collect_list("__tail").over(earlier))
+    halo = tails.select(*keys, "__slice", before.alias("__before")).select(
+        *keys, "__slice",
+        F.slice("__before", F.greatest(F.size("__before") - back + 1, F.lit(1)), back).alias("__before"),
+    )
+    halo_rows = halo.select(*keys, "__slice", F.posexplode("__before").alias("__pos", "__cell")).select(
+        *keys, "__slice",
+        (F.col("__pos") - back).cast("long").alias("__gid"),  # negative: before every real row
+        F.col("__cell.__v").cast(value_type).alias(value),
+        F.lit(True).alias("__halo"),
+    )
+    # 4. a plain frame average over the real rows with the halo rows in front of them
+    framed = indexed.withColumn("__halo", F.lit(False)).unionByName(halo_rows, allowMissingColumns=True)
+    frame = Window.partitionBy("__slice", *keys).orderBy("__gid").rowsBetween(-back, 0)
+    return (
+        framed.withColumn(out, F.avg(qcol(value)).over(frame))
+        .where(~F.col("__halo"))
+        .drop("__slice", "__gid", "__halo")
     )
-    joined = _null_safe_join(local, carried, by + ["__slice"])
-    # 4. frame = (cells before the slice, as many as needed) ++ local previous ++ current
-    empty = F.slice(F.col("__prev"), 1, 0)
-    before = F.coalesce(F.col("__before"), empty)
-    need = F.least(F.greatest(F.lit(back) - F.size("__prev"), F.lit(0)), F.size(before))
-    from_before = F.slice(before, -F.greatest(need, F.lit(1)), need)
-    frame = F.concat(from_before, F.col("__prev"), F.array(cell))
-    vals = F.transform(frame, lambda s: s["v"].cast("double"))
-    present = F.filter(vals, lambda v: v.isNotNull())
-    mean = F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda a, v: a + v) / F.size(present))
-    return joined.withColumn(out, mean).drop("__slice", "__gid", "__prev", "__tail", "__rn", "__cnt", "__before")
