@@ -80,15 +80,29 @@ def dedup_stream(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "10 seconds",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit each distinct record once across all arrived files, also across restarts.
 
-    Without event time the seen-record state grows with the number of distinct
-    records; with an event-time column, ``dropDuplicatesWithinWatermark`` bounds it.
+    The seen-record state is hash-partitioned by record into
+    ``state_partitions`` state stores (the session's shuffle partitions when not
+    given); the count is fixed by the first run of a checkpoint, so size it for
+    the state expected. Without event time the state grows with the number of
+    distinct records; with an event-time column, ``dropDuplicatesWithinWatermark``
+    bounds it.
     """
+    spark = stream.sparkSession
     out = stream.select(*keys).dropDuplicates(list(keys))
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink).outputMode("append")
-    return _start(writer, available_now, interval)
+    if state_partitions is None:
+        return _start(writer, available_now, interval)
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))  # read when the query starts, then kept in the checkpoint
+    try:
+        return _start(writer, available_now, interval)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def run_continuously(
