@@ -38,10 +38,10 @@ def exact_quantiles(
 
     Columns without values give no rows.
     """
-    spark = df.sparkSession
-    n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = long_values(df, cols).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
-    ordered = counts.repartitionByRange(n_slices, "column_name", "v").withColumn("slice", F.spark_partition_id())
+    # without ``slices`` adaptive execution merges neighbouring ranges by size
+    ranged = counts.repartitionByRange(slices, "column_name", "v") if slices else counts.repartitionByRange("column_name", "v")
+    ordered = ranged.withColumn("slice", F.spark_partition_id())
     # materialise so the slice ids are fixed for the second pass
     ordered = cut_lineage(ordered)
 

@@ -77,18 +77,22 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Column, value: str, out
     return attach(df, rank_table(df, by, order, value, out), list(by) + [value])
 
 
-def range_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column], slices: int) -> DataFrame:
-    """Rows range-partitioned by (key, order) into ``slices`` sorted slices, with the
-    slice id ``__slice`` and an increasing position ``__gid`` inside it.
-
-    A key with many rows spans several slices. The result is written once to the
-    shared checkpoint folder, so ids and positions stay fixed for every later use
-    and survive the loss of an executor.
+def range_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column], slices: int | None = None) -> DataFrame:
+    """Rows range-partitioned by (key, order) into sorted slices, with the slice id
+    ``__slice`` and an increasing position ``__gid`` inside it.
+
+    A key with many rows spans several slices. Without ``slices`` the count
+    follows the session's shuffle partitions and adaptive execution merges
+    neighbouring ranges up to its advisory partition size, so slices stay
+    contiguous and are sized by the data. The result is written once to the
+    shared checkpoint folder, so ids and positions stay fixed for every later
+    use and survive the loss of an executor.
     """
     keys = [qcol(c).asc_nulls_first() for c in by]
     rest = [qcol(c).asc_nulls_first() for c in df.columns if c not in by]
+    ranged = df.repartitionByRange(slices, *keys, *order) if slices else df.repartitionByRange(*keys, *order)
     return cut_lineage(
-        df.repartitionByRange(slices, *keys, *order)
+        ranged
         .sortWithinPartitions(*keys, *order, *rest)
         .withColumn("__slice", F.spark_partition_id())
         .withColumn("__gid", F.monotonically_increasing_id())
@@ -115,13 +119,11 @@ def moving_avg(
     back = rows - 1
     if back < 1:
         return df.withColumn(out, qcol(value).cast("double"))
-    spark = df.sparkSession
-    n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [qcol(c) for c in by]
     value_type = df.schema[value].dataType
 
     # 1. range slices: a hot key spans several slices, rows stay in (key, order) order
-    indexed = range_slices(df, by, order, n_slices)
+    indexed = range_slices(df, by, order, slices)
     # 2. the last `back` values of every (slice, key), from four narrow columns
     narrow = indexed.select(*keys, "__slice", "__gid", qcol(value).alias("__v"))
     newest_first = Window.partitionBy("__slice", *keys).orderBy(F.col("__gid").desc())
