@@ -115,3 +115,36 @@ def test_money_and_dates_agree_with_python(spark, values):
     for r in got:
         assert r.m == py_money(r.v), r.v
         assert r.d == py_mixed_date(r.v), r.v
+
+
+keyed_rows = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.one_of(st.none(), st.integers(0, 9))), min_size=0, max_size=60)
+
+
+@SETTINGS
+@given(left=keyed_rows, right=keyed_rows, how=st.sampled_from(["inner", "left"]), side=st.sampled_from(["left", "right"]),
+       threshold=st.integers(0, 6), salts=st.integers(1, 5))
+def test_spread_join_equals_plain_join(spark, left, right, how, side, threshold, salts):
+    from refinery.operators.relational import spread_join
+
+    lt = spark.createDataFrame(left, "k INT, a INT")
+    rt = spark.createDataFrame(right, "rk INT, b INT")
+    plain = spread_join(lt, rt, ["k"], ["rk"], how)
+    spread = spread_join(lt, rt, ["k"], ["rk"], how, side, threshold, salts)
+    assert_same_rows(rows_of_spark(spread), rows_of_spark(plain))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["h", "h", "h", "c", None]), st.one_of(st.none(), st.integers(0, 5)),
+                               st.one_of(st.none(), st.integers(-5, 5))), max_size=80),
+       slices=st.integers(1, 9), frame=st.integers(1, 4))
+def test_moving_avg_equals_plain_window(spark, rows, slices, frame):
+    from pyspark.sql import Window
+
+    from refinery.operators.windows import moving_avg
+
+    # t is unique, so (k, o, t) orders every key's rows totally
+    df = spark.createDataFrame([(k, o, i, v) for i, (k, o, v) in enumerate(rows)], "k STRING, o INT, t BIGINT, v INT")
+    order = [F.col("o").asc_nulls_first(), F.col("t").asc_nulls_first()]
+    got = moving_avg(df, "v", ["k"], order, "m", rows=frame, slices=slices)
+    want = df.withColumn("m", F.avg("v").over(Window.partitionBy("k").orderBy(*order).rowsBetween(-(frame - 1), 0)))
+    assert_same_rows(rows_of_spark(got.select("k", "o", "t", "v", "m")), rows_of_spark(want))
