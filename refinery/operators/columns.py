@@ -51,13 +51,9 @@ def stamp(df: DataFrame, as_of: dt.datetime | None = None, date_col: str = "curr
     The instant is taken once (or given) and written as literals, so every row
     and every re-computation of the plan carries the same stamp.
     """
-    moment = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return df.withColumns(
-        {
-            date_col: F.lit(moment.date()).cast("date"),
-            ts_col: F.lit(moment).cast("timestamp"),
-        }
-    )
+    moment = F.lit(as_of or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    # the date is taken from the same instant in the session time zone, so both agree
+    return df.withColumns({date_col: F.to_date(moment), ts_col: moment})
 
 
 def derive(df: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:
