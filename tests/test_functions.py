@@ -187,3 +187,13 @@ def test_scale_settings_size_partitions_from_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_violations_carry_the_broken_rule_names(spark):
+    from refinery.operators.quality import distinct_values, violations
+
+    df = spark.createDataFrame([(1, "M"), (-1, "X"), (None, "F"), (-2, None)], "n INT, g STRING")
+    rules = [R.in_range("n", lo=0), R.one_of("g", ["M", "F"])]
+    got = {r.n: sorted(r.broken) for r in violations(df, *rules, names_col="broken").collect()}
+    assert got == {-1: ["g_domain", "n_range"], -2: ["n_range"]}
+    assert sorted((r.g for r in distinct_values(df, ["g"]).collect()), key=str) == sorted(["M", "X", "F", None], key=str)
