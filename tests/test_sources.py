@@ -163,3 +163,16 @@ def test_dedup_by_key_with_an_order_keeps_the_first_row(spark):
     last = sorted((tuple(r) for r in dedup(df, ["k"], ["o"], descending=True).collect()), key=str)
     assert last == sorted([(1, 3, "c"), (2, 5, "x"), (None, 2, "l")], key=str)
     assert dedup(df, ["k"]).count() == 3 and dedup(df).count() == 6
+
+
+def test_casts_dates_summaries_and_sort(spark):
+    from refinery.functions.dates import to_dates
+    from refinery.functions.numeric import cast_columns
+    from refinery.operators.relational import sort, summarize
+
+    df = spark.createDataFrame([("1", "2024-01-02", "a"), ("x", "bad", "a"), (None, None, None)], "n STRING, d STRING, g STRING")
+    typed = to_dates(cast_columns(df, {"n": "int", "absent": "int"}), {"d": "yyyy-MM-dd", "absent": "yyyy"})
+    assert [tuple(r) for r in typed.collect()] == [(1, dt.date(2024, 1, 2), "a"), (None, None, "a"), (None, None, None)]
+    sums = summarize(typed, ["g"], {"rows": F.count(F.lit(1)), "n_sum": F.sum("n")})
+    assert sorted(((r.g, r.rows, r.n_sum) for r in sums.collect()), key=str) == sorted([("a", 2, 1), (None, 1, None)], key=str)
+    assert [r.g for r in sort(typed, [F.col("g").desc_nulls_last()]).collect()] == ["a", "a", None]
