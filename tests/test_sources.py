@@ -176,3 +176,14 @@ def test_casts_dates_summaries_and_sort(spark):
     sums = summarize(typed, ["g"], {"rows": F.count(F.lit(1)), "n_sum": F.sum("n")})
     assert sorted(((r.g, r.rows, r.n_sum) for r in sums.collect()), key=str) == sorted([("a", 2, 1), (None, 1, None)], key=str)
     assert [r.g for r in sort(typed, [F.col("g").desc_nulls_last()]).collect()] == ["a", "a", None]
+
+
+def test_stamp_date_follows_the_session_time_zone(spark, rows):
+    moment = dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = stamp(rows, moment).select(F.col("current_date"), F.date_format("timestamp", "yyyy-MM-dd HH:mm").alias("t")).distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [(r.current_date, r.t) for r in got] == [(dt.date(2024, 1, 2), "2024-01-02 08:30")]
