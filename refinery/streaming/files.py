@@ -15,9 +15,10 @@ query running.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -127,9 +128,7 @@ def read_batches(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch_id")
 
 
-def relative_name(path_col: str, root: str) -> "F.Column":
+def relative_name(path_col: str, root: str) -> Column:
     """Path of a file relative to ``root`` (the part after the root folder)."""
-    import re
-
     root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", root).rstrip("/")
     return F.regexp_replace(F.col(path_col), "^.*?" + re.escape(root_path) + "/", "")
