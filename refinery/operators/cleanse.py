@@ -97,6 +97,13 @@ def dedup(
 
 
 def dedup_keep_nulls(df: DataFrame, key: str) -> DataFrame:
-    """One row per non-NULL ``key``; rows whose key is NULL all stay."""
+    """One row per non-NULL ``key``; rows whose key is NULL all stay.
+
+    One aggregate over one scan: a NULL-key row gets a group of its own (its
+    row id), every other row the group of its key.
+    """
     k = qcol(key)
-    return df.where(k.isNotNull()).dropDuplicates([key]).unionByName(df.where(k.isNull()))
+    group = F.when(k.isNotNull(), F.concat(F.lit("k:"), k.cast("string"))).otherwise(
+        F.concat(F.lit("r:"), F.monotonically_increasing_id().cast("string"))
+    )
+    return df.withColumn("__group", group).dropDuplicates(["__group"]).drop("__group")

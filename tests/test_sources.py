@@ -187,3 +187,12 @@ def test_stamp_date_follows_the_session_time_zone(spark, rows):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert [(r.current_date, r.t) for r in got] == [(dt.date(2024, 1, 2), "2024-01-02 08:30")]
+
+
+def test_dedup_keep_nulls(spark):
+    from refinery.operators.cleanse import dedup_keep_nulls
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "n"), (None, "n"), (2, "c")], "id INT, v STRING")
+    got = dedup_keep_nulls(df, "id").collect()
+    assert len(got) == 4 and sorted(r.id for r in got if r.id is not None) == [1, 2]
+    assert [r.v for r in got if r.id is None] == ["n", "n"]
