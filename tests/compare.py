@@ -9,6 +9,14 @@ import math
 import os
 
 import duckdb
+import pytest
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

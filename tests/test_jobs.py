@@ -9,8 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from conftest import data_root
+from compare import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from refinery.plans import employee_repair, payroll, retail, transactions
 from refinery.session import Workspace, path_exists
 

@@ -7,8 +7,7 @@ import os
 
 import pytest
 
-from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from conftest import data_root
+from compare import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from refinery.plans import customers, employee_repair, landing, payroll, retail, staff, transactions, words
 
 CASES = [

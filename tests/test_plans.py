@@ -8,8 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from conftest import data_root
+from compare import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from refinery.operators.landed_csv import csv_shape
 from refinery.operators.profile import describe, max_widths
 from refinery.operators.quality import duplicate_rows, null_counts
