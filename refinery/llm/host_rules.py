@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.texts import hashes, windows, words
+from refinery.session import cut_lineage
 
 _STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _SYMBOLS = str.maketrans("", "", "#*$%&|<>")
@@ -57,7 +58,7 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = 0.5) ->
     narrow = docs.select("doc_id", F.col(host).cast("string").alias("host"), "text")
     stats = narrow.mapInPandas(figures, f"doc_id long, host string, {_STATS}").withColumn(
         "base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    ).checkpoint()
+    ).transform(cut_lineage)
     hosts = stats.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("bad"))
     prior = hosts.agg(
         (F.sum("bad") / F.sum("n")).alias("mean"), F.coalesce(F.var_samp(F.col("bad") / F.col("n")), F.lit(0.0)).alias("var")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.texts import WORD
+from refinery.session import cut_lineage
 
 SLICES = 4096  # hash slices of a source, from which its fractional repetition is cut
 
@@ -45,7 +46,7 @@ def mix(docs: DataFrame, key: str = "doc_id", weights: tuple[int, ...] = (5, 2,
     sized = docs.select(
         key, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.pmod(F.xxhash64(F.lit(seed), key), F.lit(SLICES)).alias("slice"),
-    ).checkpoint()
+    ).transform(cut_lineage)
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     goal = targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), list(weights), max_epochs)
     by_slice = Window.partitionBy("source").orderBy("slice")  # at most SLICES rows a source

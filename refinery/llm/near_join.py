@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.components import components
 from refinery.llm.texts import mix, shingles, words
+from refinery.session import cut_lineage
 
 GROUPS = 16
 _COUNTS = [f"g{i}" for i in range(GROUPS)]
@@ -44,18 +45,18 @@ def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     are verified on their whole sets. Texts without words link with nothing;
     repeated ids are one node; an empty table gives an empty result.
     """
-    sets = _sets(docs, k, percent).checkpoint()
+    sets = _sets(docs, k, percent).transform(cut_lineage)
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
     first = filled.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     keys = first.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    points = keys.join(shared, "key").join(first.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), *_COUNTS), "id").checkpoint()
+    points = keys.join(shared, "key").join(first.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), *_COUNTS), "id").transform(cut_lineage)
     bound = reduce(lambda x, y: x + y, [F.least(F.col(f"a.{c}"), F.col(f"b.{c}")) for c in _COUNTS])
     # J >= p/100 for sizes m and n means an overlap of at least p (m + n) / (100 + p).
     possible = (F.col("a.id") < F.col("b.id")) & ((100 + percent) * bound >= percent * (F.col("a.n") + F.col("b.n")))
     pairs = points.alias("a").join(points.alias("b"), (F.col("a.key") == F.col("b.key")) & possible).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().checkpoint()
+        F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().transform(cut_lineage)
     links = verified(docs, pairs, k, percent)
     linked = components(links)
     own = sets.join(classes.select("digest", F.col("n_shingles").alias("size"), "id"), ["digest"], "left").where("size IS NULL OR size = n_shingles")
@@ -70,7 +71,7 @@ def verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFra
             yield pd.DataFrame({"id": b["doc_id"], "items": [shingles(words(t), k).view(np.int64) for t in b["text"]]})
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    items = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInPandas(whole, "id long, items array<long>").checkpoint()
+    items = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInPandas(whole, "id long, items array<long>").transform(cut_lineage)
     both = pairs.join(items.select(F.col("id").alias("a"), F.col("items").alias("x")), "a").join(items.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
     return both.withColumn("common", common).where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.session import cut_lineage
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
 
 
@@ -116,7 +118,7 @@ def pack(tokens: DataFrame, length: int = 2048, window: int = 64, part_tokens: i
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Tokenise and pack; the ids are kept in the shared checkpoint folder between the two."""
     with open(tokenizer_file, "rb") as f:
-        return pack(tokenize(docs, f.read()).checkpoint())
+        return pack(tokenize(docs, f.read()).transform(cut_lineage))
 
 
 def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.components import components
 from refinery.llm.texts import mix, shingles, words
+from refinery.session import cut_lineage
 
 BANDS, ROWS = 16, 4  # finds a pair at 0.8 Jaccard with probability 0.9998
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20))
@@ -43,12 +44,12 @@ def repeats(docs: DataFrame, k: int = 5, percent: int = 80, min_words: int = 20)
     components. The first occurrence by document and place stays, the others
     are marked ``removed``. Short paragraphs and NULL texts have no part in it.
     """
-    found = _paragraphs(docs, k, min_words).checkpoint()
+    found = _paragraphs(docs, k, min_words).transform(cut_lineage)
     classes = found.groupBy("digest").agg(F.min_by(F.struct("doc_id", "paragraph", "bands"), F.struct("doc_id", "paragraph")).alias("at")).select("digest", "at.*")
     keys = classes.select(F.explode("bands").alias("key"), "digest")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     meet = keys.join(shared, "key")
-    pairs = meet.alias("a").join(meet.alias("b"), F.expr("a.key = b.key AND a.digest < b.digest")).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct().checkpoint()
+    pairs = meet.alias("a").join(meet.alias("b"), F.expr("a.key = b.key AND a.digest < b.digest")).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct().transform(cut_lineage)
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -56,7 +57,7 @@ def repeats(docs: DataFrame, k: int = 5, percent: int = 80, min_words: int = 20)
 
     wanted = classes.select("digest", "doc_id", "paragraph").join(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "digest", "left_semi")
     lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("digest", F.get(F.split("text", "\n"), F.col("paragraph").cast("int")).alias("line"))
-    items = lines.mapInPandas(whole, "digest long, items array<long>").checkpoint()
+    items = lines.mapInPandas(whole, "digest long, items array<long>").transform(cut_lineage)
     both = pairs.join(items.select(F.col("digest").alias("a"), F.col("items").alias("x")), "a").join(items.select(F.col("digest").alias("b"), F.col("items").alias("y")), "b")
     links = both.withColumn("common", F.size(F.array_intersect("x", "y"))).where(
         100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
