@@ -14,8 +14,9 @@ from refinery.llm.components import components
 from refinery.llm.texts import mix, shingles, words
 from refinery.session import cut_lineage
 
-GROUPS = 16
-_COUNTS = [f"g{i}" for i in range(GROUPS)]
+GROUPS = 32
+_BITS = 15  # bits of a group count; four counts share a number
+_COUNTS = [f"g{i}" for i in range(GROUPS // 4)]
 
 
 def _sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -25,7 +26,8 @@ def _sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
         for b in batches:
             sets = [shingles(words(t), k) for t in b["text"]]
             counts = np.array([np.bincount((mix(s) % np.uint64(GROUPS)).astype(int), minlength=GROUPS) for s in sets]).reshape(-1, GROUPS)
-            out = pd.DataFrame(counts.astype("int32"), columns=_COUNTS)
+            packed = (np.minimum(counts, 2**_BITS - 1).reshape(-1, GROUPS // 4, 4) << np.arange(0, 4 * _BITS, _BITS)).sum(2)
+            out = pd.DataFrame(packed, columns=_COUNTS)
             out.insert(0, "doc_id", b["doc_id"].to_numpy())
             out.insert(1, "n_shingles", [len(s) for s in sets])
             out.insert(2, "digest", [int(mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))) - (1 << 63) for s in sets])
@@ -33,7 +35,7 @@ def _sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
             yield out
 
     return docs.select("doc_id", "text").mapInPandas(
-        build, "doc_id long, n_shingles long, digest long, " + ", ".join(f"{c} int" for c in _COUNTS) + ", prefix array<long>")
+        build, "doc_id long, n_shingles long, digest long, " + ", ".join(f"{c} long" for c in _COUNTS) + ", prefix array<long>")
 
 
 def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
@@ -48,13 +50,17 @@ def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     sets = _sets(docs, k, percent).transform(cut_lineage)
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
-    first = filled.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = filled.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     keys = first.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     points = keys.join(shared, "key").join(first.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), *_COUNTS), "id").transform(cut_lineage)
-    bound = reduce(lambda x, y: x + y, [F.least(F.col(f"a.{c}"), F.col(f"b.{c}")) for c in _COUNTS])
+    count = lambda column, i: F.shiftright(column, i * _BITS).bitwiseAND(2**_BITS - 1)
+    bound = reduce(lambda x, y: x + y, [F.least(count(F.col(f"a.{c}"), i), count(F.col(f"b.{c}"), i)) for c in _COUNTS for i in range(4)])
     # J >= p/100 for sizes m and n means an overlap of at least p (m + n) / (100 + p).
-    possible = (F.col("a.id") < F.col("b.id")) & ((100 + percent) * bound >= percent * (F.col("a.n") + F.col("b.n")))
+    sizes = percent * (F.col("a.n") + F.col("b.n"))
+    alike = (100 * F.col("a.n") >= percent * F.col("b.n")) & (100 * F.col("b.n") >= percent * F.col("a.n"))
+    full = F.col("a.n") >= 2**_BITS - 1  # sets whose counts may not fit are verified without the bound
+    possible = (F.col("a.id") < F.col("b.id")) & alike & (full | ((100 + percent) * bound >= sizes))
     pairs = points.alias("a").join(points.alias("b"), (F.col("a.key") == F.col("b.key")) & possible).select(
         F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().transform(cut_lineage)
     links = verified(docs, pairs, k, percent)
@@ -71,7 +77,7 @@ def verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFra
             yield pd.DataFrame({"id": b["doc_id"], "items": [shingles(words(t), k).view(np.int64) for t in b["text"]]})
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    items = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInPandas(whole, "id long, items array<long>").transform(cut_lineage)
+    items = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(whole, "id long, items array<long>")
     both = pairs.join(items.select(F.col("id").alias("a"), F.col("items").alias("x")), "a").join(items.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
     return both.withColumn("common", common).where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
