@@ -37,5 +37,5 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def digits_int(c, default=None) -> Column:
     """INT from text that is digits only after trimming; otherwise ``default``."""
     t = F.trim(as_col(c))
-    parsed = F.when(t.rlike("^[0-9]+$"), (t).try_cast("int"))
+    parsed = F.when(t.rlike("^[0-9]+\\z"), (t).try_cast("int"))
     return parsed if default is None else F.coalesce(parsed, F.lit(default))

@@ -29,8 +29,8 @@ def strip_whitespace(c) -> Column:
 
 
 def squeeze(c, chars: str = "[ \\t]+") -> Column:
-    """Trim, then turn each inner run of spaces or tabs into one space."""
-    return F.regexp_replace(F.trim(as_col(c)), chars, " ")
+    """Turn each run of spaces or tabs into one space, then trim."""
+    return F.trim(F.regexp_replace(as_col(c), chars, " "))
 
 
 def unify_separators(c) -> Column:

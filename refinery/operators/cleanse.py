@@ -53,7 +53,7 @@ def repair_range(c, lo, hi, default) -> Column:
 def repair_int(c, default: int, positive: bool = True) -> Column:
     """Digits-only text becoming INT (> 0 when ``positive``); anything else ``default``."""
     c = as_col(c)
-    parsed = F.when(c.rlike("^[0-9]+$"), (c).try_cast("int"))
+    parsed = F.when(c.rlike("^[0-9]+\\z"), (c).try_cast("int"))
     if positive:
         parsed = F.when(parsed > 0, parsed)
     return F.coalesce(parsed, F.lit(default))

@@ -24,12 +24,12 @@ def merge(frames: Sequence[DataFrame], on: str | Sequence[str]) -> DataFrame:
     return out
 
 
-def hot_keys(df: DataFrame, on: Sequence[str], threshold: int, max_keys: int = 1000) -> DataFrame:
-    """Non-NULL key values held by more than ``threshold`` rows, at most ``max_keys`` of them
-    (the most frequent), so the result has a proven size bound and may be broadcast."""
+def hot_keys(df: DataFrame, on: Sequence[str], threshold: int) -> DataFrame:
+    """Non-NULL key values held by more than ``threshold`` rows; all of them, so that every
+    reader of the list sees the same keys."""
     keyed = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in on))
     counts = keyed.groupBy(*[qcol(k) for k in on]).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") > threshold).orderBy(F.col("__n").desc()).limit(max_keys).drop("__n")
+    return counts.where(F.col("__n") > threshold).drop("__n")
 
 
 def spread_join(
@@ -41,13 +41,11 @@ def spread_join(
     hot_side: str = "right",
     hot_threshold: int | None = None,
     salts: int = 16,
-    max_hot_keys: int = 1000,
 ) -> DataFrame:
     """Equi-join (``inner`` or ``left``) that spreads hot keys over several tasks.
 
     The two sides must have distinct column names. Keys of ``hot_side`` held by
-    more than ``hot_threshold`` rows (at most ``max_hot_keys`` of them, so the
-    key list may be broadcast) get a salt: rows of the hot side with such a key
+    more than ``hot_threshold`` rows get a salt: rows of the hot side with such a key
     go to one of ``salts`` buckets by a hash of the whole row (a retried task
     buckets the same way), and the other side's rows with that key are copied
     into every bucket; all other rows keep salt 0. It stays one join over one
@@ -63,7 +61,7 @@ def spread_join(
         return left.join(right, cond, how)
 
     hot_df, hot_cols = (right, right_keys) if hot_side == "right" else (left, left_keys)
-    hot = F.broadcast(hot_keys(hot_df, hot_cols, hot_threshold, max_hot_keys))  # at most max_hot_keys rows
+    hot = hot_keys(hot_df, hot_cols, hot_threshold)
 
     def tag(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
         marks = hot.toDF(*keys).withColumn(flag, F.lit(True))
@@ -97,7 +95,6 @@ def left_join(
     suffix: str = "_right",
     hot_threshold: int | None = None,
     salts: int = 16,
-    max_hot_keys: int = 1000,
 ) -> DataFrame:
     """Left equi-join keeping both sides' columns; right columns get ``suffix``.
 
@@ -108,7 +105,7 @@ def left_join(
     right side.
     """
     r = right.select(*[qcol(c).alias(c + suffix) for c in right.columns])
-    return spread_join(left, r, on, [k + suffix for k in on], "left", "right", hot_threshold, salts, max_hot_keys)
+    return spread_join(left, r, on, [k + suffix for k in on], "left", "right", hot_threshold, salts)
 
 
 def union_all(frames: Sequence[DataFrame], schema: StructType | None = None) -> DataFrame:

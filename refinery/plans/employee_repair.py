@@ -27,7 +27,7 @@ from refinery.sources.tables import create_text_table, save_table
 
 # E-mail pattern of the employee sheet.
 EMAIL_EMPLOYEE = "^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\\.[a-zA-Z0-9-.]+$"
-POSITIVE_DIGITS = "^[0-9]*[1-9][0-9]*$"
+POSITIVE_DIGITS = "^[0-9]*[1-9][0-9]*\\z"  # $ would also match before a final line break
 
 SHEET_COLUMNS = ["ID", "Name", "Age", "Email", "Salary", "Joining_Date", "Status", "Department", "Experience", "LOCATION"]
 REPAIRED_SCHEMA = (

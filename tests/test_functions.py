@@ -197,3 +197,15 @@ def test_violations_carry_the_broken_rule_names(spark):
     got = {r.n: sorted(r.broken) for r in violations(df, *rules, names_col="broken").collect()}
     assert got == {-1: ["g_domain", "n_range"], -2: ["n_range"]}
     assert sorted((r.g for r in distinct_values(df, ["g"]).collect()), key=str) == sorted(["M", "X", "F", None], key=str)
+
+
+def test_final_line_breaks_and_leading_tabs(spark):
+    from pyspark.sql import functions as F
+
+    from refinery.functions.numeric import digits_int
+    from refinery.functions.text import squeeze
+    from refinery.operators.cleanse import repair_int
+
+    row = spark.createDataFrame([("300\n", "\t New  York ")], "n string, city string").select(
+        digits_int(F.col("n")).alias("a"), repair_int(F.col("n"), 7).alias("b"), squeeze(F.col("city")).alias("c")).first()
+    assert tuple(row) == (None, 7, "New York")
