@@ -1,8 +1,10 @@
-"""Connected components of a link table, found by repeated joins."""
+"""Connected components of links, found by repeated joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.session import cut_lineage
@@ -31,3 +33,34 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = now
+
+
+def grouped(keys: DataFrame, points: DataFrame, possible: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame], stars: int = 2) -> DataFrame:
+    """(node, component) over the links among ids that share a key.
+
+    ``keys`` holds (key, id), ``points`` (id, at). Two ids can link only if they
+    share a key and ``possible`` holds for their points; ``confirm`` keeps the
+    real links of a table (a, b). At first each key compares its members with one
+    hub, which joins a large group of copies without its pairs. Then only members
+    of one key that are still in different components are compared, each with each.
+    """
+    links, found = None, None
+    for i in range(stars + 1):
+        members = keys.withColumn("part", F.col("id")) if found is None else keys.join(
+            found, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("part"))
+        hubs = members.groupBy("key").agg(
+            F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct("id", "part"), F.xxhash64("id", F.lit(i))).alias("hub")).where("low < high")
+        if i < stars:
+            apart = members.join(hubs, "key").where("part <> hub.part").select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
+            pairs = apart.join(points.select(F.col("id").alias("a"), F.col("at").alias("x")), "a").join(
+                points.select(F.col("id").alias("b"), F.col("at").alias("y")), "b").where(possible(F.col("x"), F.col("y"))).select("a", "b")
+        else:
+            open_ = members.join(hubs.select("key"), "key").join(points, "id").transform(cut_lineage)
+            pairs = open_.alias("a").join(open_.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & possible(
+                F.col("a.at"), F.col("b.at"))).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+        pairs = cut_lineage(pairs)
+        if not pairs.isEmpty():
+            new = confirm(pairs)
+            links = cut_lineage(new if links is None else links.union(new))
+            found = components(links)
+    return found if found is not None else pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -7,20 +7,46 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.components import components
+from refinery.llm.components import grouped
 from refinery.llm.texts import mix, shingles, words
 from refinery.session import cut_lineage
 
 GROUPS = 32
+CELLS = 18  # bits of a shingle's hash that choose the cell in which it is counted
 _BITS = 15  # bits of a group count; four counts share a number
 _COUNTS = [f"g{i}" for i in range(GROUPS // 4)]
 
 
+def frequencies(docs: DataFrame, k: int) -> np.ndarray:
+    """How many shingles of all documents fall in each of the 2**CELLS hash cells."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(2**CELLS, np.int64)
+        for b in batches:
+            total += np.bincount(np.concatenate([_cell(shingles(words(t), k)) for t in b["text"]]), minlength=2**CELLS)
+        cells = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cells, "n": total[cells]})
+
+    sums = docs.select("text").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = np.zeros(2**CELLS, np.int64)
+    found[sums["cell"]] = sums["n"]
+    return found
+
+
+def _cell(s: np.ndarray) -> np.ndarray:
+    return (s >> np.uint64(64 - CELLS)).astype(np.int64)
+
+
 def _sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """Per document: set size, digest, group counts, and the set's smallest hashes that any partner shares one of."""
+    """Per document: set size, digest, group counts, and its rarest shingles, of which any partner shares one."""
+    common = frequencies(docs, k)
+
+    def prefix(s: np.ndarray) -> np.ndarray:
+        rarest = np.lexsort((s, common[_cell(s)]))  # the same order of shingles in all documents
+        return s[rarest[: len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64) if len(s) else []
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -31,7 +57,7 @@ def _sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
             out.insert(0, "doc_id", b["doc_id"].to_numpy())
             out.insert(1, "n_shingles", [len(s) for s in sets])
             out.insert(2, "digest", [int(mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))) - (1 << 63) for s in sets])
-            out["prefix"] = [s[: len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) if len(s) else [] for s in sets]
+            out["prefix"] = [prefix(s) for s in sets]
             yield out
 
     return docs.select("doc_id", "text").mapInPandas(
@@ -42,29 +68,27 @@ def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id): groups of documents linked at ``percent`` Jaccard or more.
 
     Documents with equal sets are one class. Classes meet where they share one
-    of the hashes that, in hash order, any partner must share; there the sum of
-    the smaller group counts bounds their overlap, and pairs that stay possible
-    are verified on their whole sets. Texts without words link with nothing;
-    repeated ids are one node; an empty table gives an empty result.
+    of their rarest shingles, as any partners must; there the sum of the smaller
+    group counts bounds their overlap, and pairs that stay possible are verified
+    on their whole sets. Texts without words link with nothing; repeated ids are
+    one node; an empty table gives an empty result.
     """
     sets = _sets(docs, k, percent).transform(cut_lineage)
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
     first = filled.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     keys = first.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    points = keys.join(shared, "key").join(first.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), *_COUNTS), "id").transform(cut_lineage)
-    count = lambda column, i: F.shiftright(column, i * _BITS).bitwiseAND(2**_BITS - 1)
-    bound = reduce(lambda x, y: x + y, [F.least(count(F.col(f"a.{c}"), i), count(F.col(f"b.{c}"), i)) for c in _COUNTS for i in range(4)])
-    # J >= p/100 for sizes m and n means an overlap of at least p (m + n) / (100 + p).
-    sizes = percent * (F.col("a.n") + F.col("b.n"))
-    alike = (100 * F.col("a.n") >= percent * F.col("b.n")) & (100 * F.col("b.n") >= percent * F.col("a.n"))
-    full = F.col("a.n") >= 2**_BITS - 1  # sets whose counts may not fit are verified without the bound
-    possible = (F.col("a.id") < F.col("b.id")) & alike & (full | ((100 + percent) * bound >= sizes))
-    pairs = points.alias("a").join(points.alias("b"), (F.col("a.key") == F.col("b.key")) & possible).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().transform(cut_lineage)
-    links = verified(docs, pairs, k, percent)
-    linked = components(links)
+    points = first.select(F.col("doc_id").alias("id"), F.struct(F.col("n_shingles").alias("n"), *_COUNTS).alias("at"))
+
+    def possible(a: Column, b: Column) -> Column:
+        count = lambda point, c, i: F.shiftright(point[c], i * _BITS).bitwiseAND(2**_BITS - 1)
+        bound = reduce(lambda x, y: x + y, [F.least(count(a, c, i), count(b, c, i)) for c in _COUNTS for i in range(4)])
+        alike = (100 * a["n"] >= percent * b["n"]) & (100 * b["n"] >= percent * a["n"])
+        full = a["n"] >= 2**_BITS - 1  # sets whose counts may not fit are verified without the bound
+        # J >= p/100 for sizes m and n means an overlap of at least p (m + n) / (100 + p).
+        return alike & (full | ((100 + percent) * bound >= percent * (a["n"] + b["n"])))
+
+    linked = grouped(keys, points, possible, lambda pairs: verified(docs, pairs, k, percent))
     own = sets.join(classes.select("digest", F.col("n_shingles").alias("size"), "id"), ["digest"], "left").where("size IS NULL OR size = n_shingles")
     return own.join(linked, F.col("id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.components import components
+from refinery.llm.components import grouped
 from refinery.llm.texts import mix, shingles, words
 from refinery.session import cut_lineage
 
@@ -30,10 +30,10 @@ def _paragraphs(docs: DataFrame, k: int, min_words: int) -> DataFrame:
                         s = shingles(tokens, k)
                         low = np.concatenate([mix(part[:, None] ^ _SEEDS).min(0)[None] for part in np.array_split(s, len(s) // 4096 + 1)]).min(0)
                         bands = mix(low.reshape(BANDS, ROWS) + np.arange(ROWS, dtype=np.uint64)).sum(1, dtype=np.uint64) ^ np.arange(BANDS, dtype=np.uint64)
-                        rows.append((doc, i, len(tokens), int(mix(s).sum(dtype=np.uint64)) - (1 << 63), bands.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "n_words", "digest", "bands"])
+                        rows.append((doc, i, len(tokens), len(s), int(mix(s).sum(dtype=np.uint64)) - (1 << 63), bands.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "n_words", "size", "digest", "bands"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, paragraph long, n_words long, digest long, bands array<long>")
+    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, paragraph long, n_words long, size long, digest long, bands array<long>")
 
 
 def repeats(docs: DataFrame, k: int = 5, percent: int = 80, min_words: int = 20) -> DataFrame:
@@ -45,25 +45,26 @@ def repeats(docs: DataFrame, k: int = 5, percent: int = 80, min_words: int = 20)
     are marked ``removed``. Short paragraphs and NULL texts have no part in it.
     """
     found = _paragraphs(docs, k, min_words).transform(cut_lineage)
-    classes = found.groupBy("digest").agg(F.min_by(F.struct("doc_id", "paragraph", "bands"), F.struct("doc_id", "paragraph")).alias("at")).select("digest", "at.*")
-    keys = classes.select(F.explode("bands").alias("key"), "digest")
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    meet = keys.join(shared, "key")
-    pairs = meet.alias("a").join(meet.alias("b"), F.expr("a.key = b.key AND a.digest < b.digest")).select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b")).distinct().transform(cut_lineage)
+    classes = found.groupBy("digest").agg(F.min_by(F.struct("doc_id", "paragraph", "size", "bands"), F.struct("doc_id", "paragraph")).alias("at")).select("digest", "at.*")
+    keys = classes.select(F.explode("bands").alias("key"), F.col("digest").alias("id"))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"digest": b["digest"], "items": [shingles(words(t), k).view(np.int64) for t in b["line"]]})
 
-    wanted = classes.select("digest", "doc_id", "paragraph").join(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "digest", "left_semi")
-    lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("digest", F.get(F.split("text", "\n"), F.col("paragraph").cast("int")).alias("line"))
-    items = lines.mapInPandas(whole, "digest long, items array<long>").transform(cut_lineage)
-    both = pairs.join(items.select(F.col("digest").alias("a"), F.col("items").alias("x")), "a").join(items.select(F.col("digest").alias("b"), F.col("items").alias("y")), "b")
-    links = both.withColumn("common", F.size(F.array_intersect("x", "y"))).where(
-        100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
-    grouped = found.drop("bands").join(components(links), F.col("digest") == F.col("node"), "left").withColumn("group_id", F.coalesce("component", "digest"))
-    firsts = grouped.groupBy("group_id").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
-    return grouped.join(firsts, "group_id").select(
+    def confirm(pairs: DataFrame) -> DataFrame:
+        wanted = classes.select("digest", "doc_id", "paragraph").join(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "digest", "left_semi")
+        lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("digest", F.get(F.split("text", "\n"), F.col("paragraph").cast("int")).alias("line"))
+        items = lines.mapInPandas(whole, "digest long, items array<long>").transform(cut_lineage)
+        both = pairs.join(items.select(F.col("digest").alias("a"), F.col("items").alias("x")), "a").join(items.select(F.col("digest").alias("b"), F.col("items").alias("y")), "b")
+        return both.withColumn("common", F.size(F.array_intersect("x", "y"))).where(
+            100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
+
+    alike = lambda a, b: (100 * a >= percent * b) & (100 * b >= percent * a)
+    linked = grouped(keys, classes.select(F.col("digest").alias("id"), F.col("size").alias("at")), alike, confirm)
+    members = found.drop("bands", "size").join(linked, F.col("digest") == F.col("node"), "left").withColumn("group_id", F.coalesce("component", "digest"))
+    firsts = members.groupBy("group_id").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
+    return members.join(firsts, "group_id").select(
         "doc_id", "paragraph", "n_words", "group_id", F.col("first.doc_id").alias("first_doc_id"), (F.struct("doc_id", "paragraph") != F.col("first")).alias("removed"))
 
 
