@@ -45,13 +45,15 @@ def grouped(keys: DataFrame, points: DataFrame, possible: Callable[[Column, Colu
     of one key that are still in different components are compared, each with each.
     """
     links, found = None, None
+    keys = keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").select("key", "id").transform(cut_lineage)
     for i in range(stars + 1):
         members = keys.withColumn("part", F.col("id")) if found is None else keys.join(
             found, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("part"))
-        hubs = members.groupBy("key").agg(
-            F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct("id", "part"), F.xxhash64("id", F.lit(i))).alias("hub")).where("low < high")
+        # A component is named after one of its ids, so that low and high are ids too.
+        hubs = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
         if i < stars:
-            apart = members.join(hubs, "key").where("part <> hub.part").select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
+            hub = F.col("high" if i % 2 else "low")
+            apart = members.join(hubs, "key").where(F.col("part") != hub).select(hub.alias("a"), F.col("id").alias("b")).distinct()
             pairs = apart.join(points.select(F.col("id").alias("a"), F.col("at").alias("x")), "a").join(
                 points.select(F.col("id").alias("b"), F.col("at").alias("y")), "b").where(possible(F.col("x"), F.col("y"))).select("a", "b")
         else:

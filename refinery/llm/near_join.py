@@ -96,15 +96,18 @@ def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
 def verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose whole shingle sets have the Jaccard similarity."""
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"id": b["doc_id"], "items": [shingles(words(t), k).view(np.int64) for t in b["text"]]})
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    items = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(whole, "id long, items array<long>")
-    both = pairs.join(items.select(F.col("id").alias("a"), F.col("items").alias("x")), "a").join(items.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    return both.withColumn("common", common).where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for p in batches:
+            left = {t: shingles(words(t), k) for t in set(p["x"])}  # a hub's text comes with each of its pairs
+            keep = []
+            for x, y in zip(p["x"], p["y"]):
+                u, v = left[x], shingles(words(y), k)
+                common = len(np.intersect1d(u, v, assume_unique=True))
+                keep.append(100 * common >= percent * (len(u) + len(v) - common))
+            yield p.loc[keep, ["a", "b"]]
+
+    texts = docs.select("doc_id", "text")
+    return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").mapInPandas(alike, "a long, b long")
 
 
 def near_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
