@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -180,6 +181,27 @@ def test_perplexity_tells_noise_from_text(spark, docs):
     assert not got[900] and sum(got[i] for i in range(60)) >= 55
 
 
+def test_model_probabilities_sum_to_one(spark, docs):
+    model, unseen = perplexity.learn(docs.where("doc_id < 20"))
+    known = {r["gram"]: (r["p"], r["back"]) for r in model.collect()}
+    letters = {g for g in known if len(g) == 1 and g != "\0"}
+
+    def p(gram):  # the plain recursion over shorter contexts
+        if not gram:
+            return unseen
+        own = known.get(gram, (None, None))[0]
+        return own if own is not None else (known.get(gram[:-1], (None, None))[1] or 0.0) + p(gram[1:])
+
+    for context in ["", "w", " w1", "\0\0\0", "zzz"]:
+        assert sum(math.exp(p(context + c)) for c in letters) + math.exp(p(context + "\u20ac")) == pytest.approx(1)
+    text = "w12 w\u20ac"
+    padded = "\0\0\0" + text
+    want = math.exp(-sum(p(padded[i : i + 4]) for i in range(len(text))) / len(text))
+    row = spark.createDataFrame([(1, text, "en"), (2, None, None), (3, "", "en")], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["perplexity"] for r in perplexity.perplexities(row, model, unseen).collect()}
+    assert got == {1: pytest.approx(want), 2: None, 3: None}
+
+
 @pytest.mark.parametrize("operator", [near_join.group, passages.repeats, mixing.mix, host_rules.judge, licenses.scan], ids=lambda f: f.__name__)
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], COLUMNS)).count() == 0
