@@ -44,7 +44,7 @@ def grouped(keys: DataFrame, points: DataFrame, possible: Callable[[Column, Colu
     hub, which joins a large group of copies without its pairs. Then only members
     of one key that are still in different components are compared, each with each.
     """
-    links, found = None, None
+    found = None
     keys = keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").select("key", "id").transform(cut_lineage)
     for i in range(stars + 1):
         members = keys.withColumn("part", F.col("id")) if found is None else keys.join(
@@ -61,8 +61,7 @@ def grouped(keys: DataFrame, points: DataFrame, possible: Callable[[Column, Colu
             pairs = open_.alias("a").join(open_.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & possible(
                 F.col("a.at"), F.col("b.at"))).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
         pairs = cut_lineage(pairs)
-        if not pairs.isEmpty():
-            new = confirm(pairs)
-            links = cut_lineage(new if links is None else links.union(new))
-            found = components(links)
-    return found if found is not None else pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        links = cut_lineage(confirm(pairs))
+        if not links.isEmpty():
+            found = components(links if found is None else links.union(found))
+    return found if found is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
