@@ -24,12 +24,13 @@ def merge(frames: Sequence[DataFrame], on: str | Sequence[str]) -> DataFrame:
     return out
 
 
-def hot_keys(df: DataFrame, on: Sequence[str], threshold: int) -> DataFrame:
-    """Non-NULL key values held by more than ``threshold`` rows; all of them, so that every
-    reader of the list sees the same keys."""
+def hot_keys(df: DataFrame, on: Sequence[str], task_rows: int) -> DataFrame:
+    """Non-NULL key values held by more than ``task_rows`` rows, and in ``__salts`` the number of
+    tasks that hold them at ``task_rows`` each."""
     keyed = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in on))
     counts = keyed.groupBy(*[qcol(k) for k in on]).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") > threshold).drop("__n")
+    salts = F.ceil(F.col("__n") / F.lit(max(task_rows, 1)))
+    return counts.where(F.col("__n") > task_rows).withColumn("__salts", salts).drop("__n")
 
 
 def spread_join(
@@ -39,16 +40,14 @@ def spread_join(
     right_keys: Sequence[str],
     how: str = "inner",
     hot_side: str = "right",
-    hot_threshold: int | None = None,
-    salts: int = 16,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """Equi-join (``inner`` or ``left``) that spreads hot keys over several tasks.
 
     The two sides must have distinct column names. Keys of ``hot_side`` held by
-    more than ``hot_threshold`` rows get a salt: rows of the hot side with such a key
-    go to one of ``salts`` buckets by a hash of the whole row (a retried task
-    buckets the same way), and the other side's rows with that key are copied
-    into every bucket; all other rows keep salt 0. It stays one join over one
+    n rows are dealt to n / ``task_rows`` buckets by a hash of the whole row (a
+    retried task buckets the same way), and the other side's rows with that key
+    are copied into each of its buckets; keys that fit one task have one bucket. It stays one join over one
     scan of each side, with the salt as an extra join key. A left row copied
     for a hot right-side key always has a match in some bucket, so its
     unmatched copies are dropped.
@@ -57,23 +56,21 @@ def spread_join(
     for lk, rk in zip(left_keys, right_keys):
         eq = qcol(lk) == qcol(rk)
         cond = eq if cond is None else cond & eq
-    if hot_threshold is None:
+    if task_rows is None:
         return left.join(right, cond, how)
 
     hot_df, hot_cols = (right, right_keys) if hot_side == "right" else (left, left_keys)
-    hot = hot_keys(hot_df, hot_cols, hot_threshold)
+    hot = hot_keys(hot_df, hot_cols, task_rows)
 
     def tag(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-        marks = hot.toDF(*keys).withColumn(flag, F.lit(True))
+        marks = hot.toDF(*keys, flag)
         return df.join(marks, list(keys), "left")
 
     def one_bucket(df: DataFrame, flag: str) -> Column:
-        bucket = F.pmod(F.xxhash64(*[qcol(c) for c in df.columns]), F.lit(salts))
-        return F.when(F.col(flag), bucket).otherwise(F.lit(0).cast("long"))
+        return F.pmod(F.xxhash64(*[qcol(c) for c in df.columns]), F.coalesce(flag, F.lit(1).cast("long")))
 
     def all_buckets(flag: str) -> Column:
-        every = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
-        return F.explode(F.when(F.col(flag), every).otherwise(F.array(F.lit(0).cast("long"))))
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(flag, F.lit(1).cast("long")) - 1))
 
     left_t, right_t = tag(left, left_keys, "__hot_l"), tag(right, right_keys, "__hot_r")
     if hot_side == "right":
@@ -84,7 +81,7 @@ def spread_join(
         right_t = right_t.withColumn("__salt_r", all_buckets("__hot_r"))
     joined = left_t.join(right_t, cond & (F.col("__salt_l") == F.col("__salt_r")), how)
     if how == "left" and hot_side == "right":
-        joined = joined.where(~(F.coalesce(F.col("__hot_l"), F.lit(False)) & F.col("__salt_r").isNull()))
+        joined = joined.where(F.col("__hot_l").isNull() | F.col("__salt_r").isNotNull())
     return joined.drop("__hot_l", "__hot_r", "__salt_l", "__salt_r")
 
 
@@ -93,19 +90,18 @@ def left_join(
     right: DataFrame,
     on: Sequence[str],
     suffix: str = "_right",
-    hot_threshold: int | None = None,
-    salts: int = 16,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """Left equi-join keeping both sides' columns; right columns get ``suffix``.
 
     NULL keys never match; unmatched left rows appear once with NULL right
-    columns; repeated keys multiply. With ``hot_threshold``, right-side keys
-    holding more rows than that are spread over ``salts`` tasks (``spread_join``);
+    columns; repeated keys multiply. With ``task_rows``, right-side keys
+    holding more rows than that are spread over several tasks (``spread_join``);
     adaptive execution can split a skewed left side of a left join but not its
     right side.
     """
     r = right.select(*[qcol(c).alias(c + suffix) for c in right.columns])
-    return spread_join(left, r, on, [k + suffix for k in on], "left", "right", hot_threshold, salts)
+    return spread_join(left, r, on, [k + suffix for k in on], "left", "right", task_rows)
 
 
 def union_all(frames: Sequence[DataFrame], schema: StructType | None = None) -> DataFrame:

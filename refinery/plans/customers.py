@@ -30,12 +30,12 @@ def merge_customers(
     profiles: DataFrame,
     transactions: DataFrame,
     locations: DataFrame,
-    hot_threshold: int | None = HOT_CUSTOMER_ROWS,
+    task_rows: int | None = HOT_CUSTOMER_ROWS,
 ) -> DataFrame:
     """Inner join on customer_id; NULL or unmatched ids drop, repeated keys multiply.
 
     The two per-customer tables are joined first, so the large transaction
-    table is shuffled once. Customers with more than ``hot_threshold``
+    table is shuffled once. Customers with more than ``task_rows``
     transactions are joined apart, their transactions spread over several
     tasks (the joined profile-and-location rows of those few customers are
     copied to each), since that join's other side is itself a join result and
@@ -44,7 +44,7 @@ def merge_customers(
     dims = merge([profiles.select("customer_id", "name"), locations.select("customer_id", "city")], "customer_id")
     facts = transactions.select("customer_id", "txn_id", F.col("txn_date").alias("transaction_date"), "amount")
     dims_r = dims.withColumnRenamed("customer_id", "__customer_id")
-    joined = spread_join(facts, dims_r, ["customer_id"], ["__customer_id"], "inner", "left", hot_threshold)
+    joined = spread_join(facts, dims_r, ["customer_id"], ["__customer_id"], "inner", "left", task_rows)
     return fill_strings(joined.select(*MERGED_COLUMNS), FILL_TEXT)
 
 

@@ -209,7 +209,21 @@ def repair_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def good_repaired_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = spark.read.parquet(sheet_path(data_dir))
-    return left_join(good_records(sheet), repaired_bad_rows(sheet), ["ID"], "_repaired", hot_threshold=HOT_ID_ROWS)
+    return left_join(good_records(sheet), repaired_bad_rows(sheet), ["ID"], "_repaired", task_rows=HOT_ID_ROWS)
+
+
+def unparsed_dates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joining dates as written that are no valid yyyy-MM-dd date, with their rows, before any repair."""
+    sheet = spark.read.parquet(sheet_path(data_dir))
+    return sheet.where(iso_date_strict("Joining_Date").isNull()).groupBy("Joining_Date").agg(F.count("*").alias("employees"))
+
+
+UNPARSED_DATES_SQL = """
+SELECT Joining_Date, count(*) AS employees FROM employees_dirty
+WHERE Joining_Date IS NULL OR NOT regexp_full_match(Joining_Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+   OR try_strptime(Joining_Date, '%Y-%m-%d') IS NULL
+GROUP BY Joining_Date
+"""
 
 
 # DuckDB forms, over a view named employees_dirty.

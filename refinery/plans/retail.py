@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from refinery.functions.dates import date_parts
 from refinery.functions.recode import age_group
 from refinery.operators import rules as R
-from refinery.operators.profile import column_info, describe, describe_approx, extent, max_widths
+from refinery.operators.profile import column_info, describe, describe_approx, extent, max_widths, partition_sizes
 from refinery.operators.quality import distinct_count, duplicate_rows, gate, null_counts
 from refinery.operators.relational import slice_table, top_k
 from refinery.operators.windows import attach, moving_avg, range_avg_table, rank_table
@@ -279,6 +279,11 @@ def price_extent_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return extent(spark.read.parquet(sales_path(data_dir)))
 
 
+def partition_sizes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each non-empty partition in which the sales table is read, for sizing reads."""
+    return partition_sizes(spark.read.parquet(sales_path(data_dir))).toDF("partition_id", "row_count")
+
+
 def summary_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_age_summary_approx(spark.read.parquet(sales_path(data_dir)))
 

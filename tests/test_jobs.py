@@ -123,7 +123,7 @@ def test_customer_merge_spreads_hot_customers_without_changing_rows(spark, sf):
 
     d = sf
     inputs = customers.read_inputs(spark, d)
-    spread = customers.merge_customers(*inputs, hot_threshold=50)
+    spread = customers.merge_customers(*inputs, task_rows=50)
     assert_same_rows(rows_of_spark(spread), rows_of_duck(duck(d), customers.CUSTOMER_MERGE_SQL))
 
 

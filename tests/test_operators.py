@@ -99,7 +99,7 @@ def test_left_join_with_hot_right_keys_matches_plain_join(spark):
         (F.col("id") % 7).cast("string").alias("r"),
     )
     plain = left_join(left, right, ["id"], "_x")
-    spread = left_join(left, right, ["id"], "_x", hot_threshold=30, salts=5)
+    spread = left_join(left, right, ["id"], "_x", task_rows=30)
     assert_same_rows(rows_of_spark(spread), rows_of_spark(plain))
     assert spread.count() == 2 * 400 + 50 + 40 + 1 + 1
 
@@ -128,5 +128,14 @@ def test_spread_join_with_a_hot_left_side_matches_plain_join(spark, how):
     )
     right = spark.createDataFrame([(7, "a"), (7, "b"), (3, "c"), (None, "n"), (99, "z")], "rk INT, v STRING")
     plain = spread_join(left, right, ["k"], ["rk"], how)
-    spread = spread_join(left, right, ["k"], ["rk"], how, hot_side="left", hot_threshold=40, salts=6)
+    spread = spread_join(left, right, ["k"], ["rk"], how, hot_side="left", task_rows=40)
     assert_same_rows(rows_of_spark(spread), rows_of_spark(plain))
+
+
+def test_thousands_of_equally_hot_keys_match_the_plain_join(spark):
+    from refinery.operators.relational import spread_join
+
+    left = spark.range(2500).select(F.col("id").alias("k"))
+    right = spark.range(25000).select((F.col("id") % 2500).alias("rk"), F.col("id").alias("v"))
+    for how in ("inner", "left"):
+        assert spread_join(left, right, ["k"], ["rk"], how, task_rows=4).distinct().count() == 25000

@@ -28,6 +28,7 @@ CASES = [
     ("employee_good_records", employee_repair.good_records_query, employee_repair.EMPLOYEE_GOOD_RECORDS_SQL),
     ("employee_repair_report", employee_repair.repair_report_query, employee_repair.EMPLOYEE_REPAIR_REPORT_SQL),
     ("employee_good_repaired_join", employee_repair.good_repaired_join_query, employee_repair.EMPLOYEE_GOOD_REPAIRED_JOIN_SQL),
+    ("employee_unparsed_dates", employee_repair.unparsed_dates_query, employee_repair.UNPARSED_DATES_SQL),
     ("transaction_contract_report", transactions.contract_report_query, transactions.TRANSACTION_CONTRACT_REPORT_SQL),
     ("transaction_standardize", transactions.standardize_query, transactions.TRANSACTION_STANDARDIZE_SQL),
     ("transaction_staging", transactions.staging_query, transactions.TRANSACTION_STAGING_SQL),
@@ -54,3 +55,9 @@ def test_matches_duckdb(spark, folder, name, query, sql):
     got = query(spark, data_dir)
     want = rows_of_duck(duck(data_dir), sql)
     assert_same_rows(rows_of_spark(got), want)
+
+
+def test_partition_sizes_add_up_to_the_table(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    sizes = [r["row_count"] for r in retail.partition_sizes_query(spark, data_dir).collect()]
+    assert min(sizes) > 0 and sum(sizes) == spark.read.parquet(f"{data_dir}/retail_sales.parquet").count()

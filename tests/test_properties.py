@@ -122,14 +122,14 @@ keyed_rows = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.one_
 
 @SETTINGS
 @given(left=keyed_rows, right=keyed_rows, how=st.sampled_from(["inner", "left"]), side=st.sampled_from(["left", "right"]),
-       threshold=st.integers(0, 6), salts=st.integers(1, 5))
-def test_spread_join_equals_plain_join(spark, left, right, how, side, threshold, salts):
+       task_rows=st.integers(0, 6))
+def test_spread_join_equals_plain_join(spark, left, right, how, side, task_rows):
     from refinery.operators.relational import spread_join
 
     lt = spark.createDataFrame(left, "k INT, a INT")
     rt = spark.createDataFrame(right, "rk INT, b INT")
     plain = spread_join(lt, rt, ["k"], ["rk"], how)
-    spread = spread_join(lt, rt, ["k"], ["rk"], how, side, threshold, salts)
+    spread = spread_join(lt, rt, ["k"], ["rk"], how, side, task_rows)
     assert_same_rows(rows_of_spark(spread), rows_of_spark(plain))
 
 
