@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,32 +14,67 @@ from pyspark.sql import functions as F
 from refinery.session import cut_lineage
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
+_STOPS = ".,;:!?"
+
+
+def _encoder(vocabulary: bytes) -> Callable[[list[str]], list[bytes]]:
+    """A function from words without blanks to their ids, as little-endian 32-bit numbers.
+
+    Plain words, maybe with a stop behind them, go straight to the merges: the
+    tokenizer only lower-cases them and cuts the stop off. All others take its
+    whole way.
+    """
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(vocabulary.decode())
+    merges = tokenizer.model
+    whole = lambda ws: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(ws, add_special_tokens=False)]
+    stops = dict(zip(["", *_STOPS], whole(["", *_STOPS])))
+
+    def encode(words: list[str]) -> list[bytes]:
+        cores: dict[str, bytes] = {}
+        out: list[bytes | None] = []
+        for w in words:
+            end = w[-1:] if w[-1:] in stops else ""
+            core = (w[:-1] if end else w).lower()
+            if not (w.isascii() and core.isalpha()):
+                out.append(None)
+                continue
+            if core not in cores:
+                cores[core] = b"".join([t.id.to_bytes(4, "little") for t in merges.tokenize(core)])
+            out.append(cores[core] + stops[end])
+        others = [i for i, x in enumerate(out) if x is None]
+        for i in range(0, len(others), 10_000):
+            part = others[i : i + 10_000]
+            for at, x in zip(part, whole([words[j] for j in part])):
+                out[at] = x
+        return out
+
+    return encode
 
 
 def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: int = 400_000) -> DataFrame:
     """(doc_id, source, n_tokens, ids): the ids of each whole text and ``end_id``, as little-endian 32-bit numbers.
 
-    ``vocabulary`` is the content of a tokenizer file whose tokens never span
-    blanks, so the ids of a text are those of its blank-separated words; each
-    task remembers up to ``remembered`` words. NULL texts have only ``end_id``.
+    ``vocabulary`` is the content of a lower-casing tokenizer file whose tokens
+    span neither blanks nor the border of letters and stops, so the ids of a
+    text are those of its blank-separated words; each task remembers about
+    ``remembered`` words. NULL texts have only ``end_id``.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary.decode())
-        known: dict[str, list[int]] = {}
+        ids_of = _encoder(vocabulary)
+        end = end_id.to_bytes(4, "little")
+        known: dict[str, bytes] = {}
         for b in batches:
             split = [(t or "").replace("\n", " ").split(" ") for t in b["text"]]
             if len(known) > remembered:
                 known = {}
             new = list({w for ws in split for w in ws}.difference(known))
-            for i in range(0, len(new), 10_000):
-                part = new[i : i + 10_000]
-                known.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-            ids = [np.array([i for w in ws for i in known[w]] + [end_id], "<u4") for ws in split]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "source": b["source"], "n_tokens": [len(i) for i in ids], "ids": [i.tobytes() for i in ids]})
+            known.update(zip(new, ids_of(new)))
+            ids = [b"".join(map(known.__getitem__, ws)) + end for ws in split]
+            yield pd.DataFrame({"doc_id": b["doc_id"], "source": b["source"], "n_tokens": [len(i) // 4 for i in ids], "ids": ids})
 
     return docs.select("doc_id", F.col("source").cast("string"), "text").mapInPandas(encode, "doc_id long, source string, n_tokens long, ids binary")
 
