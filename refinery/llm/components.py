@@ -35,31 +35,34 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def grouped(keys: DataFrame, points: DataFrame, possible: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame], stars: int = 2) -> DataFrame:
+def grouped(keys: DataFrame, points: DataFrame, possible: Callable[[Column, Column, Column], Column], confirm: Callable[[DataFrame], DataFrame], stars: int = 2) -> DataFrame:
     """(node, component) over the links among ids that share a key.
 
-    ``keys`` holds (key, id), ``points`` (id, at). Two ids can link only if they
-    share a key and ``possible`` holds for their points; ``confirm`` keeps the
-    real links of a table (a, b). At first each key compares its members with one
+    ``keys`` holds (key, id, most), ``points`` (id, most, at). ``most`` bounds how
+    many items an id can share with another: in ``points`` with any, in ``keys``
+    with one whose first shared key is this. Two ids can link only if they share
+    a key and ``possible`` holds for their points and the smaller bound;
+    ``confirm`` keeps the real links of a table (a, b). At first each key compares its members with one
     hub, which joins a large group of copies without its pairs. Then only members
     of one key that are still in different components are compared, each with each.
     """
     found = None
-    keys = keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").select("key", "id").transform(cut_lineage)
+    keys = keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").select("key", "id", "most").transform(cut_lineage)
     for i in range(stars + 1):
         members = keys.withColumn("part", F.col("id")) if found is None else keys.join(
-            found, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("part"))
+            found, F.col("id") == F.col("node"), "left").select("key", "id", "most", F.coalesce("component", "id").alias("part"))
         # A component is named after one of its ids, so that low and high are ids too.
         hubs = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
         if i < stars:
             hub = F.col("high" if i % 2 else "low")
             apart = members.join(hubs, "key").where(F.col("part") != hub).select(hub.alias("a"), F.col("id").alias("b")).distinct()
-            pairs = apart.join(points.select(F.col("id").alias("a"), F.col("at").alias("x")), "a").join(
-                points.select(F.col("id").alias("b"), F.col("at").alias("y")), "b").where(possible(F.col("x"), F.col("y"))).select("a", "b")
+            pairs = apart.join(points.select(F.col("id").alias("a"), F.col("at").alias("x"), F.col("most").alias("m")), "a").join(
+                points.select(F.col("id").alias("b"), F.col("at").alias("y"), F.col("most").alias("n")), "b").where(
+                possible(F.col("x"), F.col("y"), F.least("m", "n"))).select("a", "b")
         else:
-            open_ = members.join(hubs.select("key"), "key").join(points, "id").transform(cut_lineage)
+            open_ = members.join(hubs.select("key"), "key").join(points.drop("most"), "id").transform(cut_lineage)
             pairs = open_.alias("a").join(open_.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & possible(
-                F.col("a.at"), F.col("b.at"))).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+                F.col("a.at"), F.col("b.at"), F.least("a.most", "b.most"))).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
         pairs = cut_lineage(pairs)
         links = cut_lineage(confirm(pairs))
         if not links.isEmpty():

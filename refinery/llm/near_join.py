@@ -69,7 +69,7 @@ def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
 
     Documents with equal sets are one class. Classes meet where they share one
     of their rarest shingles, as any partners must; there the sum of the smaller
-    group counts bounds their overlap, and pairs that stay possible are verified
+    group counts bounds their overlap, as does the place of the shingle; pairs that stay possible are verified
     on their whole sets. Texts without words link with nothing; repeated ids are
     one node; an empty table gives an empty result.
     """
@@ -77,16 +77,18 @@ def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
     first = filled.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    keys = first.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"))
-    points = first.select(F.col("doc_id").alias("id"), F.struct(F.col("n_shingles").alias("n"), *_COUNTS).alias("at"))
+    # Shingles stand in one order in all documents: what comes before the first shared one isn't shared.
+    keys = first.select(F.posexplode("prefix").alias("place", "key"), "n_shingles", F.col("doc_id").alias("id")).select(
+        "key", "id", (F.col("n_shingles") - F.col("place")).alias("most"))
+    points = first.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("most"), F.struct(F.col("n_shingles").alias("n"), *_COUNTS).alias("at"))
 
-    def possible(a: Column, b: Column) -> Column:
+    def possible(a: Column, b: Column, most: Column) -> Column:
         count = lambda point, c, i: F.shiftright(point[c], i * _BITS).bitwiseAND(2**_BITS - 1)
         bound = reduce(lambda x, y: x + y, [F.least(count(a, c, i), count(b, c, i)) for c in _COUNTS for i in range(4)])
-        alike = (100 * a["n"] >= percent * b["n"]) & (100 * b["n"] >= percent * a["n"])
+        enough = lambda overlap: (100 + percent) * overlap >= percent * (a["n"] + b["n"])
         full = a["n"] >= 2**_BITS - 1  # sets whose counts may not fit are verified without the bound
         # J >= p/100 for sizes m and n means an overlap of at least p (m + n) / (100 + p).
-        return alike & (full | ((100 + percent) * bound >= percent * (a["n"] + b["n"])))
+        return enough(most) & (full | enough(bound))
 
     linked = grouped(keys, points, possible, lambda pairs: verified(docs, pairs, k, percent))
     own = sets.join(classes.select("digest", F.col("n_shingles").alias("size"), "id"), ["digest"], "left").where("size IS NULL OR size = n_shingles")

@@ -46,7 +46,7 @@ def repeats(docs: DataFrame, k: int = 5, percent: int = 80, min_words: int = 20)
     """
     found = _paragraphs(docs, k, min_words).transform(cut_lineage)
     classes = found.groupBy("digest").agg(F.min_by(F.struct("doc_id", "paragraph", "size", "bands"), F.struct("doc_id", "paragraph")).alias("at")).select("digest", "at.*")
-    keys = classes.select(F.explode("bands").alias("key"), F.col("digest").alias("id"))
+    keys = classes.select(F.explode("bands").alias("key"), F.col("digest").alias("id"), F.col("size").alias("most"))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -60,8 +60,8 @@ def repeats(docs: DataFrame, k: int = 5, percent: int = 80, min_words: int = 20)
         return both.withColumn("common", F.size(F.array_intersect("x", "y"))).where(
             100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
-    alike = lambda a, b: (100 * a >= percent * b) & (100 * b >= percent * a)
-    linked = grouped(keys, classes.select(F.col("digest").alias("id"), F.col("size").alias("at")), alike, confirm)
+    alike = lambda a, b, most: (100 + percent) * most >= percent * (a + b)
+    linked = grouped(keys, classes.select(F.col("digest").alias("id"), F.col("size").alias("most"), F.col("size").alias("at")), alike, confirm)
     members = found.drop("bands", "size").join(linked, F.col("digest") == F.col("node"), "left").withColumn("group_id", F.coalesce("component", "digest"))
     firsts = members.groupBy("group_id").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
     return members.join(firsts, "group_id").select(
