@@ -33,17 +33,12 @@ def _encoder(vocabulary: bytes) -> Callable[[list[str]], list[bytes]]:
     stops = dict(zip(["", *_STOPS], whole(["", *_STOPS])))
 
     def encode(words: list[str]) -> list[bytes]:
-        cores: dict[str, bytes] = {}
         out: list[bytes | None] = []
         for w in words:
             end = w[-1:] if w[-1:] in stops else ""
             core = (w[:-1] if end else w).lower()
-            if not (w.isascii() and core.isalpha()):
-                out.append(None)
-                continue
-            if core not in cores:
-                cores[core] = b"".join([t.id.to_bytes(4, "little") for t in merges.tokenize(core)])
-            out.append(cores[core] + stops[end])
+            plain = w.isascii() and core.isalpha()
+            out.append(b"".join([t.id.to_bytes(4, "little") for t in merges.tokenize(core)]) + stops[end] if plain else None)
         others = [i for i, x in enumerate(out) if x is None]
         for i in range(0, len(others), 10_000):
             part = others[i : i + 10_000]
@@ -68,12 +63,14 @@ def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: in
         end = end_id.to_bytes(4, "little")
         known: dict[str, bytes] = {}
         for b in batches:
-            split = [(t or "").replace("\n", " ").split(" ") for t in b["text"]]
-            if len(known) > remembered:
-                known = {}
-            new = list({w for ws in split for w in ws}.difference(known))
-            known.update(zip(new, ids_of(new)))
-            ids = [b"".join(map(known.__getitem__, ws)) + end for ws in split]
+            ids = []
+            for text in b["text"]:  # one by one, since a text's words take several times its memory
+                words = (text or "").replace("\n", " ").split(" ")
+                if len(known) > remembered:
+                    known.clear()
+                new = list(set(words).difference(known))
+                known.update(zip(new, ids_of(new)))
+                ids.append(b"".join(map(known.__getitem__, words)) + end)
             yield pd.DataFrame({"doc_id": b["doc_id"], "source": b["source"], "n_tokens": [len(i) // 4 for i in ids], "ids": ids})
 
     return docs.select("doc_id", F.col("source").cast("string"), "text").mapInPandas(encode, "doc_id long, source string, n_tokens long, ids binary")

@@ -14,7 +14,7 @@ from refinery.llm.texts import mix, shingles, words
 from refinery.session import cut_lineage
 
 BANDS, ROWS = 16, 4  # finds a pair at 0.8 Jaccard with probability 0.9998
-_SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20))
+_FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)  # odd: each deals hashes in an order of its own
 
 
 def _paragraphs(docs: DataFrame, k: int, min_words: int) -> DataFrame:
@@ -28,7 +28,7 @@ def _paragraphs(docs: DataFrame, k: int, min_words: int) -> DataFrame:
                     tokens = words(line)
                     if len(tokens) >= min_words:
                         s = shingles(tokens, k)
-                        low = np.concatenate([mix(part[:, None] ^ _SEEDS).min(0)[None] for part in np.array_split(s, len(s) // 4096 + 1)]).min(0)
+                        low = np.concatenate([(_FACTORS[:, None] * part).min(1)[None] for part in np.array_split(s, len(s) // 4096 + 1)]).min(0)
                         bands = mix(low.reshape(BANDS, ROWS) + np.arange(ROWS, dtype=np.uint64)).sum(1, dtype=np.uint64) ^ np.arange(BANDS, dtype=np.uint64)
                         rows.append((doc, i, len(tokens), len(s), int(mix(s).sum(dtype=np.uint64)) - (1 << 63), bands.view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "n_words", "size", "digest", "bands"])

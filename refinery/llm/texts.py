@@ -32,10 +32,10 @@ def windows(h: np.ndarray, k: int) -> np.ndarray:
     n = len(h) - k + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    out = np.full(n, 0x9E3779B97F4A7C15 + k & (2**64 - 1), np.uint64)
-    for i in range(k):
-        out = mix(out ^ h[i : i + n])
-    return out
+    out = h[:n] + np.uint64(k)
+    for i in range(1, k):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + h[i : i + n]
+    return mix(out)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
