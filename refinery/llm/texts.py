@@ -17,7 +17,7 @@ def words(text: str | None, lower: bool = True) -> list[bytes]:
 
 def hashes(tokens: list[bytes]) -> np.ndarray:
     digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(t) for t in tokens), dtype=np.uint64, count=len(tokens))
+    return np.fromiter(map(digest, tokens), dtype=np.uint64, count=len(tokens))
 
 
 def shingles(tokens: list[bytes], k: int) -> np.ndarray:
