@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -49,19 +50,24 @@ def _encoder(vocabulary: bytes) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
-def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: int = 400_000) -> DataFrame:
+@lru_cache(maxsize=1)
+def _words_of(vocabulary: bytes) -> tuple[Callable[[list[str]], list[bytes]], dict[str, bytes]]:
+    """The encoder and the words it has met, kept by a Python worker from task to task."""
+    return _encoder(vocabulary), {}
+
+
+def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: int = 800_000) -> DataFrame:
     """(doc_id, source, n_tokens, ids): the ids of each whole text and ``end_id``, as little-endian 32-bit numbers.
 
     ``vocabulary`` is the content of a lower-casing tokenizer file whose tokens
     span neither blanks nor the border of letters and stops, so the ids of a
-    text are those of its blank-separated words; each task remembers about
+    text are those of its blank-separated words; each worker remembers about
     ``remembered`` words. NULL texts have only ``end_id``.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = _encoder(vocabulary)
+        ids_of, known = _words_of(vocabulary)
         end = end_id.to_bytes(4, "little")
-        known: dict[str, bytes] = {}
         for b in batches:
             ids = []
             for text in b["text"]:  # one by one, since a text's words take several times its memory
