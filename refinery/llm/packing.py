@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.session import cut_lineage
@@ -114,8 +114,8 @@ def pack(tokens: DataFrame, length: int = 2048, window: int = 64, part_tokens: i
 
     Documents are dealt by hash to parts of about ``part_tokens``; in each,
     every window of ``window`` sequences gets the sources in their shares of
-    the whole corpus. A part starts with the deficits that the parts before it
-    leave, which follow from the parts' totals. Only a part's last sequence can
+    the whole corpus. A part starts with the deficits that all parts before it
+    leave together, which follow from the parts' totals. Only a part's last sequence can
     be short. Repeated rows are packed each; NULL sources form one queue; an
     empty table gives no pieces.
     """
@@ -123,17 +123,17 @@ def pack(tokens: DataFrame, length: int = 2048, window: int = 64, part_tokens: i
     parts = max(1, round(total / part_tokens))
     dealt = tokens.withColumn("part", F.pmod(F.xxhash64("doc_id", F.crc32("ids")), F.lit(parts)))
     sums = dealt.groupBy("part", "source").agg(F.sum("n_tokens").alias("n"))
-    share = sums.groupBy("source").agg((F.sum("n") / F.lit(float(max(total, 1)))).alias("share"))
-    whole = sums.groupBy("part").agg(F.sum("n").alias("part_n"))
-    # What a source is owed when a part begins is what the part before it left over.
-    owed = whole.withColumn("one", F.lit(1)).join(share.withColumn("one", F.lit(1)), "one").join(sums.withColumnsRenamed({"part": "p", "source": "s"}), F.expr("part = p AND source <=> s"), "left").select(
-        ((F.col("part") + 1) % parts).alias("slot"), F.col("source").alias("owner"), F.col("share").alias("portion"),
-        (F.col("share") * F.col("part_n") - F.coalesce("n", F.lit(0))).alias("deficit"),
-    )
+    share = sums.groupBy(F.col("source").alias("owner")).agg((F.sum("n") / F.lit(float(max(total, 1)))).alias("portion"))
+    # Every part has a row for every source, also where one of them is empty.
+    grid = tokens.sparkSession.range(parts).withColumnRenamed("id", "slot").crossJoin(share).join(sums, F.expr("slot = part AND owner <=> source"), "left")
+    over = F.col("portion") * F.coalesce(F.sum("n").over(Window.partitionBy("slot")), F.lit(0)) - F.coalesce("n", F.lit(0))
+    before = Window.partitionBy("owner").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    owed = grid.select("slot", "owner", "portion", over.alias("over")).select(
+        "slot", "owner", "portion", F.coalesce(F.sum("over").over(before), F.lit(0.0)).alias("deficit"))
 
     def fill(key: tuple, docs: pd.DataFrame, debts: pd.DataFrame) -> pd.DataFrame:
         if docs.empty:
-            return pd.DataFrame({c.split()[0]: [] for c in PIECES.split(", ")})
+            return pd.DataFrame(columns=[c.split()[0] for c in PIECES.split(", ")])
         name = lambda s: "\0" if s is None or s != s else s
         docs = docs.assign(queue=docs["source"].map(name)).sort_values(["queue", "doc_id"], kind="stable")
         debts = debts.assign(queue=debts["owner"].map(name)).set_index("queue")

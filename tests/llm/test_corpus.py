@@ -88,6 +88,27 @@ def test_packing_is_a_round_trip(spark, docs):
         assert at <= 256
 
 
+@pytest.mark.parametrize("copies,size", [(1, 9000), (30, 300)], ids=["one long document", "one row repeated"])
+def test_packing_fills_one_part_beside_empty_ones(spark, copies, size):
+    tokens = spark.createDataFrame([(5, None, size, b"\7\0\0\0" * size)] * copies, "doc_id long, source string, n_tokens long, ids binary")
+    rows = packing.pack(tokens, length=256, window=4, part_tokens=3000).collect()
+    assert sum(r["length"] for r in rows) == copies * size and {r["doc_tokens"] for r in rows} == {size}
+
+
+def test_packing_carries_what_all_parts_before_left(spark):
+    seen = spark.createDataFrame([(i, f"s{i % 2}", 100 + i, b"\7\0\0\0" * (100 + i)) for i in range(60)], "doc_id long, source string, n_tokens long, ids binary")
+    rows = packing.pack(seen, length=10, window=1, part_tokens=700).collect()
+    part = lambda r: r["sequence_id"] >> 32
+    n = {(p, s): sum(r["length"] for r in rows if part(r) == p and r["source"] == s) for p in set(map(part, rows)) for s in ("s0", "s1")}
+    share = sum(v for (_, s), v in n.items() if s == "s0") / sum(n.values())
+    for p in sorted(set(map(part, rows))):
+        owed = sum(share * (n[q, "s0"] + n[q, "s1"]) - n[q, "s0"] for q in set(map(part, rows)) if q < p)
+        first = [r for r in rows if part(r) == p]
+        lead = next(i for i, r in enumerate(first) if r["source"] != first[0]["source"]) if n[p, "s0"] and n[p, "s1"] else None
+        if lead is not None and abs(owed) > 20:  # who is owed more than two windows is served alone at first
+            assert (first[0]["source"] == "s0") == (owed > 0) and sum(r["length"] for r in first[:lead]) >= min(abs(owed), n[p, first[0]["source"]]) - 10
+
+
 def test_mixing_fills_to_the_cap(docs):
     rows = mixing.mix(docs).collect()
     assert len(rows) == len(invented())
