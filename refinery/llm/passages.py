@@ -1,48 +1,142 @@
-"""Removal of paragraphs that repeat, exactly or nearly, across documents."""
+"""Removal of passages that repeat, exactly or nearly, across documents."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.components import grouped
-from refinery.llm.texts import mix, shingles, words
+from refinery.llm.texts import WORD, hashes, mix, shingles, windows, words
 from refinery.session import cut_lineage
 
 BANDS, ROWS = 16, 4  # finds a pair at 0.8 Jaccard with probability 0.9998
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)  # odd: each deals hashes in an order of its own
 
+SEED, REACH = 12, 14  # of any REACH neighbouring runs of SEED words one is chosen, by its words alone
+RUN = SEED + REACH - 1  # so runs of this many words have a chosen one in common wherever they stand
+
 
 def _paragraphs(docs: DataFrame, k: int, min_words: int) -> DataFrame:
-    """Lines of at least ``min_words`` words with their digest, band keys and place in the document."""
+    """Lines of at least ``min_words`` words with their digest, band keys and place in the document (line and first word)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
             for doc, text in zip(b["doc_id"], b["text"]):
+                start = 0
                 for i, line in enumerate((text or "").split("\n")):
                     tokens = words(line)
                     if len(tokens) >= min_words:
                         s = shingles(tokens, k)
                         low = np.concatenate([(_FACTORS[:, None] * part).min(1)[None] for part in np.array_split(s, len(s) // 4096 + 1)]).min(0)
                         bands = mix(low.reshape(BANDS, ROWS) + np.arange(ROWS, dtype=np.uint64)).sum(1, dtype=np.uint64) ^ np.arange(BANDS, dtype=np.uint64)
-                        rows.append((doc, i, len(tokens), len(s), int(mix(s).sum(dtype=np.uint64)) - (1 << 63), bands.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "n_words", "size", "digest", "bands"])
+                        rows.append((doc, i, start, len(tokens), len(s), int(mix(s).sum(dtype=np.uint64)) - (1 << 63), bands.view(np.int64)))
+                    start += len(tokens)
+            yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "start", "n_words", "size", "digest", "bands"])
+
+    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, paragraph long, start long, n_words long, size long, digest long, bands array<long>")
+
+
+def _slide(x: np.ndarray, n: int, take: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``take`` (minimum or maximum) over each n neighbours."""
+    width = 1
+    while width < n:
+        step = min(width, n - width)
+        x = take(x[:-step], x[step:])
+        width += step
+    return x
+
+
+def _lined(text: str | None) -> tuple[list[bytes], np.ndarray]:
+    """The words of a text and the line of each."""
+    lines = [words(line) for line in (text or "").split("\n")]
+    return [w for line in lines for w in line], np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+
+
+def _seeds(docs: DataFrame) -> DataFrame:
+    """Chosen runs of SEED words: (doc_id, at, seed, inside); ``inside`` is the line that holds all RUN-word runs around it, or -1."""
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for doc, text in zip(b["doc_id"], b["text"]):
+                tokens, line = _lined(text)
+                if len(tokens) >= RUN:
+                    h = windows(hashes(tokens), SEED)
+                    low = _slide(h, REACH, np.minimum)
+                    at = np.flatnonzero(_slide(np.pad(low, REACH - 1), REACH, np.maximum) == h)
+                    first, last = line[np.maximum(at - REACH + 1, 0)], line[np.minimum(at + RUN - 1, len(line) - 1)]
+                    yield pd.DataFrame({"doc_id": doc, "at": at, "seed": h[at].view(np.int64), "inside": np.where(first == last, first, -1)})
+
+    return docs.select("doc_id", "text").mapInPandas(choose, "doc_id long, at long, seed long, inside long")
+
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, paragraph long, n_words long, size long, digest long, bands array<long>")
+def _runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Runs of RUN words that may stand in several documents: (doc_id, at, paragraph, run, whole).
+
+    ``gone`` holds the lines (doc_id, paragraph) that are removed already. Runs
+    within them are left out; ``whole`` tells that a run has no word of them.
+    """
+    seeds = _seeds(docs).join(gone.withColumnRenamed("paragraph", "inside"), ["doc_id", "inside"], "left_anti").transform(cut_lineage)
+    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
+    places = seeds.join(shared, "seed", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    around = places.join(gone.groupBy("doc_id").agg(F.collect_set("paragraph").alias("gone")), "doc_id", "left")
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for doc, text, at, lost in zip(b["doc_id"], b["text"], b["places"], b["gone"]):
+                tokens, line = _lined(text)
+                h = windows(hashes(tokens), RUN)
+                starts = np.unique(np.asarray(at)[:, None] - np.arange(REACH))
+                starts = starts[(starts >= 0) & (starts < len(h))]
+                before = np.concatenate([[0], np.cumsum(np.isin(line, [] if lost is None else lost))])
+                n = before[starts + RUN] - before[starts]
+                starts, n = starts[n < RUN], n[n < RUN]
+                yield pd.DataFrame({"doc_id": doc, "at": starts, "paragraph": line[starts], "run": h[starts].view(np.int64), "whole": n == 0})
+
+    return docs.select("doc_id", "text").join(around, "doc_id").mapInPandas(cut, "doc_id long, at long, paragraph long, run long, whole boolean")
+
+
+def _inner_repeats(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Passages of RUN or more words amid other text or across lines, in the columns of ``repeats``.
+
+    A run goes where an earlier document has it too, outside of the lines in
+    ``gone``; so what goes always stays in an earlier place. Neighbouring runs
+    are one passage, as are two with a single changed word between them.
+    """
+    runs = _runs(docs, gone).transform(cut_lineage)
+    firsts = runs.where("whole").groupBy("run").agg(F.min(F.struct("doc_id", "at", "paragraph")).alias("first"))
+    later = runs.join(firsts, "run").where("doc_id > first.doc_id")
+    order = Window.partitionBy("doc_id").orderBy("at")
+    step = lambda c: F.col(c) - F.lag(c).over(order)
+    joined = (step("first.doc_id") == 0) & step("at").between(0, RUN + 1) & step("first.at").between(0, RUN + 1)
+    numbered = later.withColumn("new", F.when(joined, 0).otherwise(1)).withColumn("passage", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    place = lambda doc, at, line: F.struct(
+        F.min(doc).alias("doc_id"), F.min(line).alias("paragraph"), (F.max(at) - F.min(at) + RUN).alias("n_words"), F.min(at).alias("start"))
+    pairs = numbered.groupBy("doc_id", "passage").agg(
+        place("doc_id", "at", "paragraph").alias("copy"), place("first.doc_id", "first.at", "first.paragraph").alias("origin")).transform(cut_lineage)
+    group = F.xxhash64("origin.doc_id", "origin.start", "origin.n_words")
+    row = lambda side, removed: pairs.select(
+        f"{side}.doc_id", f"{side}.paragraph", f"{side}.n_words", group.alias("group_id"), F.col("origin.doc_id").alias("first_doc_id"), F.lit(removed).alias("removed"), f"{side}.start")
+    return row("copy", True).union(row("origin", False).distinct())
 
 
 def repeats(docs: DataFrame, k: int = 5, percent: int = 80, min_words: int = 20) -> DataFrame:
-    """Paragraphs that occur in several documents: (doc_id, paragraph, n_words, group_id, first_doc_id, removed).
+    """Passages that occur in several documents: (doc_id, paragraph, n_words, group_id, first_doc_id, removed, start).
+
+    A passage is ``n_words`` words from word ``start`` of the document, in line
+    ``paragraph``: a whole line, or a part of the text that may cross lines.
 
     Paragraphs with equal shingle sets are one class; classes that collide in
     a MinHash band are verified on their whole sets and grouped by connected
     components. The first occurrence by document and place stays, the others
     are marked ``removed``. Short paragraphs and NULL texts have no part in it.
+    In what is left, runs of RUN or more words that an earlier document has too
+    are removed wherever they stand.
     """
     found = _paragraphs(docs, k, min_words).transform(cut_lineage)
     classes = found.groupBy("digest").agg(F.min_by(F.struct("doc_id", "paragraph", "size", "bands"), F.struct("doc_id", "paragraph")).alias("at")).select("digest", "at.*")
@@ -64,15 +158,36 @@ def repeats(docs: DataFrame, k: int = 5, percent: int = 80, min_words: int = 20)
     linked = grouped(keys, classes.select(F.col("digest").alias("id"), F.col("size").alias("most"), F.col("size").alias("at")), alike, confirm)
     members = found.drop("bands", "size").join(linked, F.col("digest") == F.col("node"), "left").withColumn("group_id", F.coalesce("component", "digest"))
     firsts = members.groupBy("group_id").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
-    return members.join(firsts, "group_id").select(
-        "doc_id", "paragraph", "n_words", "group_id", F.col("first.doc_id").alias("first_doc_id"), (F.struct("doc_id", "paragraph") != F.col("first")).alias("removed"))
+    lines = members.join(firsts, "group_id").select(
+        "doc_id", "paragraph", "n_words", "group_id", F.col("first.doc_id").alias("first_doc_id"), (F.struct("doc_id", "paragraph") != F.col("first")).alias("removed"), "start",
+    ).transform(cut_lineage)
+    return lines.union(_inner_repeats(docs, lines.where("removed").select("doc_id", "paragraph")))
+
+
+def without_words(text: str, starts: list[int], lengths: list[int]) -> str:
+    """``text`` without the words of the passages; lines that lose all their words go."""
+    gone = {i for start, n in zip(starts, lengths) for i in range(start, start + n)}
+    kept, at = [], 0
+    for line in text.split("\n"):
+        edges = [m.start() for m in re.finditer(WORD, line)] + [len(line)]
+        left = [i for i in range(len(edges) - 1) if at + i not in gone]
+        if len(left) == len(edges) - 1:
+            kept.append(line)
+        elif left:
+            kept.append((line[: edges[0]] + "".join(line[edges[i] : edges[i + 1]] for i in left)).rstrip(" "))
+        at += len(edges) - 1
+    return "\n".join(kept)
 
 
 def without_repeats(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the removed paragraphs; documents that lose all their text go."""
-    gone = repeats(docs, **options).where("removed").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("paragraph").alias("_gone"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i.cast("bigint"))), "\n")
-    cut = docs.join(gone, F.col("doc_id") == F.col("_id"), "left").withColumn("text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(kept))
+    """``docs`` without the removed passages; documents that lose all their text go."""
+    gone = repeats(docs, **options).where("removed").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "n_words")).alias("_gone"))
+
+    @F.pandas_udf("string")
+    def rest(text: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None or s is None else without_words(t, s, n) for t, s, n in zip(text, starts, lengths)], dtype=object)
+
+    cut = docs.join(gone, F.col("doc_id") == F.col("_id"), "left").withColumn("text", rest("text", "_gone.start", "_gone.n_words"))
     return cut.where("_id IS NULL OR trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -195,6 +195,21 @@ def test_repeated_passages_are_cut_once(spark):
     assert left == {1: rows[0][1], 2: rows[1][1].split("\n")[1], 4: rows[3][1], 5: None, 6: ""}
 
 
+def test_passages_amid_other_text_are_cut(spark):
+    r = random.Random(5)
+    some = lambda n: [f"w{r.randrange(50_000)}" for _ in range(n)]
+    shared, short, a, b, c, d = some(51), some(20), some(60), some(70), some(80), some(40)
+    changed = shared[:25] + ["changed"] + shared[26:]
+    wrap = lambda ws, n: "\n".join(" ".join(ws[i : i + n]) for i in range(0, len(ws), n))
+    rows = [(1, " ".join(a + shared + b + short)), (2, " ".join(c[:9] + shared + c[9:])), (3, " ".join(d) + "\n" + wrap(shared, 8) + "\n" + " ".join(short)),
+            (4, " ".join(b[:15] + changed + a[:15]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    left = {x["doc_id"]: x["text"] for x in passages.without_repeats(table).collect()}
+    assert left == {1: rows[0][1], 2: " ".join(c), 3: " ".join(d) + "\n" + " ".join(short), 4: " ".join(b[:15] + a[:15])}
+    found = {(x["doc_id"], x["start"], x["n_words"], x["first_doc_id"], x["removed"]) for x in passages.repeats(table).collect()}
+    assert found == {(1, 60, 51, 1, False), (2, 9, 51, 1, True), (3, 40, 51, 1, True), (4, 15, 51, 1, True)}
+
+
 def test_perplexity_tells_noise_from_text(spark, docs):
     noise = spark.createDataFrame([(900, "qzxj!vk%" * 40, "en", "s", 0)], COLUMNS)
     table = docs.select("doc_id", "text", "lang", "source", "n_chars").union(noise)
