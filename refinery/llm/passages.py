@@ -58,11 +58,18 @@ def _lined(text: str | None) -> tuple[list[bytes], np.ndarray]:
     return [w for line in lines for w in line], np.repeat(np.arange(len(lines)), [len(line) for line in lines])
 
 
+def _table(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pd.DataFrame]:
+    """One frame of the columns that come in parts; none without parts."""
+    if parts:
+        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts)))))
+
+
 def _seeds(docs: DataFrame) -> DataFrame:
     """Chosen runs of SEED words: (doc_id, at, seed, inside); ``inside`` is the line that holds all RUN-word runs around it, or -1."""
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            found = []
             for doc, text in zip(b["doc_id"], b["text"]):
                 tokens, line = _lined(text)
                 if len(tokens) >= RUN:
@@ -70,7 +77,8 @@ def _seeds(docs: DataFrame) -> DataFrame:
                     low = _slide(h, REACH, np.minimum)
                     at = np.flatnonzero(_slide(np.pad(low, REACH - 1), REACH, np.maximum) == h)
                     first, last = line[np.maximum(at - REACH + 1, 0)], line[np.minimum(at + RUN - 1, len(line) - 1)]
-                    yield pd.DataFrame({"doc_id": doc, "at": at, "seed": h[at].view(np.int64), "inside": np.where(first == last, first, -1)})
+                    found.append((np.full(len(at), doc), at, h[at].view(np.int64), np.where(first == last, first, -1)))
+            yield from _table(found, ["doc_id", "at", "seed", "inside"])
 
     return docs.select("doc_id", "text").mapInPandas(choose, "doc_id long, at long, seed long, inside long")
 
@@ -81,13 +89,14 @@ def _runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
     ``gone`` holds the lines (doc_id, paragraph) that are removed already. Runs
     within them are left out; ``whole`` tells that a run has no word of them.
     """
-    seeds = _seeds(docs).join(gone.withColumnRenamed("paragraph", "inside"), ["doc_id", "inside"], "left_anti").transform(cut_lineage)
+    seeds = _seeds(docs).join(gone.withColumnRenamed("paragraph", "inside"), ["doc_id", "inside"], "left_anti").select("doc_id", "at", "seed").transform(cut_lineage)
     shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
     places = seeds.join(shared, "seed", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
     around = places.join(gone.groupBy("doc_id").agg(F.collect_set("paragraph").alias("gone")), "doc_id", "left")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            found = []
             for doc, text, at, lost in zip(b["doc_id"], b["text"], b["places"], b["gone"]):
                 tokens, line = _lined(text)
                 h = windows(hashes(tokens), RUN)
@@ -96,7 +105,8 @@ def _runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
                 before = np.concatenate([[0], np.cumsum(np.isin(line, [] if lost is None else lost))])
                 n = before[starts + RUN] - before[starts]
                 starts, n = starts[n < RUN], n[n < RUN]
-                yield pd.DataFrame({"doc_id": doc, "at": starts, "paragraph": line[starts], "run": h[starts].view(np.int64), "whole": n == 0})
+                found.append((np.full(len(starts), doc), starts, line[starts], h[starts].view(np.int64), n == 0))
+            yield from _table(found, ["doc_id", "at", "paragraph", "run", "whole"])
 
     return docs.select("doc_id", "text").join(around, "doc_id").mapInPandas(cut, "doc_id long, at long, paragraph long, run long, whole boolean")
 
