@@ -28,17 +28,31 @@ def tokens(text: str | None) -> list[str]:
     return _WORDS.findall((text or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass"))
 
 
+def fullest(text: list[str], wanted: set[str], span: int) -> int:
+    """The most distinct ``wanted`` tokens that stand within ``span`` neighbouring words."""
+    last: dict[str, int] = {}
+    most = 0
+    for i, w in enumerate(text):
+        if w in wanted:
+            last[w] = i
+            most = max(most, sum(i - at < span for at in last.values()))
+    return most
+
+
 def scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, percent: int = 85) -> DataFrame:
     """Per document its words, places of the base phrases, and license labels.
 
-    A line meets a template if it holds ``percent`` of the template's distinct
-    tokens. Tokens are ordered by their document frequency in ``docs``, rarest
-    first, so a line is compared only if it has one of the few rare tokens that
+    A block of text meets a template if it holds ``percent`` of the template's
+    distinct tokens. Blocks are single lines and, for statements wrapped over
+    several lines, all runs of neighbouring words half again as long as the
+    template. Tokens are ordered by their document frequency in ``docs``, rarest
+    first, so a block is compared only if it has one of the few rare tokens that
     a match can't do without, is long enough, and has enough tokens left after
     that one. NULL texts have no words and no labels; ``score`` is the largest
     containment, 1 where a base phrase stands.
     """
     sets = {label: set(t.split()) for label, t in templates.items()}
+    spans = {label: len(t.split()) * 3 // 2 for label, t in templates.items()}
     vocabulary = set().union(*sets.values())
 
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,6 +89,12 @@ def scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, percent: int =
                             overlap = len(sets[label] & held)
                             score = max(score, overlap / len(sets[label]))
                             labels |= {label} if overlap >= needed[label] else set()
+            possible = {label for t in rare & present for label, left in first[t] if left >= needed[label]} - labels
+            for label in possible:
+                if len(sets[label] & present) >= needed[label]:
+                    overlap = fullest(all_words, sets[label], spans[label])
+                    score = max(score, overlap / len(sets[label]))
+                    labels |= {label} if overlap >= needed[label] else set()
         joined = lambda s: ",".join(sorted(s))
         return len(all_words), len(places), min(places, default=None), max(places, default=None), joined(base), joined(base | labels), 1.0 if places else score
 

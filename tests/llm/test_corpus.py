@@ -183,6 +183,18 @@ def test_licenses_equal_plain_containment(spark):
     assert (got[1]["n_base"], got[1]["first_word"], got[1]["last_word"], got[1]["base_labels"]) == (2, 0, 2, "apache,mit")
 
 
+def test_wrapped_license_notices_are_found(spark):
+    notices = {
+        "bsd": "Some words before.\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+        "mit-notice": "Permission is hereby granted,\nfree of charge, to any person\nobtaining a copy of\nthis software and",
+    }
+    got = licenses.scan(spark.createDataFrame(list(enumerate(notices.values())), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in got] == list(notices)
+    far = licenses.scan(spark.createDataFrame([(1, "subject to the terms\n" + "plain words\n" * 20 + "mozilla public license v 2 0")], "doc_id long, text string")).first()
+    assert far["labels"] == "" and far["score"] < 0.85
+
+
 def test_repeated_passages_are_cut_once(spark):
     r = random.Random(3)
     line = lambda: " ".join(f"w{r.randrange(5000)}" for _ in range(60))
