@@ -39,11 +39,18 @@ def text_stats(text: str | None) -> tuple[int, int, int, int, int]:
     return n, chars, len(text) - len(text.translate(_SYMBOLS)), repeated, covered
 
 
+def n_lines(text: str | None) -> int:
+    """Lines that aren't blank."""
+    return sum(bool(line.strip(" \t\r\x0b\x0c")) for line in (text or "").split("\n"))
+
+
 def judge(docs: DataFrame, host: str = "source", max_host_rate: float = 0.5) -> DataFrame:
     """Per document: its text figures, its own verdict and its host's.
 
     A document fails by itself with under 50 words or with over half its words
-    in repeated 3-word windows. A host's failure rate is shrunk towards the
+    in repeated 3-word windows. Against its host count these failures, and also
+    documents with over one symbol for ten words or with over 30% repeated
+    lines. A host's failure rate is shrunk towards the
     rate of all hosts by a beta prior fitted to the hosts' rates (method of
     moments), so that small hosts aren't condemned on few pages; documents of
     hosts above ``max_host_rate`` go too. NULL hosts count as one host; NULL
@@ -53,13 +60,14 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = 0.5) ->
     def figures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             stats = pd.DataFrame([text_stats(t) for t in b["text"]], columns=[c.split()[0] for c in _STATS.split(", ")], dtype="int64")
+            stats["n_lines"] = [n_lines(t) for t in b["text"]]
             yield pd.concat([b[["doc_id", "host"]].reset_index(drop=True), stats], axis=1)
 
     narrow = docs.select("doc_id", F.col(host).cast("string").alias("host"), "text")
-    stats = narrow.mapInPandas(figures, f"doc_id long, host string, {_STATS}").withColumn(
+    stats = narrow.mapInPandas(figures, f"doc_id long, host string, {_STATS}, n_lines long").withColumn(
         "base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    ).transform(cut_lineage)
-    hosts = stats.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("bad"))
+    ).withColumn("junk", F.expr("base_failed OR 10 * n_symbols > n_words OR 100 * n_dup_lines > 30 * n_lines")).transform(cut_lineage)
+    hosts = stats.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("junk").cast("long")).alias("bad"))
     prior = hosts.agg(
         (F.sum("bad") / F.sum("n")).alias("mean"), F.coalesce(F.var_samp(F.col("bad") / F.col("n")), F.lit(0.0)).alias("var")
     ).withColumn("strength", F.greatest(F.lit(2.0), F.expr("coalesce(try_divide(mean * (1 - mean), var) - 1, 1000.0)")))

@@ -143,6 +143,19 @@ def test_text_stats_and_host_verdicts(docs):
     assert len(rows) == len(invented()) and not any(r["kept"] and r["base_failed"] for r in rows)
 
 
+def test_hosts_of_junk_lose_their_documents(spark):
+    r = random.Random(6)
+    text = lambda: [f"w{r.randrange(5000)}" for _ in range(80)]
+    pages = {  # made up for the test
+        "symbols": lambda: " ".join(w + r.choice("#*$%") for w in text()),
+        "lines": lambda: " ".join(text()) + "\nmenu home" * 4,
+        "good": lambda: " ".join(text()),
+    }
+    rows = [(i, pages[host](), host) for i, host in enumerate(["symbols", "lines", *["good"] * 6] * 40)]
+    got = {x["doc_id"]: (x["base_failed"], x["kept"]) for x in host_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[i] == (False, host == "good") for i, _, host in rows)
+
+
 def test_languages_on_held_out_texts(spark):
     r = random.Random(2)
     parts = {"xa": ["ba", "na", "so", "ti"], "xb": ["kru", "gre", "sch", "wot"]}
