@@ -89,9 +89,11 @@ def _runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
     ``gone`` holds the lines (doc_id, paragraph) that are removed already. Runs
     within them are left out; ``whole`` tells that a run has no word of them.
     """
-    seeds = _seeds(docs).join(gone.withColumnRenamed("paragraph", "inside"), ["doc_id", "inside"], "left_anti").select("doc_id", "at", "seed").transform(cut_lineage)
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
-    places = seeds.join(shared, "seed", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    same = Window.partitionBy("seed")
+    shared = lambda seeds: seeds.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)}).where("low < high").drop("low", "high")
+    # Most seeds stand in one document only and go before the first join.
+    left = shared(_seeds(docs)).join(gone.withColumnRenamed("paragraph", "inside"), ["doc_id", "inside"], "left_anti")
+    places = shared(left).groupBy("doc_id").agg(F.collect_list("at").alias("places"))
     around = places.join(gone.groupBy("doc_id").agg(F.collect_set("paragraph").alias("gone")), "doc_id", "left")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
