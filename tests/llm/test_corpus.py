@@ -11,6 +11,7 @@ import pytest
 pytest.importorskip("refinery.llm")
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from refinery.llm import components, fingerprints, host_rules, language, licenses, main_text, mixing, near_join, packing, passages, perplexity
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -263,6 +264,16 @@ def test_model_probabilities_sum_to_one(spark, docs):
     assert got == {1: pytest.approx(want), 2: None, 3: None}
 
 
+def test_rows_with_null_and_shared_ids_stay(spark):
+    r = random.Random(7)
+    texts = [" ".join("".join(r.choices(["ba", "na", "so", "ti"], k=3)) for _ in range(40)) for _ in range(8)]
+    table = spark.createDataFrame([(i, t, "xa", "s", len(t)) for i, t in zip([None, None, 1, 1, 2, 3, 4, 5], texts)] + [(0, texts[7], "xa", "s", 0)], COLUMNS)
+    known = corpus_pipeline.known_language(spark, table, "")
+    assert known.count() == 9
+    single = corpus_pipeline.one_of_each_group(spark, known, "")
+    assert sorted((x["doc_id"] or 0, x["text"]) for x in single.collect()) == sorted(zip([0, 0, 1, 1, 2, 3, 4, 0], texts))
+
+
 @pytest.mark.parametrize("operator", [near_join.group, passages.repeats, mixing.mix, host_rules.judge, licenses.scan], ids=lambda f: f.__name__)
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], COLUMNS)).count() == 0
