@@ -36,6 +36,33 @@ def field_count(record: Column) -> Column:
     return F.size(F.split(F.regexp_replace(record, QUOTED_FIELD, ""), ",", -1))
 
 
+def fields(record: Column) -> Column:
+    """Texts of a record's fields, without enclosing quotes (a doubled quote within them is one)."""
+    found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f'((?:[^",]++|{QUOTED_FIELD})*+),'), 1)
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(found, lambda f: F.when(f.rlike('(?s)^".*"$'), inner(f)).otherwise(f))
+
+
+def header_of(record: Column) -> Column:
+    """Column names of a header record: trimmed, lower-cased, spaces as underscores."""
+    return F.transform(fields(record), lambda h: F.regexp_replace(F.lower(F.trim(h)), " ", "_"))
+
+
+def named_records(files: DataFrame, path_col: str = "file_path", content_col: str = "content") -> DataFrame:
+    """(file_path, header, pos, record): every record with its place in the file and the file's column names.
+
+    The header itself is the record at place 0; empty files give no rows.
+    """
+    split = files.select(qcol(path_col).alias("file_path"), records(content_col).alias("records"))
+    return split.where(F.size("records") > 0).select(
+        "file_path", header_of(F.element_at("records", 1)).alias("header"), F.posexplode("records").alias("pos", "record"))
+
+
+def field(name: str) -> Column:
+    """The field of a ``named_records`` row under a column name; NULL where the file or the record hasn't it."""
+    return F.get(fields(F.col("record")), F.array_position("header", name).cast("int") - 1)
+
+
 def csv_shape(files: DataFrame, path_col: str = "file_path", content_col: str = "content") -> DataFrame:
     """Per file: data records after the header, header width and whether it is empty."""
     recs = records(content_col)
@@ -50,9 +77,7 @@ def csv_shape(files: DataFrame, path_col: str = "file_path", content_col: str =
 
 def header_names(files: DataFrame, path_col: str = "file_path", content_col: str = "content") -> DataFrame:
     """Per non-empty file: its header fields trimmed, lower-cased, spaces as underscores."""
-    header = F.element_at(records(content_col), 1)
-    fields = F.split(F.regexp_replace(header, QUOTED_FIELD, ""), ",", -1)
-    names = F.transform(fields, lambda h: F.regexp_replace(F.lower(F.trim(h)), " ", "_"))
+    names = header_of(F.element_at(records(content_col), 1))
     return files.where(F.size(records(content_col)) > 0).select(qcol(path_col).alias("file_path"), names.alias("header"))
 
 

@@ -57,6 +57,25 @@ def merge_report(merged: DataFrame) -> DataFrame:
     return named_counts(merged, checks, "check", "value")
 
 
+def reconcile(profiles: DataFrame, transactions: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customers whose number of merged rows differs from their number of transactions, with amounts.
+
+    A key with t transactions, p profiles and l locations merges to t x p x l
+    rows, so counts for each key tell the merge's result without making its
+    rows. One aggregate over the three tables' ids gives them all, NULL ids
+    included, which never merge.
+    """
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    tagged = lambda df, at, amount: df.select("customer_id", *[(one if i == at else none).alias(c) for i, c in enumerate(["t", "p", "l"])], amount.cast("decimal(10,2)").alias("amount"))
+    rows = tagged(transactions, 0, F.col("amount")).union(tagged(profiles, 1, F.lit(None))).union(tagged(locations, 2, F.lit(None)))
+    counts = rows.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in ("t", "p", "l")], F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("amount"))
+    times = F.when(F.col("customer_id").isNull(), 0).otherwise(F.col("p") * F.col("l"))
+    return counts.where("t > 0").withColumn("times", times).where("times <> 1").select(
+        "customer_id", F.col("t").alias("transaction_rows"), F.col("p").alias("profile_rows"), F.col("l").alias("location_rows"),
+        (F.col("t") * F.col("times")).alias("merged_rows"), "amount",
+        (F.col("amount") * F.col("times").cast("decimal(18,0)")).cast("decimal(20,2)").alias("merged_amount"))
+
+
 @dataclass
 class MergeRun:
     loaded: DataFrame
@@ -120,6 +139,10 @@ def merge_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_report(merge_customers(*read_inputs(spark, data_dir)))
 
 
+def reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile(*read_inputs(spark, data_dir))
+
+
 # DuckDB form of the merged rows.
 CUSTOMER_MERGE_SQL = """
 SELECT p.customer_id, COALESCE(p.name, 'unknown') AS name, t.txn_id, t.txn_date AS transaction_date, t.amount,
@@ -141,3 +164,15 @@ CUSTOMER_MERGE_QUALITY_REPORT_SQL = (
     )
     + "\nUNION ALL\nSELECT 'columns', CAST(6 AS BIGINT)"
 )
+
+# DuckDB form of the reconciliation, by counting the merged rows themselves.
+CUSTOMER_MERGE_RECONCILIATION_SQL = f"""
+WITH m AS (SELECT customer_id, COUNT(*) AS n, COALESCE(SUM(amount), 0) AS amount FROM ({CUSTOMER_MERGE_SQL}) x GROUP BY customer_id),
+t AS (SELECT customer_id, COUNT(*) AS n, COALESCE(SUM(amount), 0) AS amount FROM customer_transactions GROUP BY customer_id)
+SELECT t.customer_id, t.n AS transaction_rows,
+       (SELECT COUNT(*) FROM customer_profiles p WHERE p.customer_id IS NOT DISTINCT FROM t.customer_id) AS profile_rows,
+       (SELECT COUNT(*) FROM customer_locations l WHERE l.customer_id IS NOT DISTINCT FROM t.customer_id) AS location_rows,
+       COALESCE(m.n, 0) AS merged_rows, CAST(t.amount AS DECIMAL(20,2)) AS amount, CAST(COALESCE(m.amount, 0) AS DECIMAL(20,2)) AS merged_amount
+FROM t LEFT JOIN m ON m.customer_id = t.customer_id
+WHERE COALESCE(m.n, 0) <> t.n
+"""

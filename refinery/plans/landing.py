@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from refinery.functions.dates import iso_date_strict
+from refinery.operators.csv_types import infer_types
 from refinery.operators.landed_csv import csv_shape, header_names, parse_records, snake_columns
 from refinery.operators.profile import reports_from_wide, wide_profile, with_quartiles
 from refinery.session import Workspace
@@ -95,6 +96,11 @@ def csv_file_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_shape(spark.read.parquet(landed_path(data_dir)))
 
 
+def csv_schema_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One inferred type for each column of the landed files, to declare a table before loading them."""
+    return infer_types(spark.read.parquet(landed_path(data_dir)))
+
+
 def profile_and_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.create(spark, prefix="landed")
     return profile_and_load(spark.read.parquet(landed_path(data_dir)), ws).loaded
@@ -135,3 +141,26 @@ SELECT TRY_CAST(c1 AS BIGINT) AS transaction_id,
        TRY_CAST(c5 AS INTEGER) AS quantity, TRY_CAST(c6 AS INTEGER) AS price_per_unit, TRY_CAST(c7 AS INTEGER) AS total_amount
 FROM t
 """
+
+_CELLS_SQL = f"""
+SELECT file_path, i, list_transform(regexp_extract_all(recs[i] || ',', '((?:[^",]|"[^"]*(?:""[^"]*)*")*),', 1),
+         lambda f: CASE WHEN f LIKE '"%"' THEN replace(substr(f, 2, len(f) - 2), '""', '"') ELSE f END) AS f
+FROM (SELECT file_path, recs, unnest(range(1, len(recs) + 1)) AS i FROM ({_RECORDS_SQL}) r) x
+"""
+
+# DuckDB form of the inferred types.
+LANDED_CSV_SCHEMA_SQL = f"""
+WITH cells AS ({_CELLS_SQL}),
+heads AS (SELECT file_path, list_transform(f, lambda h: replace(lower(trim(h, ' ')), ' ', '_')) AS names FROM cells WHERE i = 1),
+known AS (SELECT name, COUNT(DISTINCT file_path) AS files FROM (SELECT file_path, unnest(names) AS name FROM heads) n GROUP BY name),
+vals AS (SELECT unnest(names) AS name, unnest(f[1:len(names)]) AS v FROM cells JOIN heads USING (file_path) WHERE i > 1)
+SELECT k.name AS column_name, k.files, COUNT(v) AS non_empty,
+       CASE WHEN COUNT(v) = 0 THEN 'STRING'
+            WHEN bool_and(regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) THEN 'INT'
+            WHEN bool_and(regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) THEN 'BIGINT'
+            WHEN bool_and(regexp_full_match(v, '-?[0-9]+([.][0-9]+)?')) THEN 'DOUBLE'
+            WHEN bool_and(regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(v, '%Y-%m-%d') IS NOT NULL) THEN 'DATE'
+            ELSE 'STRING' END AS inferred_type
+FROM known k LEFT JOIN (SELECT name, v FROM vals WHERE v <> '') f ON f.name = k.name
+GROUP BY k.name, k.files
+"""

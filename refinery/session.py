@@ -88,6 +88,15 @@ class Workspace:
         self.created.add(qualify(self.spark, path))
         return path
 
+    def table(self, name: str) -> str:
+        """A catalog name of this run's own, so that runs side by side don't replace each other's tables."""
+        return f"{name}_{self.root.rsplit('-', 1)[-1]}"
+
+    def published(self, name: str) -> str:
+        """A path for data that stays: below the session's warehouse, not below the checkpoint folder."""
+        root = self.spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        return f"{root}/{self.root.rsplit('/', 1)[-1]}/{name}"
+
     def made_here(self, path: str) -> bool:
         return qualify(self.spark, path) in self.created
 

@@ -95,6 +95,19 @@ def overwrite_table(df: DataFrame, name: str) -> None:
     _aligned(df, target).write.insertInto(name, overwrite=True)
 
 
+def replace_rows(df: DataFrame, name: str, staging: str) -> DataFrame:
+    """Replace a table's rows with ``df``, which may read the same table; the definition stays.
+
+    The new rows are first written whole to ``staging``. If the replacement breaks
+    off, they are still there and ``overwrite_table`` can be run again from them.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(staging)
+    overwrite_table(spark.read.schema(df.schema).parquet(staging), name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def append_table(df: DataFrame, name: str) -> None:
     """Append rows to an existing table; columns bind by position."""
     target = df.sparkSession.table(_check_name(name))
