@@ -18,7 +18,7 @@ from refinery.operators.columns import normalize_headers
 from refinery.operators.quality import shape
 from refinery.session import Workspace
 from refinery.sources.files import write_csv, write_parquet
-from refinery.streaming.files import ARRIVING_CSV
+from refinery.streaming.files import ARRIVING_CSV, dedup_stream, ingest_files, stream_parquet
 
 RECORD_COLUMNS = ["name", "gender", "salary", "hire_date"]
 RECORD_SCHEMA = "Name STRING, GENDER STRING, Salary STRING, Hire_Date STRING"
@@ -82,6 +82,39 @@ def staff_csv_cleanse_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_csv_job(spark.read.parquet(f"{data_dir.rstrip('/')}/staff_drops.parquet"), ws).cleansed
 
 
+def staff_file_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving staff records, each taken once with its file, cleansed and appended to a sink."""
+    ws = Workspace.create(spark, prefix="staff-ingest")
+    arriving = csv_files_only(stream_parquet(spark, f"{data_dir.rstrip('/')}/staff_drops.parquet"))
+    sink = ws.published("staff_records")
+    ingest_files(records(arriving, keep=("file_name",)), sink, ws.zone("checkpoints/staff_ingest"), fill_and_parse).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def staff_stream_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct staff record of all arriving files once."""
+    ws = Workspace.create(spark, prefix="staff-dedup")
+    arriving = records(csv_files_only(stream_parquet(spark, f"{data_dir.rstrip('/')}/staff_drops.parquet")))
+    sink = ws.published("staff_distinct")
+    dedup_stream(arriving, RECORD_COLUMNS, sink, ws.zone("checkpoints/staff_dedup"), state_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+# DuckDB form of the ingested staff rows (every .csv record, repeats kept).
+STAFF_FILE_INGEST_SQL = """
+SELECT file_name, COALESCE(Name, 'no_name') AS name, COALESCE(GENDER, 'unknown') AS gender,
+       COALESCE(Salary, '0') AS salary,
+       CASE WHEN regexp_full_match(Hire_Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(Hire_Date, '%Y-%m-%d') AS DATE) END AS hire_date
+FROM staff_drops WHERE file_name LIKE '%.csv'
+"""
+
+# DuckDB form of the distinct staff records.
+STAFF_STREAM_DEDUP_SQL = """
+SELECT DISTINCT Name AS name, GENDER AS gender, Salary AS salary, Hire_Date AS hire_date
+FROM staff_drops WHERE file_name LIKE '%.csv'
+"""
+
 # DuckDB form of the batch cleanse over a view named staff_drops.
 STAFF_CSV_CLEANSE_SQL = """
 SELECT COALESCE(Name, 'no_name') AS name, COALESCE(GENDER, 'unknown') AS gender, COALESCE(Salary, '0') AS salary,

@@ -23,6 +23,7 @@ from refinery.operators.quality import duplicate_keys, named_counts, rule_counts
 from refinery.session import Workspace
 from refinery.sources.files import write_parquet
 from refinery.sources.tables import append_or_create, create_parquet_table
+from refinery.streaming.files import read_batches, run_continuously, stream_parquet
 
 RAW_COLUMNS = [
     "CustomerID", "Name", "Email", "TransactionDate", "Amount",
@@ -269,6 +270,15 @@ def standardize_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(_raw(spark, data_dir))
 
 
+def continuous_etl_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving raw transactions, staged and loaded once, batch by batch."""
+    ws = Workspace.create(spark, prefix="continuous-etl")
+    arriving = stream_parquet(spark, f"{data_dir.rstrip('/')}/transactions_raw.parquet").select(*RAW_COLUMNS)
+    sink = ws.published("transactions")
+    run_continuously(arriving, staged_rows, sink, ws.zone("checkpoints/continuous_etl")).awaitTermination()
+    return read_batches(spark, sink)
+
+
 def staging_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_rows(_raw(spark, data_dir))
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
-from refinery.plans import customers, employee_repair, landing, payroll, retail, sales_cleanse, sales_updates, staff, transactions, words
+from refinery.plans import customers, employee_repair, landing, live_sales, payroll, retail, sales_cleanse, sales_updates, staff, transactions, words
 
 CASES = [
     ("retail_warehouse", retail.warehouse_query, retail.RETAIL_WAREHOUSE_SQL),
@@ -44,6 +44,10 @@ CASES = [
     ("profile_and_load", landing.profile_and_load_query, landing.PROFILE_AND_LOAD_SQL),
     ("staff_csv_cleanse", staff.staff_csv_cleanse_query, staff.STAFF_CSV_CLEANSE_SQL),
     ("retail_price_extent", retail.price_extent_query, retail.RETAIL_PRICE_EXTENT_SQL),
+    ("live_daily_sales", live_sales.live_daily_sales_query, live_sales.LIVE_DAILY_SALES_SQL),
+    ("staff_file_ingest", staff.staff_file_ingest_query, staff.STAFF_FILE_INGEST_SQL),
+    ("staff_stream_dedup", staff.staff_stream_dedup_query, staff.STAFF_STREAM_DEDUP_SQL),
+    ("continuous_transaction_etl", transactions.continuous_etl_query, transactions.TRANSACTION_STAGING_SQL),
     ("landed_sales_upsert", sales_updates.landed_sales_upsert_query, sales_updates.LANDED_SALES_UPSERT_SQL),
     ("landed_csv_schema", landing.csv_schema_query, landing.LANDED_CSV_SCHEMA_SQL),
     ("retail_sales_cleanse", sales_cleanse.retail_sales_cleanse_query, sales_cleanse.RETAIL_SALES_CLEANSE_SQL),
