@@ -15,7 +15,7 @@ DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def fits(text: Column, kind: str) -> Column:
-    """Whether a text is a value of a type; blanks around it make it text."""
+    """Whether a text, not NULL, is a value of a type; blanks around it make it text."""
     if kind in ("INT", "BIGINT"):
         return text.rlike(INTEGER) & text.try_cast(kind).isNotNull()
     if kind == "DOUBLE":

@@ -44,5 +44,9 @@ def parse_counts(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def merge_counts(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Sum the counts of each word over all valid lines (repeated lines all count)."""
-    return parse_counts(lines, col).groupBy("word").agg(F.sum("count").alias("count"))
+    """Sum the counts of each word over all valid lines (repeated lines all count).
+
+    A total that doesn't fit in 64 bits is NULL; the other words keep theirs.
+    """
+    total = F.sum(F.col("count").cast("decimal(20,0)"))
+    return parse_counts(lines, col).groupBy("word").agg(total.alias("count")).withColumn("count", F.col("count").try_cast("bigint"))

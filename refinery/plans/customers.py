@@ -117,7 +117,7 @@ def customer_merge_job(
         write_jdbc(merged, jdbc, "overwrite")
         loaded = merged
     else:
-        loaded = save_table(merged, target, "parquet", path=ws.zone(f"final/{target}"))
+        loaded = save_table(merged, target, "parquet", path=ws.published(f"{target}"))
     return MergeRun(loaded, *(spark.read.parquet(zones[n]) for n in ["checks", "nulls", "bad_amounts", "shape"]))
 
 
@@ -132,7 +132,7 @@ def read_inputs(spark: SparkSession, data_dir: str):
 
 def merge_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.create(spark, prefix="customer-merge")
-    return customer_merge_job(*read_inputs(spark, data_dir), ws).loaded
+    return customer_merge_job(*read_inputs(spark, data_dir), ws, ws.table("customer_merged")).loaded
 
 
 def merge_report_query(spark: SparkSession, data_dir: str) -> DataFrame:

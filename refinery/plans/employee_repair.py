@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from refinery.functions.dates import iso_date_strict
 from refinery.functions.numeric import digits_int
 from refinery.operators import rules as R
-from refinery.operators.cleanse import dedup_keep_nulls, fill_nulls
+from refinery.operators.cleanse import dedup_keep_nulls, fill_blanks, fill_nulls, repair_domain, repair_pattern
 from refinery.operators.quality import any_broken, named_counts, tag_violations, valid_rows
 from refinery.operators.relational import left_join
 from refinery.session import Workspace
-from refinery.sources.files import ZONE_CSV_READ, write_csv, write_parquet
+from refinery.sources.files import read_zone_csv, write_csv, write_parquet
 from refinery.sources.tables import create_text_table, save_table
 
 # E-mail pattern of the employee sheet.
@@ -85,18 +85,17 @@ def repair(rows: DataFrame) -> DataFrame:
     """
     c = F.col
     extra = [x for x in rows.columns if x not in SHEET_COLUMNS]
-    email_ok = c("Email").isNotNull() & c("Email").rlike(EMAIL_EMPLOYEE)
+    rows = fill_blanks(rows, {"Name": DEFAULT_NAME, "Department": DEFAULT_DEPARTMENT})
     salary = F.when(c("Salary").rlike(POSITIVE_DIGITS), (c("Salary")).try_cast("int"))
     return rows.select(
         c("ID").cast("bigint").alias("ID"),
-        F.when(c("Name").isNull() | (F.trim(c("Name")) == ""), F.lit(DEFAULT_NAME)).otherwise(c("Name")).alias("Name"),
+        "Name",
         digits_int("Age", DEFAULT_AGE).alias("Age"),
-        F.when(email_ok, c("Email")).otherwise(F.lit(DEFAULT_EMAIL)).alias("Email"),
+        F.coalesce(repair_pattern("Email", EMAIL_EMPLOYEE, DEFAULT_EMAIL), F.lit(DEFAULT_EMAIL)).alias("Email"),
         F.when(c("Salary").rlike(POSITIVE_DIGITS), salary).otherwise(F.lit(DEFAULT_SALARY)).alias("Salary"),
         F.coalesce(iso_date_strict("Joining_Date"), F.lit(DEFAULT_JOINING_DATE).cast("date")).alias("Joining_Date"),
-        F.when(c("Status").isin(STATUS_DOMAIN), c("Status")).otherwise(F.lit(DEFAULT_STATUS)).alias("Status"),
-        F.when(c("Department").isNull() | (F.trim(c("Department")) == ""), F.lit(DEFAULT_DEPARTMENT))
-        .otherwise(c("Department")).alias("Department"),
+        repair_domain("Status", STATUS_DOMAIN, DEFAULT_STATUS).alias("Status"),
+        "Department",
         F.when(c("Experience") < 0, F.lit(DEFAULT_EXPERIENCE)).otherwise(c("Experience")).cast("int").alias("Experience"),
         c("LOCATION"),
         *extra,
@@ -166,17 +165,17 @@ def repair_employees(
 
     staging = ws.zone("staging/employees_repaired")
     write_csv(repaired_rows(sheet), staging, zone=True)
-    staged = create_text_table(spark, staging_table, f"{REPAIRED_SCHEMA}, {SOURCE_ID} BIGINT", staging, header=True)
+    staged = create_text_table(spark, ws.table(staging_table), f"{REPAIRED_SCHEMA}, {SOURCE_ID} BIGINT", staging, header=True)
 
     report_zone = ws.zone("reports/employee_repair")
     write_parquet(repair_report(staged.drop(SOURCE_ID)), report_zone)
 
     final = dedup_keep_nulls(staged, SOURCE_ID).drop(SOURCE_ID)
-    published = save_table(final, final_table, "parquet", path=ws.zone("final/employees_clean"))
+    published = save_table(final, final_table, "parquet", path=ws.published("employees_clean"))
     return RepairRun(
         published=published,
-        good=spark.read.options(**ZONE_CSV_READ).schema(GOOD_SCHEMA).csv(good_zone),
-        bad=spark.read.options(**ZONE_CSV_READ).schema(f"{GOOD_SCHEMA}, bad_record STRING").csv(bad_zone),
+        good=read_zone_csv(spark, good_zone, GOOD_SCHEMA),
+        bad=read_zone_csv(spark, bad_zone, f"{GOOD_SCHEMA}, bad_record STRING"),
         report=spark.read.parquet(report_zone),
     )
 
@@ -200,7 +199,7 @@ def good_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.create(spark, prefix="employee-repair")
-    return repair_employees(spark.read.parquet(sheet_path(data_dir)), ws).published
+    return repair_employees(spark.read.parquet(sheet_path(data_dir)), ws, final_table=ws.table("employees_clean")).published
 
 
 def repair_report_query(spark: SparkSession, data_dir: str) -> DataFrame:

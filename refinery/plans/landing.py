@@ -86,7 +86,7 @@ def profile_and_load(files: DataFrame, ws: Workspace, target: str = "landed_sale
     if jdbc is not None:
         write_jdbc(batch, jdbc, "append")
     else:
-        append_or_create(batch, target, ws.zone(f"final/{target}"))
+        append_or_create(batch, target, ws.published(f"{target}"))
     return LoadRun(
         batch, *(spark.read.parquet(zones[n]) for n in ["profile", "columns", "widths", "null_columns", "header_mismatch"])
     )
@@ -103,7 +103,7 @@ def csv_schema_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_and_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.create(spark, prefix="landed")
-    return profile_and_load(spark.read.parquet(landed_path(data_dir)), ws).loaded
+    return profile_and_load(spark.read.parquet(landed_path(data_dir)), ws, ws.table("landed_sales")).loaded
 
 
 # RE2 forms of the record and quoted-field patterns, for DuckDB.

@@ -109,13 +109,13 @@ def employee_warehouse(
     spark = ws.spark
     landing = ws.zone("raw/employees")
     write_csv(export.select(*[c.split()[0] for c in EXPORT_SCHEMA.split(", ")]), landing, zone=True)
-    raw = create_text_table(spark, raw_table, EXPORT_SCHEMA, landing, header=True)
+    raw = create_text_table(spark, ws.table(raw_table), EXPORT_SCHEMA, landing, header=True)
 
     totals_zone = ws.zone("staging/department_totals")
     write_parquet(department_totals(raw), totals_zone)
 
     staged = inject_nulls(stage_employees(raw), rates or NULL_RATES, key="sn_id", seed=seed)
-    published = save_table(staged, final_table, "parquet", path=ws.zone("final/employees"))
+    published = save_table(staged, final_table, "parquet", path=ws.published("employees"))
 
     report_zone = ws.zone("reports/employee_quality")
     write_parquet(staged_quality_report(published), report_zone)
@@ -136,7 +136,7 @@ def payroll_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.create(spark, prefix="employee-warehouse")
-    return employee_warehouse(spark.read.parquet(employees_path(data_dir)), ws).staged
+    return employee_warehouse(spark.read.parquet(employees_path(data_dir)), ws, final_table=ws.table("employees_staged")).staged
 
 
 def quality_report_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,14 +134,15 @@ def retail_warehouse(sales: DataFrame, ws: Workspace, tables: WarehouseTables =
     spark = ws.spark
     landing = ws.zone("raw/retail_sales")
     staging = ws.zone("staging/retail_summary")
-    final = ws.zone("final/retail_summary")
-    archive_zone = ws.zone("archive/retail_sales")
+    final = ws.published("retail_summary")
+    archive_zone = ws.published("archive/retail_sales")
 
     write_parquet(sales.select(*SALES_COLUMNS), landing)
-    raw = create_parquet_table(spark, tables.raw, landing)
+    raw_table, staging_table = ws.table(tables.raw), ws.table(tables.staging)  # dropped at the end
+    raw = create_parquet_table(spark, raw_table, landing)
 
     write_parquet(category_age_summary(raw), staging)
-    staged = create_parquet_table(spark, tables.staging, staging)
+    staged = create_parquet_table(spark, staging_table, staging)
 
     kept, counts = gate(staged, summary_gate_rules())
     gate_zone = ws.zone("reports/gate_counts")
@@ -151,7 +152,7 @@ def retail_warehouse(sales: DataFrame, ws: Workspace, tables: WarehouseTables =
 
     save_table(kept, tables.final, "parquet", path=final)
     archived = archive(ws, landing, archive_zone, purge=[landing, staging])
-    for t in (tables.raw, tables.staging):
+    for t in (raw_table, staging_table):
         spark.sql(f"DROP TABLE IF EXISTS {t}")
     return WarehouseRun(
         final=spark.read.parquet(final),
@@ -290,7 +291,7 @@ def summary_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.create(spark, prefix="retail-warehouse")
-    return retail_warehouse(spark.read.parquet(sales_path(data_dir)), ws).final
+    return retail_warehouse(spark.read.parquet(sales_path(data_dir)), ws, WarehouseTables(final=ws.table("retail_final"))).final
 
 
 def archive_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +302,7 @@ def archive_query(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = spark.read.parquet(sales_path(data_dir))
     write_parquet(sales.select(*SALES_COLUMNS), landing)
     write_parquet(category_age_summary(spark.read.parquet(landing)), staging)
-    return archive(ws, landing, ws.zone("archive/retail_sales"), purge=[landing, staging])
+    return archive(ws, landing, ws.published("archive/retail_sales"), purge=[landing, staging])
 
 
 # DuckDB form of the summary, over a view named retail_sales.

@@ -40,7 +40,7 @@ def read_changes(files: DataFrame) -> DataFrame:
         "file_path", "pos", "record", (F.size(fields(F.col("record"))) != F.size("header")).alias("uneven"),
         *[F.nullif(field(name), F.lit("")).alias(name) for name in FIELDS])
     faults = [F.when(F.col("uneven"), "field_count"), F.when(F.col("transaction_id").isNull(), "transaction_id_missing")]
-    faults += [F.when(~fits(F.col(name), kind), f"{name}_type") for name, (_, kind) in FIELDS.items()]
+    faults += [F.when(F.col(name).isNotNull() & ~fits(F.col(name), kind), f"{name}_type") for name, (_, kind) in FIELDS.items()]
     return texts.select("file_path", "pos", "record", *[_typed(F.col(name), kind).alias(to) for name, (to, kind) in FIELDS.items()], F.array_compact(F.array(*faults)).alias("faults"))
 
 

@@ -189,7 +189,7 @@ def cleanse_transactions(raw: DataFrame, ws: Workspace, target: str, grain: str
     spark = ws.spark
     landing = ws.zone("raw/transactions")
     write_parquet(raw.select(*RAW_COLUMNS), landing)
-    landed = create_parquet_table(spark, raw_table, landing)
+    landed = create_parquet_table(spark, ws.table(raw_table), landing)
 
     # one pass: contract rules read the landed text kept beside the staged values
     text = tuple(f"landed__{c}" for c in RAW_COLUMNS)
@@ -241,7 +241,7 @@ def cleanse_transactions(raw: DataFrame, ws: Workspace, target: str, grain: str
         amount_zone,
     )
 
-    append_or_create(batch, target, ws.zone(f"final/{target}"))
+    append_or_create(batch, target, ws.published(f"{target}"))
     return CleanseRun(
         appended=batch,
         contract=contract,
@@ -259,7 +259,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanse_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.create(spark, prefix="transactions")
-    return cleanse_transactions(_raw(spark, data_dir), ws, target="transactions_clean").appended
+    return cleanse_transactions(_raw(spark, data_dir), ws, target=ws.table("transactions_clean")).appended
 
 
 def contract_report_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.operators.rules import qcol
 from refinery.session import Workspace, qualify
 
 
@@ -15,13 +16,28 @@ def _nested(a: str, b: str) -> bool:
     return a.startswith(b) or b.startswith(a)
 
 
+def content_digest(df: DataFrame) -> tuple[int, int]:
+    """Number of rows and sum of their hashes: equal for equal rows in any order, from one pass."""
+    row = F.xxhash64(*[F.struct(qcol(c).isNull(), qcol(c)) for c in df.columns])  # a hash alone skips NULLs
+    n, total = df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)"))).first()
+    return n, int(total or 0)
+
+
+def verify_copy(source: DataFrame, copied: DataFrame) -> None:
+    """Raises unless both have the same columns, types and rows."""
+    want, got = content_digest(source), content_digest(copied)
+    if want != got or copied.schema != source.schema:
+        raise RuntimeError(f"archive verification failed: {want[0]} source rows, {got[0]} archived, or their content differs")
+
+
 def archive(ws: Workspace, src: str, dst: str, purge: Sequence[str] = ()) -> DataFrame:
     """Copy the Parquet data at ``src`` to ``dst`` and return the archived rows.
 
     Equal or nested ``src``/``dst`` are rejected before anything is written.
-    The copy's row count is checked against the source before any purge; the
-    purge removes only the named paths, and only those this run created. Any
-    failure raises and nothing is removed.
+    An archive that exists already is never written over. The copy's rows are
+    checked against the source, by a digest in which their order plays no part, before any
+    purge; the purge removes only the named paths, and only those this run
+    created. Any failure raises and nothing is removed.
     """
     spark = ws.spark
     q_src, q_dst = qualify(spark, src), qualify(spark, dst)
@@ -34,13 +50,9 @@ def archive(ws: Workspace, src: str, dst: str, purge: Sequence[str] = ()) -> Dat
             raise PermissionError(f"refusing to purge {p}: not created by this run")
 
     source = spark.read.parquet(src)
-    source.write.mode("overwrite").parquet(dst)
+    source.write.mode("errorifexists").parquet(dst)
     copied = spark.read.parquet(dst)
-    # one pass over each side: counts must agree before anything is removed
-    n_src = source.agg(F.count(F.lit(1))).first()[0]
-    n_dst = copied.agg(F.count(F.lit(1))).first()[0]
-    if n_src != n_dst or copied.schema != source.schema:
-        raise RuntimeError(f"archive verification failed: {n_src} source rows, {n_dst} archived")
+    verify_copy(source, copied)
     for p in purge:
         ws.remove(p)
     return copied

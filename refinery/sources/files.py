@@ -2,8 +2,10 @@
 
 Two CSV dialects are used. Files for other readers (``write_csv``) keep
 padding and write NULL as an empty field. Zones that these jobs write and read
-back themselves (``ZONE_CSV_*``) must round-trip exactly, so they also mark
-NULL as ``\\N`` to keep it apart from empty text.
+back themselves (``ZONE_CSV_*``) must round-trip exactly and be read by many
+tasks a file. So they mark NULL as ``\\N``, and in text they write a backslash as
+``\\s`` and line breaks as ``\\n`` and ``\\r``: every record is one line, and no text
+looks like the mark.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
+
+from refinery.operators.rules import qcol
 
 # Header CSV that keeps padding; NULL is an empty field.
 EXACT_CSV_WRITE = {
@@ -32,7 +36,31 @@ EXACT_CSV_READ = {
 }
 # Lossless round trip for zones written and read by the same job.
 ZONE_CSV_WRITE = {**EXACT_CSV_WRITE, "nullValue": "\\N"}
-ZONE_CSV_READ = {**EXACT_CSV_READ, "nullValue": "\\N"}
+ZONE_CSV_READ = {**EXACT_CSV_READ, "multiLine": "false", "nullValue": "\\N"}
+#: Characters of a text and how a zone writes them; backslashes first.
+_ESCAPES = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _replaced(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    texts = {f.name: qcol(f.name) for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    for a, b in pairs:
+        texts = {name: F.replace(c, F.lit(a), F.lit(b)) for name, c in texts.items()}
+    return df.withColumns(texts) if texts else df
+
+
+def to_lines(df: DataFrame) -> DataFrame:
+    """``df`` with texts that hold no line break, as CSV zones store them."""
+    return _replaced(df, _ESCAPES)
+
+
+def from_lines(df: DataFrame) -> DataFrame:
+    """The inverse of ``to_lines``."""
+    return _replaced(df, [(b, a) for a, b in reversed(_ESCAPES)])
+
+
+def read_zone_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What ``write_csv(..., zone=True)`` wrote; large files are split over tasks."""
+    return from_lines(spark.read.options(**ZONE_CSV_READ).schema(schema).csv(path))
 
 
 def read_csv(
@@ -81,7 +109,7 @@ def write_csv(
 
     ``zone=True`` writes the lossless dialect read back by ``create_text_table``.
     """
-    w = df.write.mode(mode).options(**{**(ZONE_CSV_WRITE if zone else EXACT_CSV_WRITE), **options})
+    w = (to_lines(df) if zone else df).write.mode(mode).options(**{**(ZONE_CSV_WRITE if zone else EXACT_CSV_WRITE), **options})
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.rules import qcol
-from refinery.sources.files import ZONE_CSV_READ
+from refinery.sources.files import ZONE_CSV_READ, from_lines, read_zone_csv, to_lines
 
+TEXT_FORM = "refinery.texts_in_lines"  # property of tables over CSV zones
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
@@ -36,8 +37,15 @@ def query(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
     return spark.sql(sql)
 
 
+def _in_lines(spark: SparkSession, name: str) -> bool:
+    """Whether ``create_text_table`` made the table, whose texts are stored without line breaks."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {_check_name(name)}").where(F.col("key") == TEXT_FORM)
+    return not found.isEmpty()
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(_check_name(name))
+    table = spark.table(_check_name(name))
+    return from_lines(table) if _in_lines(spark, name) else table
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -67,7 +75,8 @@ def create_text_table(
 ) -> DataFrame:
     """Typed table over comma-delimited text; with ``header`` the first line of each file is skipped.
 
-    The table reads the zone CSV dialect (padding kept, NULL written as ``\\N``).
+    The table reads the zone CSV dialect (padding kept, NULL written as ``\\N``,
+    one line for each record); ``read_table`` gives its texts as they were.
     """
     _check_name(name)
     if replace:
@@ -76,8 +85,9 @@ def create_text_table(
     opt_sql = ", ".join(f"{k} {_sql_text(v)}" for k, v in opts.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING csv OPTIONS ({opt_sql}) LOCATION {_sql_text(location)}"
+        f" TBLPROPERTIES ('{TEXT_FORM}' = 'true')"
     )
-    return spark.table(name)
+    return read_table(spark, name)
 
 
 def _aligned(df: DataFrame, target: DataFrame) -> DataFrame:
@@ -89,10 +99,14 @@ def _aligned(df: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def _insert(df: DataFrame, name: str, overwrite: bool) -> None:
+    rows = _aligned(df, df.sparkSession.table(_check_name(name)))
+    (to_lines(rows) if _in_lines(df.sparkSession, name) else rows).write.insertInto(name, overwrite=overwrite)
+
+
 def overwrite_table(df: DataFrame, name: str) -> None:
     """Replace a table's rows, keeping its definition; columns bind by position."""
-    target = df.sparkSession.table(_check_name(name))
-    _aligned(df, target).write.insertInto(name, overwrite=True)
+    _insert(df, name, True)
 
 
 def replace_rows(df: DataFrame, name: str, staging: str) -> DataFrame:
@@ -110,8 +124,7 @@ def replace_rows(df: DataFrame, name: str, staging: str) -> DataFrame:
 
 def append_table(df: DataFrame, name: str) -> None:
     """Append rows to an existing table; columns bind by position."""
-    target = df.sparkSession.table(_check_name(name))
-    _aligned(df, target).write.insertInto(name, overwrite=False)
+    _insert(df, name, False)
 
 
 def load_files(spark: SparkSession, path: str, name: str) -> None:
@@ -119,7 +132,7 @@ def load_files(spark: SparkSession, path: str, name: str) -> None:
     target = spark.table(_check_name(name))
     fmt = (spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Provider").select("data_type").first() or [None])[0]
     if fmt == "csv":
-        src = spark.read.options(**ZONE_CSV_READ).schema(target.schema).csv(path)
+        src = read_zone_csv(spark, path, target.schema)
     else:
         src = spark.read.schema(target.schema).format(fmt or "parquet").load(path)
     append_table(src, name)
