@@ -65,6 +65,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as compressed Parquet and read again: as ``cut_lineage``, for large tables."""
+    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex[:12]}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class Workspace:
     """Run-scoped folder holding a job's zones.
