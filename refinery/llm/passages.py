@@ -1,4 +1,11 @@
-"""Removal of passages that repeat, exactly or nearly, across documents."""
+"""Removal of passages that repeat, exactly or nearly, across documents.
+
+The text is seen as overlapping stretches of ``RUN`` words. The MinHash of a
+stretch is the least hash among its runs of ``SEED`` words, so neighbouring
+stretches mostly share it and a document has about one for every seven words.
+Stretches of two documents that collide in it are aligned there and grown to
+where the texts begin to differ; what they have in common then gives their exact Jaccard.
+"""
 
 from __future__ import annotations
 
@@ -7,39 +14,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refinery.llm.components import grouped
-from refinery.llm.texts import WORD, hashes, mix, shingles, windows, words
-from refinery.session import cut_lineage
-
-BANDS, ROWS = 16, 4  # finds a pair at 0.8 Jaccard with probability 0.9998
-_FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)  # odd: each deals hashes in an order of its own
-
-SEED, REACH = 12, 14  # of any REACH neighbouring runs of SEED words one is chosen, by its words alone
-RUN = SEED + REACH - 1  # so runs of this many words have a chosen one in common wherever they stand
-
-
-def _paragraphs(docs: DataFrame, k: int, min_words: int) -> DataFrame:
-    """Lines of at least ``min_words`` words with their digest, band keys and place in the document (line and first word)."""
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = []
-            for doc, text in zip(b["doc_id"], b["text"]):
-                start = 0
-                for i, line in enumerate((text or "").split("\n")):
-                    tokens = words(line)
-                    if len(tokens) >= min_words:
-                        s = shingles(tokens, k)
-                        low = np.concatenate([(_FACTORS[:, None] * part).min(1)[None] for part in np.array_split(s, len(s) // 4096 + 1)]).min(0)
-                        bands = mix(low.reshape(BANDS, ROWS) + np.arange(ROWS, dtype=np.uint64)).sum(1, dtype=np.uint64) ^ np.arange(BANDS, dtype=np.uint64)
-                        rows.append((doc, i, start, len(tokens), len(s), int(mix(s).sum(dtype=np.uint64)) - (1 << 63), bands.view(np.int64)))
-                    start += len(tokens)
-            yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "start", "n_words", "size", "digest", "bands"])
+from refinery.llm.components import components
+from refinery.llm.texts import WORD, hashes, windows, words
+from refinery.session import stored
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, paragraph long, start long, n_words long, size long, digest long, bands array<long>")
+SEED, REACH = 13, 13  # neighbouring seeds of a common stretch adjoin, since SEED isn't below REACH
+RUN = SEED + REACH - 1  # words that two texts must share to have a seed in common wherever they stand
+EDGE = REACH - 1  # most words that a common stretch can have before its first seed or behind its last
 
 
 def _slide(x: np.ndarray, n: int, take: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -53,127 +37,183 @@ def _slide(x: np.ndarray, n: int, take: Callable[[np.ndarray, np.ndarray], np.nd
 
 
 def _lined(text: str | None) -> tuple[list[bytes], np.ndarray]:
-    """The words of a text and the line of each."""
+    """The words of a text and the place at which each line begins; the last is the end of the text."""
     lines = [words(line) for line in (text or "").split("\n")]
-    return [w for line in lines for w in line], np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+    return [w for line in lines for w in line], np.cumsum([0, *map(len, lines)])
 
 
-def _table(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pd.DataFrame]:
-    """One frame of the columns that come in parts; none without parts."""
-    if parts:
-        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts)))))
+def seed_places(h: np.ndarray, lines: np.ndarray, min_words: int) -> np.ndarray:
+    """Places of the least hash in each REACH neighbours of ``h``, and in each line of ``min_words`` words or more."""
+    low = _slide(h, REACH, np.minimum) if len(h) >= REACH else h[:0]
+    chosen = np.zeros(len(h), bool)
+    if len(low):
+        chosen = _slide(np.pad(low, REACH - 1), REACH, np.maximum) == h
+    for a, b in zip(lines, lines[1:]):
+        if min_words <= b - a < RUN:  # longer lines hold a whole stretch
+            chosen[a + np.argmin(h[a : b - SEED + 1])] = True
+    at = np.flatnonzero(chosen)
+    if len(at) > 1:  # one word over and over: seeds that adjoin are enough
+        first = np.flatnonzero(np.r_[True, h[at[1:]] != h[at[:-1]]])
+        at = at[(at - np.repeat(at[first], np.diff(np.r_[first, len(at)]))) % SEED == 0]
+    return at
 
 
-def _seeds(docs: DataFrame) -> DataFrame:
-    """Chosen runs of SEED words: (doc_id, at, seed, inside); ``inside`` is the line that holds all RUN-word runs around it, or -1."""
+def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, at, seed, first): the chosen runs of SEED words; ``first`` is the run's first place in the document."""
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = []
             for doc, text in zip(b["doc_id"], b["text"]):
-                tokens, line = _lined(text)
-                if len(tokens) >= RUN:
+                tokens, lines = _lined(text)
+                if len(tokens) >= SEED and doc == doc:
                     h = windows(hashes(tokens), SEED)
-                    low = _slide(h, REACH, np.minimum)
-                    at = np.flatnonzero(_slide(np.pad(low, REACH - 1), REACH, np.maximum) == h)
-                    first, last = line[np.maximum(at - REACH + 1, 0)], line[np.minimum(at + RUN - 1, len(line) - 1)]
-                    found.append((np.full(len(at), doc), at, h[at].view(np.int64), np.where(first == last, first, -1)))
-            yield from _table(found, ["doc_id", "at", "seed", "inside"])
+                    at = seed_places(h, lines, min_words)
+                    first = np.zeros(len(at), bool)
+                    first[np.unique(h[at], return_index=True)[1]] = True
+                    found.append((np.full(len(at), int(doc)), at, h[at].view(np.int64), first))
+            if found:
+                yield pd.DataFrame(dict(zip(["doc_id", "at", "seed", "first"], map(np.concatenate, zip(*found)))))
 
-    return docs.select("doc_id", "text").mapInPandas(choose, "doc_id long, at long, seed long, inside long")
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(choose, "doc_id long, at int, seed long, first boolean")
 
 
-def _runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """Runs of RUN words that may stand in several documents: (doc_id, at, paragraph, run, whole).
+def _aligned(seeds: DataFrame) -> DataFrame:
+    """Stretches of adjoining seeds that an earlier document has too: (doc_id, origin, start, last, shift).
 
-    ``gone`` holds the lines (doc_id, paragraph) that are removed already. Runs
-    within them are left out; ``whole`` tells that a run has no word of them.
+    ``start`` and ``last`` are the places of the first and last seed; in the
+    document ``origin``, the first that has them, they stand ``shift`` words further.
     """
-    same = Window.partitionBy("seed")
-    shared = lambda seeds: seeds.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)}).where("low < high").drop("low", "high")
-    # Most seeds stand in one document only and go before the first join.
-    left = shared(_seeds(docs)).join(gone.withColumnRenamed("paragraph", "inside"), ["doc_id", "inside"], "left_anti")
-    places = shared(left).groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-    around = places.join(gone.groupBy("doc_id").agg(F.collect_set("paragraph").alias("gone")), "doc_id", "left")
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    shared = seeds.where("first").groupBy("seed").agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("latest"), F.min_by("at", "doc_id").alias("there")).where("origin < latest")
+    found = seeds.select("doc_id", "at", "seed").join(shared.select("seed", "origin", "there"), "seed").where("doc_id > origin").select(
+        "doc_id", "origin", "at", (F.col("there") - F.col("at")).alias("shift"))
+    order = Window.partitionBy("doc_id", "origin", "shift").orderBy("at")
+    new = F.coalesce(F.col("at") - F.lag("at").over(order) > SEED, F.lit(True)).cast("int")
+    numbered = found.withColumn("new", new).withColumn("n", F.sum("new").over(order))
+    return numbered.groupBy("doc_id", "origin", "shift", "n").agg(F.min("at").alias("start"), F.max("at").alias("last")).drop("n")
+
+
+def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Of each seed (doc_id, at): 16-bit hashes of the words before and behind it, nearest first, and how many its line has there."""
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = []
-            for doc, text, at, lost in zip(b["doc_id"], b["text"], b["places"], b["gone"]):
-                tokens, line = _lined(text)
-                h = windows(hashes(tokens), RUN)
-                starts = np.unique(np.asarray(at)[:, None] - np.arange(REACH))
-                starts = starts[(starts >= 0) & (starts < len(h))]
-                before = np.concatenate([[0], np.cumsum(np.isin(line, [] if lost is None else lost))])
-                n = before[starts + RUN] - before[starts]
-                starts, n = starts[n < RUN], n[n < RUN]
-                found.append((np.full(len(starts), doc), starts, line[starts], h[starts].view(np.int64), n == 0))
-            yield from _table(found, ["doc_id", "at", "paragraph", "run", "whole"])
-
-    return docs.select("doc_id", "text").join(around, "doc_id").mapInPandas(cut, "doc_id long, at long, paragraph long, run long, whole boolean")
-
-
-def _inner_repeats(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """Passages of RUN or more words amid other text or across lines, in the columns of ``repeats``.
-
-    A run goes where an earlier document has it too, outside of the lines in
-    ``gone``; so what goes always stays in an earlier place. Neighbouring runs
-    are one passage, as are two with a single changed word between them.
-    """
-    runs = _runs(docs, gone).transform(cut_lineage)
-    firsts = runs.where("whole").groupBy("run").agg(F.min(F.struct("doc_id", "at", "paragraph")).alias("first"))
-    later = runs.join(firsts, "run").where("doc_id > first.doc_id")
-    order = Window.partitionBy("doc_id").orderBy("at")
-    step = lambda c: F.col(c) - F.lag(c).over(order)
-    joined = (step("first.doc_id") == 0) & step("at").between(0, RUN + 1) & step("first.at").between(0, RUN + 1)
-    numbered = later.withColumn("new", F.when(joined, 0).otherwise(1)).withColumn("passage", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    place = lambda doc, at, line: F.struct(
-        F.min(doc).alias("doc_id"), F.min(line).alias("paragraph"), (F.max(at) - F.min(at) + RUN).alias("n_words"), F.min(at).alias("start"))
-    pairs = numbered.groupBy("doc_id", "passage").agg(
-        place("doc_id", "at", "paragraph").alias("copy"), place("first.doc_id", "first.at", "first.paragraph").alias("origin")).transform(cut_lineage)
-    group = F.xxhash64("origin.doc_id", "origin.start", "origin.n_words")
-    row = lambda side, removed: pairs.select(
-        f"{side}.doc_id", f"{side}.paragraph", f"{side}.n_words", group.alias("group_id"), F.col("origin.doc_id").alias("first_doc_id"), F.lit(removed).alias("removed"), f"{side}.start")
-    return row("copy", True).union(row("origin", False).distinct())
-
-
-def repeats(docs: DataFrame, k: int = 5, percent: int = 80, min_words: int = 20) -> DataFrame:
-    """Passages that occur in several documents: (doc_id, paragraph, n_words, group_id, first_doc_id, removed, start).
-
-    A passage is ``n_words`` words from word ``start`` of the document, in line
-    ``paragraph``: a whole line, or a part of the text that may cross lines.
-
-    Paragraphs with equal shingle sets are one class; classes that collide in
-    a MinHash band are verified on their whole sets and grouped by connected
-    components. The first occurrence by document and place stays, the others
-    are marked ``removed``. Short paragraphs and NULL texts have no part in it.
-    In what is left, runs of RUN or more words that an earlier document has too
-    are removed wherever they stand.
-    """
-    found = _paragraphs(docs, k, min_words).transform(cut_lineage)
-    classes = found.groupBy("digest").agg(F.min_by(F.struct("doc_id", "paragraph", "size", "bands"), F.struct("doc_id", "paragraph")).alias("at")).select("digest", "at.*")
-    keys = classes.select(F.explode("bands").alias("key"), F.col("digest").alias("id"), F.col("size").alias("most"))
+            texts = [_lined(t) for t in b["text"]]
+            yield pd.DataFrame({"id": b["doc_id"], "words": [hashes(t).astype("<u2").tobytes() for t, _ in texts], "lines": [x.astype("<i4").tobytes() for _, x in texts]})
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"digest": b["digest"], "items": [shingles(words(t), k).view(np.int64) for t in b["line"]]})
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        wanted = classes.select("digest", "doc_id", "paragraph").join(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "digest", "left_semi")
-        lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("digest", F.get(F.split("text", "\n"), F.col("paragraph").cast("int")).alias("line"))
-        items = lines.mapInPandas(whole, "digest long, items array<long>").transform(cut_lineage)
-        both = pairs.join(items.select(F.col("digest").alias("a"), F.col("items").alias("x")), "a").join(items.select(F.col("digest").alias("b"), F.col("items").alias("y")), "b")
-        return both.withColumn("common", F.size(F.array_intersect("x", "y"))).where(
-            100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
-
-    alike = lambda a, b, most: (100 + percent) * most >= percent * (a + b)
-    linked = grouped(keys, classes.select(F.col("digest").alias("id"), F.col("size").alias("most"), F.col("size").alias("at")), alike, confirm)
-    members = found.drop("bands", "size").join(linked, F.col("digest") == F.col("node"), "left").withColumn("group_id", F.coalesce("component", "digest"))
-    firsts = members.groupBy("group_id").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
-    lines = members.join(firsts, "group_id").select(
-        "doc_id", "paragraph", "n_words", "group_id", F.col("first.doc_id").alias("first_doc_id"), (F.struct("doc_id", "paragraph") != F.col("first")).alias("removed"), "start",
-    ).transform(cut_lineage)
-    return lines.union(_inner_repeats(docs, lines.where("removed").select("doc_id", "paragraph")))
+            rows = []
+            for doc, packed, borders, wanted in zip(b["doc_id"], b["words"], b["lines"], b["places"]):
+                w, lines = np.frombuffer(packed, "<u2").astype(np.int32), np.frombuffer(borders, "<i4")
+                for at in wanted:
+                    end = at + SEED
+                    rows.append((doc, at, w[max(0, at - EDGE) : at][::-1], w[end : end + EDGE], at - lines[np.searchsorted(lines, at, "right") - 1], lines[np.searchsorted(lines, end)] - end))
+            yield pd.DataFrame(rows, columns=["doc_id", "at", "before", "behind", "line_before", "line_behind"])
+
+    listed = places.distinct().groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(number, "id long, words binary, lines binary").dropDuplicates(["id"])
+    return listed.join(texts, F.col("doc_id") == F.col("id")).select("doc_id", "words", "lines", "places").mapInPandas(
+        around, "doc_id long, at int, before array<int>, behind array<int>, line_before int, line_behind int")
+
+
+def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``runs`` grown to where the two texts differ.
+
+    (doc_id, origin, run): ``run`` holds its first word and the word behind its last in both
+    texts (start, end, from, to), and how many words their lines have before and
+    behind it (before, behind; before_there, behind_there).
+    """
+    there = lambda c: (F.col(c) + F.col("shift")).alias("at")
+    places = [runs.select("doc_id", F.col(c).alias("at")) for c in ("start", "last")] + [runs.select(F.col("origin").alias("doc_id"), there(c)) for c in ("start", "last")]
+    known = _surroundings(docs, places[0].union(places[1]).union(places[2]).union(places[3])).transform(stored)
+    side = lambda left: F.struct(F.lit(left).alias("left"), F.col("start" if left else "last").alias("at"))
+    edges = runs.withColumn("side", F.explode(F.array(side(True), side(False)))).select("*", "side.*")
+    own = known.toDF(*[f"own_{c}" for c in known.columns])
+    other = known.toDF(*[f"other_{c}" for c in known.columns])
+    met = edges.join(own, F.expr("doc_id = own_doc_id AND at = own_at")).join(other, F.expr("origin = other_doc_id AND at + shift = other_at"))
+
+    def same(c: str) -> Column:
+        equal = F.zip_with(f"own_{c}", f"other_{c}", lambda x, y: F.coalesce(x == y, F.lit(False)))
+        return F.coalesce(F.nullif(F.array_position(equal, False), F.lit(0)).cast("int") - 1, F.size(equal))
+
+    pick = lambda left, value: F.max(F.when(F.col("left") == left, value))
+    ends = met.groupBy("doc_id", "origin", "shift", "start", "last").agg(
+        pick(True, same("before")).alias("more"), pick(False, same("behind")).alias("further"),
+        *[pick(left, F.col(f"{who}_line_{c}")).alias(f"{who}_{c}") for who in ("own", "other") for left, c in ((True, "before"), (False, "behind"))])
+    start, end = F.col("start") - F.col("more"), F.col("last") + SEED + F.col("further")
+    rest = lambda line, taken: F.greatest(F.col(line) - F.col(taken), F.lit(0))
+    return ends.select("doc_id", "origin", F.struct(
+        start.alias("start"), end.alias("end"), (start + F.col("shift")).alias("from"), (end + F.col("shift")).alias("to"),
+        rest("own_before", "more").alias("before"), rest("own_behind", "further").alias("behind"),
+        rest("other_before", "more").alias("before_there"), rest("other_behind", "further").alias("behind_there")).alias("run"))
+
+
+def copies(docs: DataFrame, k: int = 5, percent: int = 80, min_words: int = 20) -> DataFrame:
+    """Passages that an earlier document has too: (doc_id, start, n_words, origin, from, n_words_there).
+
+    Documents stand in order of ``doc_id``; ``from`` is the place in ``origin``,
+    which is the first document that has the passage and keeps it.
+
+    * Exact runs of RUN or more words go wherever they stand, also across lines.
+      (Where one phrase comes over and over, its last few words can stay.)
+    * Runs with a few other words between them are one passage if the whole
+      has the Jaccard similarity in ``k``-word shingles.
+    * A passage is widened to whole lines if those are still that similar, and
+      then needs only ``min_words`` words.
+
+    NULL texts and rows with a NULL id have no part in it; rows of one id are
+    taken to be copies; an empty table gives no passages.
+    """
+    seeds = _seeds(docs, min_words).transform(stored)
+    runs = _grown(docs, _aligned(seeds).transform(stored)).transform(stored)
+    order = Window.partitionBy("doc_id", "origin").orderBy("run.start", "run.from")
+    last = F.lag("run").over(order)
+    near = lambda a, b: (F.col(f"run.{a}") - last[b]).between(0, EDGE)
+    new = F.when(near("start", "end") & near("from", "to"), 0).otherwise(1)
+    chains = runs.withColumn("new", new).withColumn("n", F.sum("new").over(order)).groupBy("doc_id", "origin", "n").agg(F.array_sort(F.collect_list("run")).alias("runs"))
+
+    def alike(r: Column, common: Column, widened: bool) -> Column:
+        """Whether 100 x common >= percent x union, in shingles of the two stretches."""
+        more = (r["before"] + r["behind"] + r["before_there"] + r["behind_there"]) if widened else F.lit(0)
+        return (100 + percent) * common >= percent * (r["end"] - r["start"] + r["to"] - r["from"] + more - 2 * (k - 1))
+
+    def passage(r: Column, common: Column) -> Column:
+        """The stretch of a run or chain that goes, or NULL."""
+        exact = F.struct(r["start"].alias("start"), r["end"].alias("end"), r["from"].alias("from"), r["to"].alias("to"))
+        whole = F.struct((r["start"] - r["before"]).alias("start"), (r["end"] + r["behind"]).alias("end"), (r["from"] - r["before_there"]).alias("from"), (r["to"] + r["behind_there"]).alias("to"))
+        return F.when(alike(r, common, True) & (whole["end"] - whole["start"] >= min_words), whole).when(alike(r, common, False) & (r["end"] - r["start"] >= RUN), exact)
+
+    runs_, first, final = F.col("runs"), F.col("runs")[0], F.element_at("runs", -1)
+    chain = F.struct(first["start"].alias("start"), final["end"].alias("end"), first["from"].alias("from"), final["to"].alias("to"),
+                     first["before"].alias("before"), final["behind"].alias("behind"), first["before_there"].alias("before_there"), final["behind_there"].alias("behind_there"))
+    shingles = lambda r: F.greatest(r["end"] - r["start"] - (k - 1), F.lit(0))
+    joined = chains.select("doc_id", "origin", runs_, chain.alias("chain"), F.aggregate(runs_, F.lit(0), lambda n, r: n + shingles(r)).alias("common")).select(
+        "doc_id", "origin", runs_, passage(F.col("chain"), F.col("common")).alias("all"))
+    alone = F.filter(F.transform(runs_, lambda r: passage(r, shingles(r))), lambda p: p.isNotNull())
+    return joined.select("doc_id", "origin", F.explode(F.when(F.col("all").isNotNull(), F.array("all")).otherwise(alone)).alias("p")).select(
+        "doc_id", "p.start", (F.col("p.end") - F.col("p.start")).alias("n_words"), "origin", "p.from", (F.col("p.to") - F.col("p.from")).alias("n_words_there"))
+
+
+def repeats(docs: DataFrame, **options) -> DataFrame:
+    """Passages that occur in several documents: (doc_id, start, n_words, group_id, first_doc_id, removed).
+
+    A passage is ``n_words`` words from word ``start`` of the document. Those that
+    ``copies`` finds are ``removed``, their first occurrences stay. Passages
+    that are copies of each other, or overlap in one document, are one group.
+    """
+    found = copies(docs, **options).transform(stored)
+    gone = found.select("doc_id", "start", "n_words", F.col("origin").alias("first_doc_id"), F.lit(True).alias("removed"))
+    kept = found.select(F.col("origin").alias("doc_id"), F.col("from").alias("start"), F.col("n_words_there").alias("n_words"), F.col("origin").alias("first_doc_id"), F.lit(False).alias("removed")).distinct()
+    node = lambda doc, start, n: F.xxhash64(doc, start, n)
+    spans = gone.select("doc_id", "start", "n_words").union(kept.select("doc_id", "start", "n_words")).distinct()
+    order = Window.partitionBy("doc_id").orderBy("start", "n_words")
+    before = F.max(F.struct((F.col("start") + F.col("n_words")).alias("end"), node("doc_id", "start", "n_words").alias("node"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = spans.withColumn("before", before).where("before.end > start").select(F.col("before.node").alias("a"), node("doc_id", "start", "n_words").alias("b"))
+    links = found.select(node("doc_id", "start", "n_words").alias("a"), node("origin", "from", "n_words_there").alias("b")).union(overlaps)
+    rows = gone.union(kept).withColumn("own", node("doc_id", "start", "n_words"))
+    return rows.join(components(links), F.col("own") == F.col("node"), "left").select(
+        "doc_id", "start", "n_words", F.coalesce("component", "own").alias("group_id"), "first_doc_id", "removed")
 
 
 def without_words(text: str, starts: list[int], lengths: list[int]) -> str:
@@ -193,7 +233,7 @@ def without_words(text: str, starts: list[int], lengths: list[int]) -> str:
 
 def without_repeats(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the removed passages; documents that lose all their text go."""
-    gone = repeats(docs, **options).where("removed").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "n_words")).alias("_gone"))
+    gone = copies(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "n_words")).alias("_gone"))
 
     @F.pandas_udf("string")
     def rest(text: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:

@@ -236,6 +236,35 @@ def test_passages_amid_other_text_are_cut(spark):
     assert found == {(1, 60, 51, 1, False), (2, 9, 51, 1, True), (3, 40, 51, 1, True), (4, 15, 51, 1, True)}
 
 
+def common_runs(a: list[str], b: list[str], n: int) -> set[int]:
+    """Places of ``a`` within runs of ``n`` words that ``b`` has too."""
+    there = {tuple(b[i : i + n]) for i in range(len(b) - n + 1)}
+    return {j for i in range(len(a) - n + 1) if tuple(a[i : i + n]) in there for j in range(i, i + n)}
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    r = random.Random(8)
+    some = lambda n: [f"w{r.randrange(3000)}" for _ in range(n)]
+    shared = [some(n) for n in (25, 26, 40, 90)] + [["x"] * 70]
+    ids = [-(2**63), -5, 0, 7, 2**62, *range(100, 150), 2**63 - 1]  # differences of these don't fit in 64 bits
+    texts = {i: [w for part in r.sample(shared, r.randrange(4)) for w in some(r.randrange(30)) + part] + some(r.randrange(1, 40)) for i in ids}
+    # line breaks at random places, and more than one
+    wrapped = {i: "".join(w + r.choice([" "] * 12 + ["\n", "\n\n"]) for w in t) for i, t in texts.items()}
+    table = spark.createDataFrame(list(wrapped.items()), "doc_id long, text string").withColumn("at", F.lit("clash"))
+    gone = {i: set() for i in ids}
+    for row in passages.copies(table).collect():
+        gone[row["doc_id"]] |= set(range(row["start"], row["start"] + row["n_words"]))
+        assert row["origin"] < row["doc_id"]
+    order = sorted(ids)
+    for n, i in enumerate(order):
+        exact = set().union(*[common_runs(texts[i], texts[j], passages.RUN) for j in order[:n]])
+        assert {texts[i][j] for j in exact - gone[i]} <= {"x"} and len(exact - gone[i]) < passages.RUN * 3
+        assert len(gone[i] - exact) <= 0.2 * len(exact) + 10
+    left = {x["doc_id"]: (x["text"] or "").split() for x in passages.without_repeats(table.withColumn("n_chars", F.lit(0).cast("long"))).collect()}
+    assert all(left.get(i, []) == [w for j, w in enumerate(texts[i]) if j not in gone[i]] for i in ids)
+    assert not any(common_runs(left[i], left[j], 40) for i in left for j in left if i < j)
+
+
 def test_perplexity_tells_noise_from_text(spark, docs):
     noise = spark.createDataFrame([(900, "qzxj!vk%" * 40, "en", "s", 0)], COLUMNS)
     table = docs.select("doc_id", "text", "lang", "source", "n_chars").union(noise)
