@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refinery.llm.texts import WORD
+from refinery.llm.texts import WORD, keyed, row_key, unkeyed
 from refinery.session import cut_lineage
 
 SLICES = 4096  # hash slices of a source, from which its fractional repetition is cut
@@ -65,15 +65,14 @@ def mix(docs: DataFrame, key: str = "doc_id", weights: tuple[int, ...] = (5, 2,
 
 def repeat(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents: a row for each whole repetition, and one with the first words for a part."""
-    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    taken = mix(keyed, key="_row", **options).groupBy("_row").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    copies = F.expr("CASE WHEN _taken > 0 THEN sequence(1L, CAST(ceil(_taken / _size) AS BIGINT)) END")
-    rest = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
+    taken = mix(docs.select(row_key(docs).alias("key"), "source", "text"), key="key", **options).groupBy("key").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
+    copies = F.expr("CASE WHEN taken > 0 THEN sequence(1L, CAST(ceil(taken / size) AS BIGINT)) END")
+    rest = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     ends = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"  # cuts a text behind each word
-    begun = F.array_join(F.slice(F.split("text", ends), F.lit(1), rest.cast("int")), "")
-    out = keyed.join(taken, "_row").withColumn("_copy", F.explode(copies))
-    return out.withColumn("text", F.when(rest >= F.col("_size"), F.col("text")).otherwise(begun)).withColumn(
-        "n_chars", F.length("text").cast("long")).select(*docs.columns)
+    text = F.col("row.text")
+    begun = F.array_join(F.slice(F.split(text, ends), F.lit(1), rest.cast("int")), "")
+    out = keyed(docs).join(taken, "key").withColumn("copy", F.explode(copies)).withColumn("begun", F.when(rest >= F.col("size"), text).otherwise(begun))
+    return unkeyed(out, docs.columns, text=F.col("begun"), n_chars=F.length("begun").cast("long"))
 
 
 def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:

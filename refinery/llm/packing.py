@@ -3,43 +3,62 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refinery.session import cut_lineage
+from refinery.session import stored
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
-_STOPS = ".,;:!?"
+#: A word of letters with ASCII marks behind it, if any.
+_PLAIN = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
 
-def _encoder(vocabulary: bytes) -> Callable[[list[str]], list[bytes]]:
-    """A function from words without blanks to their ids, as little-endian 32-bit numbers.
+def _byte_letters() -> dict[int, str]:
+    """The letters by which byte-level tokenizers name bytes: themselves if printable, else those from U+0100 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
-    Plain words, maybe with a stop behind them, go straight to the merges: the
-    tokenizer only lower-cases them and cuts the stop off. All others take its
-    whole way.
+
+def _encoder(vocabulary: bytes) -> tuple[Callable[[list[str]], list[bytes]], int]:
+    """A function from words without blanks to their ids as little-endian numbers, and their bytes: 2 if all ids fit, else 4.
+
+    Words of letters, maybe with marks behind them, go straight to the merges:
+    the tokenizer only lower-cases them and cuts the marks off. All others take
+    its whole way.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary.decode())
-    merges = tokenizer.model
-    whole = lambda ws: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(ws, add_special_tokens=False)]
-    stops = dict(zip(["", *_STOPS], whole(["", *_STOPS])))
+    merges, letters = tokenizer.model, _byte_letters()
+    width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    whole = lambda ws: [np.array(e.ids, f"<u{width}").tobytes() for e in tokenizer.encode_batch_fast(ws, add_special_tokens=False)]
+    marks: dict[str, bytes] = {"": b""}
+
+    def plain(w: str) -> bytes | None:
+        found = _PLAIN.fullmatch(w)
+        if not found:
+            return None
+        core, end = found[1].lower(), found[2]
+        if not core.isascii():
+            if not core.isalpha() or "\u03a3" in w or not is_normalized("NFC", w):  # a sigma's lower case depends on its place
+                return None
+            core = core.encode().decode("latin-1").translate(letters)
+        if end not in marks:
+            marks[end] = whole([end])[0]
+        return b"".join([t.id.to_bytes(width, "little") for t in merges.tokenize(core)]) + marks[end]
 
     def encode(words: list[str]) -> list[bytes]:
-        out: list[bytes | None] = []
-        for w in words:
-            end = w[-1:] if w[-1:] in stops else ""
-            core = (w[:-1] if end else w).lower()
-            plain = w.isascii() and core.isalpha()
-            out.append(b"".join([t.id.to_bytes(4, "little") for t in merges.tokenize(core)]) + stops[end] if plain else None)
+        out = [plain(w) for w in words]
         others = [i for i, x in enumerate(out) if x is None]
         for i in range(0, len(others), 10_000):
             part = others[i : i + 10_000]
@@ -47,17 +66,17 @@ def _encoder(vocabulary: bytes) -> Callable[[list[str]], list[bytes]]:
                 out[at] = x
         return out
 
-    return encode
+    return encode, width
 
 
 @lru_cache(maxsize=1)
-def _words_of(vocabulary: bytes) -> tuple[Callable[[list[str]], list[bytes]], dict[str, bytes]]:
-    """The encoder and the words it has met, kept by a Python worker from task to task."""
-    return _encoder(vocabulary), {}
+def _words_of(vocabulary: bytes) -> tuple[Callable[[list[str]], list[bytes]], int, dict[str, bytes]]:
+    """The encoder, the bytes of an id and the words met so far, kept by a Python worker from task to task."""
+    return *_encoder(vocabulary), {}
 
 
 def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: int = 800_000) -> DataFrame:
-    """(doc_id, source, n_tokens, ids): the ids of each whole text and ``end_id``, as little-endian 32-bit numbers.
+    """(doc_id, source, n_tokens, ids): the ids of each whole text and ``end_id``, as little-endian numbers of one width.
 
     ``vocabulary`` is the content of a lower-casing tokenizer file whose tokens
     span neither blanks nor the border of letters and stops, so the ids of a
@@ -66,8 +85,8 @@ def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: in
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of, known = _words_of(vocabulary)
-        end = end_id.to_bytes(4, "little")
+        ids_of, width, known = _words_of(vocabulary)
+        end = end_id.to_bytes(width, "little")
         for b in batches:
             ids = []
             for text in b["text"]:  # one by one, since a text's words take several times its memory
@@ -77,7 +96,7 @@ def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: in
                 new = list(set(words).difference(known))
                 known.update(zip(new, ids_of(new)))
                 ids.append(b"".join(map(known.__getitem__, words)) + end)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "source": b["source"], "n_tokens": [len(i) // 4 for i in ids], "ids": ids})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "source": b["source"], "n_tokens": [len(i) // width for i in ids], "ids": ids})
 
     return docs.select("doc_id", F.col("source").cast("string"), "text").mapInPandas(encode, "doc_id long, source string, n_tokens long, ids binary")
 
@@ -140,13 +159,13 @@ def pack(tokens: DataFrame, length: int = 2048, window: int = 64, part_tokens: i
         groups = [(q, g) for q, g in docs.groupby("queue", sort=True)]
         share_of = np.array([debts["portion"].get(q, 0.0) for q, _ in groups])
         debt_of = np.array([debts["deficit"].get(q, 0.0) for q, _ in groups])
-        ids = [[np.frombuffer(x, "<u4") for x in g["ids"]] for _, g in groups]
+        ids = [[np.frombuffer(x, f"<u{len(x) // n}") for x, n in zip(g["ids"], g["n_tokens"])] for _, g in groups]
         rows, line = [], 0
         for s, d, start, n in serve([[len(x) for x in q] for q in ids], share_of, debt_of, window * length):
             doc = groups[s][1]["doc_id"].iat[d], groups[s][1]["source"].iat[d]
             while n:
                 take = min(n, length - line % length)
-                rows.append((doc[0], start, take, zlib.crc32(ids[s][d][start : start + take].tobytes()), len(ids[s][d]), key[0] * (1 << 32) + line // length, line % length, doc[1]))
+                rows.append((doc[0], start, take, zlib.crc32(ids[s][d][start : start + take].astype("<u4").tobytes()), len(ids[s][d]), key[0] * (1 << 32) + line // length, line % length, doc[1]))
                 start, n, line = start + take, n - take, line + take
         return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
 
@@ -156,7 +175,7 @@ def pack(tokens: DataFrame, length: int = 2048, window: int = 64, part_tokens: i
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Tokenise and pack; the ids are kept in the shared checkpoint folder between the two."""
     with open(tokenizer_file, "rb") as f:
-        return pack(tokenize(docs, f.read()).transform(cut_lineage))
+        return pack(tokenize(docs, f.read()).transform(stored))
 
 
 def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:

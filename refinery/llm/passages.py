@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.components import components
-from refinery.llm.texts import WORD, hashes, windows, words
+from refinery.llm.texts import WORD, hashes, unkeyed, windows, words
 from refinery.session import stored
 
 SEED, REACH = 13, 13  # neighbouring seeds of a common stretch adjoin, since SEED isn't below REACH
@@ -231,16 +231,23 @@ def without_words(text: str, starts: list[int], lengths: list[int]) -> str:
     return "\n".join(kept)
 
 
-def without_repeats(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the removed passages; documents that lose all their text go."""
-    gone = copies(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "n_words")).alias("_gone"))
+def without_repeats(docs: DataFrame, key: Column | None = None, **options) -> DataFrame:
+    """``docs`` without the passages that an earlier document has; documents that lose all their text go.
+
+    Documents stand in order of ``key``, or of ``doc_id``; those with a NULL or
+    shared one are told apart only by another key, such as ``row_key``.
+    """
+    key = F.col("doc_id") if key is None else key
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    gone = copies(docs.select(key.alias("doc_id"), "text"), **options).groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("start", "n_words")).alias("gone"))
 
     @F.pandas_udf("string")
     def rest(text: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
         return pd.Series([t if t is None or s is None else without_words(t, s, n) for t, s, n in zip(text, starts, lengths)], dtype=object)
 
-    cut = docs.join(gone, F.col("doc_id") == F.col("_id"), "left").withColumn("text", rest("text", "_gone.start", "_gone.n_words"))
-    return cut.where("_id IS NULL OR trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = F.col("left")
+    cut = rows.join(gone, "key", "left").withColumn("left", rest("row.text", "gone.start", "gone.n_words")).where("gone IS NULL OR trim(left) <> ''")
+    return unkeyed(cut, docs.columns, text=left, n_chars=F.length(left).cast("long"))
 
 
 def passages_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,27 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Words are runs of anything but ASCII white space, as bytes.split() cuts them.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(key, row): each row whole, with a hash of all its columns, for tables whose ids may be NULL or shared. Equal rows share a key."""
+    return docs.select(row_key(docs).alias("key"), F.struct(*docs.columns).alias("row"))
+
+
+def row_key(docs: DataFrame) -> Column:
+    return F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in docs.columns])  # a hash alone skips NULLs
+
+
+def unkeyed(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The rows of ``keyed`` in their own columns, some of them changed."""
+    return rows.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in columns])
+
+
 def words(text: str | None, lower: bool = True) -> list[bytes]:
     """Words of a text as UTF-8; ``lower`` folds A-Z only. NULL has none."""
     raw = (text or "").encode("utf-8", "surrogatepass")

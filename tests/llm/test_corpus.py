@@ -297,10 +297,16 @@ def test_rows_with_null_and_shared_ids_stay(spark):
     r = random.Random(7)
     texts = [" ".join("".join(r.choices(["ba", "na", "so", "ti"], k=3)) for _ in range(40)) for _ in range(8)]
     table = spark.createDataFrame([(i, t, "xa", "s", len(t)) for i, t in zip([None, None, 1, 1, 2, 3, 4, 5], texts)] + [(0, texts[7], "xa", "s", 0)], COLUMNS)
-    known = corpus_pipeline.known_language(spark, table, "")
+    clashing = {c: F.lit("clash") for c in ("lang_pred", "own_id", "key", "row", "_row", "copy", "size", "taken", "gone", "left")}
+    known = corpus_pipeline.known_language(spark, table.withColumns(clashing), "")
     assert known.count() == 9
     single = corpus_pipeline.one_of_each_group(spark, known, "")
-    assert sorted((x["doc_id"] or 0, x["text"]) for x in single.collect()) == sorted(zip([0, 0, 1, 1, 2, 3, 4, 0], texts))
+    want = sorted(zip([0, 0, 1, 1, 2, 3, 4, 0], texts))
+    assert sorted((x["doc_id"] or 0, x["text"]) for x in single.collect()) == want
+    whole = corpus_pipeline.without_repeated_passages(spark, single, "")
+    assert sorted((x["doc_id"] or 0, x["text"]) for x in whole.collect()) == want
+    mixed = corpus_pipeline.mixed(spark, whole, "")
+    assert mixed.columns == known.columns and mixed.count() == 8
 
 
 @pytest.mark.parametrize("operator", [near_join.group, passages.repeats, mixing.mix, host_rules.judge, licenses.scan], ids=lambda f: f.__name__)

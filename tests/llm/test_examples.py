@@ -107,3 +107,21 @@ def test_whitening_equals_plain_eigenvectors(spark):
         assert list(own["deviation"]) == [sum((n * int(a) - int(s)) ** 2 for a, s in zip(x[i], sums)) for i in own["vec_id"]]
     assert whitening.whiten(vectors.limit(0)).count() == 0
     assert whitening.whiten(vectors.where("vec_id IN (1, 1001)")).count() == 0
+
+
+def test_words_have_the_ids_of_whole_texts():
+    """Needs a lower-casing byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    import os
+
+    tokenizers = pytest.importorskip("tokenizers")
+    file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+    if not os.path.exists(file):
+        pytest.skip("no vocabulary")
+    from refinery.llm.packing import _encoder
+
+    text = "Plain words, ÜBER-große Wörter... don't 3rd x²y été ΣΟΦΟΣ İstanbul  nbsp a_b *** Ǆ naïve!? l'été's №5 日本語。 😀ok ﬁne ẞ __init__ _x x' 'tis"
+    with open(file, "rb") as f:
+        vocabulary = f.read()
+    encode, width = _encoder(vocabulary)
+    got = np.frombuffer(b"".join(encode(text.split(" "))), f"<u{width}").tolist()
+    assert got == tokenizers.Tokenizer.from_str(vocabulary.decode()).encode(text, add_special_tokens=False).ids
