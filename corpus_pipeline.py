@@ -9,35 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm import language, mixing, near_join, packing, passages
+from refinery.llm.texts import keyed, row_key, unkeyed
 from refinery.session import checkpoint_root
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of each row's whole content as ``doc_id`` and its own id as ``own_id``: ids can be NULL or shared."""
-    return docs.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in docs.columns]))
-
-
-def unkeyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("doc_id", F.col("own_id")).drop("own_id")
+def texts_of(docs: DataFrame) -> DataFrame:
+    """What the operators read, with a key of each row's whole content as ``doc_id``: ids can be NULL or shared."""
+    return docs.select(row_key(docs).alias("doc_id"), "text", "lang", "source")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language is recognised; ``lang`` is filled where it is NULL."""
-    rows = keyed(docs)
-    found = language.identify(rows, language.learn(docs)).where("lang_pred <> 'und'").dropDuplicates(["doc_id"])
-    return unkeyed(rows.join(found.select("doc_id", "lang_pred"), "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))).select(*docs.columns)
+    found = language.identify(texts_of(docs), language.learn(docs)).where("lang_pred <> 'und'").dropDuplicates(["doc_id"])
+    rows = keyed(docs).join(found.select(F.col("doc_id").alias("key"), "lang_pred"), "key")
+    return unkeyed(rows, docs.columns, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
-    rows = keyed(docs)
-    groups = near_join.group(rows, k=5, percent=80).select("doc_id", "component_id").distinct().join(rows.select("doc_id", "own_id").distinct(), "doc_id")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id")).alias("first")).select("first.doc_id")
-    return unkeyed(rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    ids = docs.select(row_key(docs).alias("key"), "doc_id").distinct()
+    groups = near_join.group(texts_of(docs), k=5, percent=80).select(F.col("doc_id").alias("key"), "component_id").distinct().join(ids, "key")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")).select("first.key")
+    return unkeyed(keyed(docs).join(first, "key", "left_semi").dropDuplicates(["key"]), docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return unkeyed(passages.without_repeats(keyed(docs))).select(*docs.columns)
+    """The documents without passages that another one has already."""
+    return passages.without_repeats(docs, row_key(docs))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
