@@ -14,13 +14,14 @@ def _let(value: Column, body) -> Column:
 
 
 def fingerprint(text: Column, k: int = 2, bins: int = 64, tuple_size: int = 2) -> Column:
-    """Signature of a text that follows its edit distance, as ``bins`` blank-separated fields.
+    """Signature of a text that follows its edit distance, as ``bins`` (a power of two) blank-separated fields.
 
     The k-mers are runs of ``k`` words, each numbered by its occurrence in the
-    text. A hash deals them to bins; of each bin the ``tuple_size`` smallest are
-    put back in text order and hashed together. A bin without k-mers gives
-    ``-``. Equal texts have equal fingerprints; NULL counts as empty, and a
-    text of fewer than ``k`` words has one k-mer.
+    text. Their hashes lie on a circle; from each of ``bins`` points on it the next
+    ``tuple_size`` k-mers are taken, put back in text order and hashed together. So
+    short texts fill all fields as well, with tuples that tell their order. Equal texts
+    have equal fingerprints; a text without words, or NULL, has only ``-``; one
+    of fewer than ``k`` words has one k-mer. Beyond 2**24 words positions start anew.
     """
     low = F.lit((1 << _POS) - 1)
 
@@ -30,7 +31,7 @@ def fingerprint(text: Column, k: int = 2, bins: int = 64, tuple_size: int = 2) -
         return F.when(F.size(w) > 0, each).otherwise(F.array().cast("array<bigint>"))
 
     def pack(value: Column, position: Column) -> Column:
-        return value.bitwiseAND(F.lit(-(1 << _POS))).bitwiseOR(position.cast("bigint"))
+        return value.bitwiseAND(F.lit(-(1 << _POS))).bitwiseOR(position.cast("bigint").bitwiseAND(low))
 
     def numbered(s: Column) -> Column:
         """Each k-mer hashed with its occurrence number; ``s`` has equal k-mers side by side."""
@@ -45,16 +46,20 @@ def fingerprint(text: Column, k: int = 2, bins: int = 64, tuple_size: int = 2) -
         return F.sort_array(F.transform(s, one))
 
     def signature(kmer: Column, v: Column) -> Column:
-        bin_of = lambda x: F.pmod(F.shiftright(x, 64 - (bins - 1).bit_length()), F.lit(bins))
-        starts = F.filter(F.transform(v, lambda x, i: F.when((i == 0) | (bin_of(F.get(v, i - 1)) != bin_of(x)), i)), lambda i: i.isNotNull())
+        point = lambda x: F.shiftright(x, 64 - (bins - 1).bit_length()).cast("int") + bins // 2  # rises with x
+        starts = F.filter(F.transform(v, lambda x, i: F.when((i == 0) | (point(F.get(v, i - 1)) != point(x)), i)), lambda i: i.isNotNull())
 
-        def field(i: Column) -> Column:
-            mine = F.filter(F.slice(v, i + 1, tuple_size), lambda x: bin_of(x) == bin_of(F.get(v, i)))
-            places = F.array_sort(F.transform(mine, lambda x: x.bitwiseAND(low).cast("int")))
-            return F.struct(bin_of(F.get(v, i)).alias("b"), F.substring(F.hex(F.xxhash64(F.transform(places, lambda p: F.get(kmer, p)))), -8, 8).alias("h"))
+        def field(i: Column, circle: Column) -> Column:
+            places = F.array_sort(F.transform(F.slice(circle, i + 1, F.least(F.lit(tuple_size), F.size(v))), lambda x: x.bitwiseAND(low).cast("int")))
+            return F.struct(point(F.get(v, i)).alias("at"), F.substring(F.hex(F.xxhash64(F.transform(places, lambda p: F.get(kmer, p)))), -8, 8).alias("h"))
 
-        found = F.map_from_entries(F.transform(starts, field))
-        return _let(found, lambda m: F.array_join(F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda b: F.coalesce(F.get(F.array(m[b.cast("bigint")]), F.lit(0)), F.lit("-"))), " "))
+        def spread(f: Column) -> Column:
+            """Each field at its own point and at those before it that have none."""
+            each = F.transform(f, lambda x, j: F.array_repeat(x["h"], x["at"] - F.when(j == 0, -1).otherwise(F.get(f, j - 1)["at"])))
+            return F.concat(F.flatten(each), F.array_repeat(F.get(f, F.lit(0))["h"], bins - 1 - F.element_at(f, -1)["at"]))
+
+        fields = _let(F.concat(v, F.slice(v, 1, max(tuple_size - 1, 1))), lambda circle: F.transform(starts, lambda i: field(i, circle)))
+        return F.when(F.size(v) == 0, " ".join("-" * bins)).otherwise(F.array_join(_let(fields, spread), " "))
 
     tokens = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     return _let(tokens, lambda w: _let(kmers(w), lambda h: _let(

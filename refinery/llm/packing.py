@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -17,8 +16,7 @@ from pyspark.sql import functions as F
 from refinery.session import stored
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
-#: A word of letters with ASCII marks behind it, if any.
-_PLAIN = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII characters that are neither letters, digits nor blanks
 
 
 def _byte_letters() -> dict[int, str]:
@@ -28,75 +26,73 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
-def _encoder(vocabulary: bytes) -> tuple[Callable[[list[str]], list[bytes]], int]:
-    """A function from words without blanks to their ids as little-endian numbers, and their bytes: 2 if all ids fit, else 4.
+class WordIds(dict):
+    """The ids of words without blanks, as little-endian numbers of ``width`` bytes: 2 if all ids fit, else 4.
 
     Words of letters, maybe with marks behind them, go straight to the merges:
-    the tokenizer only lower-cases them and cuts the marks off. All others take
-    its whole way.
+    the tokenizer only lower-cases them and cuts the marks off, so the many
+    forms of a word are merged once. All others take the tokenizer's whole way.
     """
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary.decode())
-    merges, letters = tokenizer.model, _byte_letters()
-    width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-    whole = lambda ws: [np.array(e.ids, f"<u{width}").tobytes() for e in tokenizer.encode_batch_fast(ws, add_special_tokens=False)]
-    marks: dict[str, bytes] = {"": b""}
-
-    def plain(w: str) -> bytes | None:
-        found = _PLAIN.fullmatch(w)
-        if not found:
-            return None
-        core, end = found[1].lower(), found[2]
-        if not core.isascii():
-            if not core.isalpha() or "\u03a3" in w or not is_normalized("NFC", w):  # a sigma's lower case depends on its place
-                return None
-            core = core.encode().decode("latin-1").translate(letters)
-        if end not in marks:
-            marks[end] = whole([end])[0]
-        return b"".join([t.id.to_bytes(width, "little") for t in merges.tokenize(core)]) + marks[end]
 
-    def encode(words: list[str]) -> list[bytes]:
-        out = [plain(w) for w in words]
-        others = [i for i, x in enumerate(out) if x is None]
-        for i in range(0, len(others), 10_000):
-            part = others[i : i + 10_000]
-            for at, x in zip(part, whole([words[j] for j in part])):
-                out[at] = x
-        return out
+    def __init__(self, vocabulary: bytes):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
+        self.merges, self.letters = self.tokenizer.model, _byte_letters()
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.cores: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._plain(word) or self._whole(word)
+        return ids
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
+
+    def _plain(self, word: str) -> bytes | None:
+        core = word.rstrip(_MARKS)
+        if not core.isalpha() or not word.isascii() and ("\u03a3" in word or not is_normalized("NFC", word)):
+            return None  # a capital sigma's lower case depends on its place
+        marks, core = word[len(core) :], core.lower()
+        ids = self.cores.get(core)
+        if ids is None:
+            if not core.isalpha():
+                return None
+            named = core if core.isascii() else core.encode().decode("latin-1").translate(self.letters)
+            ids = self.cores[core] = b"".join([t.id.to_bytes(self.width, "little") for t in self.merges.tokenize(named)])
+        return ids + self[marks] if marks else ids
 
-    return encode, width
+    def forget(self, most: int) -> None:
+        """Drops all words once there are more than ``most``."""
+        if len(self) + len(self.cores) > most:
+            self.clear()
+            self.cores.clear()
 
 
-@lru_cache(maxsize=1)
-def _words_of(vocabulary: bytes) -> tuple[Callable[[list[str]], list[bytes]], int, dict[str, bytes]]:
-    """The encoder, the bytes of an id and the words met so far, kept by a Python worker from task to task."""
-    return *_encoder(vocabulary), {}
+#: Kept by a Python worker from task to task.
+_words_of = lru_cache(maxsize=1)(WordIds)
 
 
-def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: int = 800_000) -> DataFrame:
+def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: int = 1_200_000) -> DataFrame:
     """(doc_id, source, n_tokens, ids): the ids of each whole text and ``end_id``, as little-endian numbers of one width.
 
     ``vocabulary`` is the content of a lower-casing tokenizer file whose tokens
-    span neither blanks nor the border of letters and stops, so the ids of a
+    span neither blanks nor the border of letters and marks, so the ids of a
     text are those of its blank-separated words; each worker remembers about
-    ``remembered`` words. NULL texts have only ``end_id``.
+    ``remembered`` words and their forms. NULL texts have only ``end_id``.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of, width, known = _words_of(vocabulary)
-        end = end_id.to_bytes(width, "little")
+        known = _words_of(vocabulary)
+        end = end_id.to_bytes(known.width, "little")
         for b in batches:
             ids = []
             for text in b["text"]:  # one by one, since a text's words take several times its memory
                 words = (text or "").replace("\n", " ").split(" ")
-                if len(known) > remembered:
-                    known.clear()
-                new = list(set(words).difference(known))
-                known.update(zip(new, ids_of(new)))
+                known.forget(remembered)
                 ids.append(b"".join(map(known.__getitem__, words)) + end)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "source": b["source"], "n_tokens": [len(i) // width for i in ids], "ids": ids})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "source": b["source"], "n_tokens": [len(i) // known.width for i in ids], "ids": ids})
 
     return docs.select("doc_id", F.col("source").cast("string"), "text").mapInPandas(encode, "doc_id long, source string, n_tokens long, ids binary")
 

@@ -98,8 +98,11 @@ def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            texts = [_lined(t) for t in b["text"]]
-            yield pd.DataFrame({"id": b["doc_id"], "words": [hashes(t).astype("<u2").tobytes() for t, _ in texts], "lines": [x.astype("<i4").tobytes() for _, x in texts]})
+            rows = []
+            for doc, text in zip(b["doc_id"], b["text"]):  # one by one, since a text's words take many times its memory
+                tokens, lines = _lined(text)
+                rows.append((doc, hashes(tokens).astype("<u2").tobytes(), lines.astype("<i4").tobytes()))
+            yield pd.DataFrame(rows, columns=["id", "words", "lines"])
 
     def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

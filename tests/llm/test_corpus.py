@@ -137,6 +137,51 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert got[0] == got[4] == got[5] == 1 and got[3] == 0 and got[1] > 0.6 and got[2] < got[0]
 
 
+def plain_fingerprint(text: str, bins: int = 64) -> str:
+    """The definition word by word, with pairs of words and tuples of two."""
+    import xxhash
+
+    def h(*values) -> int:
+        seed = 42
+        for v in values:
+            raw = v.encode() if isinstance(v, str) else v[0].to_bytes(v[1], "little", signed=True)
+            seed = xxhash.xxh64_intdigest(raw, seed)
+        return seed - (seed >> 63 << 64)
+
+    w = text.split()
+    if not w:
+        return " ".join("-" * bins)
+    kmers = [h(*w[i : i + 2]) for i in range(max(1, len(w) - 1))]
+    seen, circle = {}, []
+    for place, x in enumerate(kmers):
+        seen[x >> 24] = seen.get(x >> 24, -1) + 1
+        circle.append((h((x >> 24, 8), (seen[x >> 24], 4)) >> 24 << 24, place))
+    circle.sort()
+    fields = []
+    for b in range(bins):
+        start = next((i for i, (x, _) in enumerate(circle) if x >= (b - bins // 2) << 58), 0)
+        places = sorted({circle[(start + j) % len(circle)][1] for j in range(2)})
+        fields.append(f"{h(*[(kmers[p], 8) for p in places]) & 0xFFFFFFFF:08X}")
+    return " ".join(fields)
+
+
+def test_fingerprints_equal_their_definition(spark):
+    r = random.Random(9)
+    texts = ["", "one", "a b", "a a a a a", "a b a b a b c", *[" ".join(r.choices("abcdefgh", k=n)) for n in (7, 40, 400)], *[" ".join(f"w{r.randrange(900)}" for _ in range(n)) for n in (9, 64, 700)]]
+    got = {x["t"]: x["f"] for x in fingerprints.add_fingerprints(spark.createDataFrame([(t,) for t in texts], "t string"), f="t").collect()}
+    assert got == {t: plain_fingerprint(t) for t in texts}
+
+
+@pytest.mark.parametrize("n", [30, 60, 120])
+def test_moved_halves_are_told_in_short_texts(spark, n):
+    r = random.Random(n)
+    texts = [[f"w{r.randrange(5000)}" for _ in range(n)] for _ in range(40)]
+    df = spark.createDataFrame([(" ".join(w), " ".join(w[n // 2 :] + w[: n // 2]), " ".join(w[: n // 3] + ["new"] + w[n // 3 :])) for w in texts], "a string, b string, c string")
+    prints = fingerprints.add_fingerprints(df, x="a", y="b", z="c")
+    moved, grown = prints.select(*[F.avg(fingerprints.likeness(F.col("x"), F.col(c))) for c in "yz"]).first()
+    assert moved <= 0.5 and grown >= 0.75
+
+
 def test_text_stats_and_host_verdicts(docs):
     assert host_rules.text_stats("a b c a b c #\na b\na b") == (11, 11, 1, 1, 6)
     assert host_rules.text_stats(None) == (0, 0, 0, 0, 0)

@@ -117,11 +117,11 @@ def test_words_have_the_ids_of_whole_texts():
     file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
     if not os.path.exists(file):
         pytest.skip("no vocabulary")
-    from refinery.llm.packing import _encoder
+    from refinery.llm.packing import WordIds
 
     text = "Plain words, ÜBER-große Wörter... don't 3rd x²y été ΣΟΦΟΣ İstanbul  nbsp a_b *** Ǆ naïve!? l'été's №5 日本語。 😀ok ﬁne ẞ __init__ _x x' 'tis"
     with open(file, "rb") as f:
         vocabulary = f.read()
-    encode, width = _encoder(vocabulary)
-    got = np.frombuffer(b"".join(encode(text.split(" "))), f"<u{width}").tolist()
+    known = WordIds(vocabulary)
+    got = np.frombuffer(b"".join([known[w] for w in text.split(" ")]), f"<u{known.width}").tolist()
     assert got == tokenizers.Tokenizer.from_str(vocabulary.decode()).encode(text, add_special_tokens=False).ids
