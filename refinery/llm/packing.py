@@ -70,8 +70,10 @@ class WordIds(dict):
             self.cores.clear()
 
 
-#: Kept by a Python worker from task to task.
-_words_of = lru_cache(maxsize=1)(WordIds)
+@lru_cache(maxsize=1)
+def _words_of(vocabulary: bytes) -> WordIds:
+    """Kept by a Python worker from task to task."""
+    return WordIds(vocabulary)
 
 
 def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: int = 1_200_000) -> DataFrame:

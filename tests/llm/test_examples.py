@@ -109,7 +109,7 @@ def test_whitening_equals_plain_eigenvectors(spark):
     assert whitening.whiten(vectors.where("vec_id IN (1, 1001)")).count() == 0
 
 
-def test_words_have_the_ids_of_whole_texts():
+def test_words_have_the_ids_of_whole_texts(spark):
     """Needs a lower-casing byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     import os
 
@@ -117,11 +117,14 @@ def test_words_have_the_ids_of_whole_texts():
     file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
     if not os.path.exists(file):
         pytest.skip("no vocabulary")
-    from refinery.llm.packing import WordIds
+    from refinery.llm.packing import tokenize
 
-    text = "Plain words, ÜBER-große Wörter... don't 3rd x²y été ΣΟΦΟΣ İstanbul  nbsp a_b *** Ǆ naïve!? l'été's №5 日本語。 😀ok ﬁne ẞ __init__ _x x' 'tis"
+    odd = "Plain words, ÜBER-große Wörter... don't 3rd x²y été ΣΟΦΟΣ σοφος İstanbul  nbsp a_b *** Ǆ naïve!? l'été's №5 日本語。 😀ok ﬁne ẞ __init__ _x x' 'tis"
+    texts = [odd, None, "", " \n ", "line\nbreak\ttab", "word " * 50_000, odd.upper()]
     with open(file, "rb") as f:
         vocabulary = f.read()
-    known = WordIds(vocabulary)
-    got = np.frombuffer(b"".join([known[w] for w in text.split(" ")]), f"<u{known.width}").tolist()
-    assert got == tokenizers.Tokenizer.from_str(vocabulary.decode()).encode(text, add_special_tokens=False).ids
+    plain = tokenizers.Tokenizer.from_str(vocabulary.decode())
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    for r in tokenize(docs, vocabulary).collect():
+        want = plain.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids + [1]
+        assert r["n_tokens"] == len(want) and np.frombuffer(r["ids"], f"<u{len(r['ids']) // len(want)}").tolist() == want
