@@ -6,6 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from threading import Timer
 from unicodedata import is_normalized
 
 import numpy as np
@@ -41,7 +42,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.merges, self.letters = self.tokenizer.model, _byte_letters()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.cores: dict[str, bytes] = {}
+        self.idle: Timer | None = None
 
     def __missing__(self, word: str) -> bytes:
         ids = self[word] = self._plain(word) or self._whole(word)
@@ -54,20 +55,21 @@ class WordIds(dict):
         core = word.rstrip(_MARKS)
         if not core.isalpha() or not word.isascii() and ("\u03a3" in word or not is_normalized("NFC", word)):
             return None  # a capital sigma's lower case depends on its place
-        marks, core = word[len(core) :], core.lower()
-        ids = self.cores.get(core)
-        if ids is None:
-            if not core.isalpha():
-                return None
-            named = core if core.isascii() else core.encode().decode("latin-1").translate(self.letters)
-            ids = self.cores[core] = b"".join([t.id.to_bytes(self.width, "little") for t in self.merges.tokenize(named)])
-        return ids + self[marks] if marks else ids
-
-    def forget(self, most: int) -> None:
-        """Drops all words once there are more than ``most``."""
-        if len(self) + len(self.cores) > most:
-            self.clear()
-            self.cores.clear()
+        marks, low = word[len(core) :], core.lower()
+        if marks or low != word:
+            return self[low] + self[marks] if marks else self[low]
+        named = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return b"".join([t.id.to_bytes(self.width, "little") for t in self.merges.tokenize(named)])
+
+    def busy(self) -> None:
+        if self.idle:
+            self.idle.cancel()
+
+    def rest(self, seconds: float = 4.0) -> None:
+        """Drops all words if no task comes in time, since a Python worker lives on for other work."""
+        self.idle = Timer(seconds, self.clear)
+        self.idle.daemon = True
+        self.idle.start()
 
 
 @lru_cache(maxsize=1)
@@ -76,25 +78,28 @@ def _words_of(vocabulary: bytes) -> WordIds:
     return WordIds(vocabulary)
 
 
-def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: int = 1_200_000) -> DataFrame:
+def tokenize(docs: DataFrame, vocabulary: bytes, end_id: int = 1, remembered: int = 1_000_000) -> DataFrame:
     """(doc_id, source, n_tokens, ids): the ids of each whole text and ``end_id``, as little-endian numbers of one width.
 
     ``vocabulary`` is the content of a lower-casing tokenizer file whose tokens
     span neither blanks nor the border of letters and marks, so the ids of a
     text are those of its blank-separated words; each worker remembers about
-    ``remembered`` words and their forms. NULL texts have only ``end_id``.
+    ``remembered`` words until it has been idle for some seconds. NULL texts have only ``end_id``.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _words_of(vocabulary)
+        known.busy()
         end = end_id.to_bytes(known.width, "little")
         for b in batches:
             ids = []
             for text in b["text"]:  # one by one, since a text's words take several times its memory
                 words = (text or "").replace("\n", " ").split(" ")
-                known.forget(remembered)
+                if len(known) > remembered:
+                    known.clear()
                 ids.append(b"".join(map(known.__getitem__, words)) + end)
             yield pd.DataFrame({"doc_id": b["doc_id"], "source": b["source"], "n_tokens": [len(i) // known.width for i in ids], "ids": ids})
+        known.rest()
 
     return docs.select("doc_id", F.col("source").cast("string"), "text").mapInPandas(encode, "doc_id long, source string, n_tokens long, ids binary")
 
