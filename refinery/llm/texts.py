@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,13 @@ def unkeyed(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame
     return rows.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in columns])
 
 
+def portions(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The rows of Arrow batches, few at a time: what is made of a text takes several times its memory."""
+    for b in batches:
+        for i in range(0, len(b), rows):
+            yield b.iloc[i : i + rows]
+
+
 def words(text: str | None, lower: bool = True) -> list[bytes]:
     """Words of a text as UTF-8; ``lower`` folds A-Z only. NULL has none."""
     raw = (text or "").encode("utf-8", "surrogatepass")
