@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.components import grouped
-from refinery.llm.texts import mix, portions, shingles, words
+from refinery.llm.texts import mix, portions, shingle_set
 from refinery.session import cut_lineage
 
 GROUPS = 32
@@ -26,7 +26,7 @@ def frequencies(docs: DataFrame, k: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(2**CELLS, np.int64)
         for b in portions(batches):
-            total += np.bincount(np.concatenate([_cell(shingles(words(t), k)) for t in b["text"]]), minlength=2**CELLS)
+            total += np.bincount(np.concatenate([_cell(shingle_set(t, k)) for t in b["text"]]), minlength=2**CELLS)
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
@@ -50,7 +50,7 @@ def _sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in portions(batches):
-            sets = [shingles(words(t), k) for t in b["text"]]
+            sets = [shingle_set(t, k) for t in b["text"]]
             counts = np.array([np.bincount((mix(s) % np.uint64(GROUPS)).astype(int), minlength=GROUPS) for s in sets]).reshape(-1, GROUPS)
             packed = (np.minimum(counts, 2**_BITS - 1).reshape(-1, GROUPS // 4, 4) << np.arange(0, 4 * _BITS, _BITS)).sum(2)
             out = pd.DataFrame(packed, columns=_COUNTS)
@@ -99,11 +99,11 @@ def verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFra
     """The pairs (a, b) of documents whose whole shingle sets have the Jaccard similarity."""
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        left = lru_cache(256)(lambda text: shingle_set(text, k))  # a hub's text comes with each of its pairs
         for p in portions(batches):
-            left = {t: shingles(words(t), k) for t in set(p["x"])}  # a hub's text comes with each of its pairs
             keep = []
             for x, y in zip(p["x"], p["y"]):
-                u, v = left[x], shingles(words(y), k)
+                u, v = left(x), shingle_set(y, k)
                 common = len(np.intersect1d(u, v, assume_unique=True))
                 keep.append(100 * common >= percent * (len(u) + len(v) - common))
             yield p.loc[keep, ["a", "b"]]

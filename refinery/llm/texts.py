@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -69,3 +70,53 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
+
+
+_BASE = 0x9E3779B97F4A7C15
+_BLANK = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
+_CODE = np.arange(1, 257, dtype=np.uint64)  # of each byte, with A-Z as a-z
+_CODE[65:91] += np.uint64(32)
+
+
+@lru_cache(maxsize=24)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, for 2**bits places."""
+    rising = lambda b: np.cumprod(np.r_[np.uint64(1), np.full(2**bits - 1, b, np.uint64)], dtype=np.uint64)
+    return rising(_BASE), rising(pow(_BASE, -1, 2**64))
+
+
+def word_hashes(text: str | None, stretch: int = 1 << 20) -> np.ndarray:
+    """Hashes of the lower-cased words of a text, in order; as ``hashes(words(text))`` but for all words at once.
+
+    A word's hash is a polynomial in its bytes, which running sums over the
+    text give. Long texts are taken in stretches that end at a blank.
+    """
+    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    found = [np.empty(0, np.uint64)]
+    while len(raw):
+        part = raw[:stretch]
+        if len(part) < len(raw):
+            blanks = np.flatnonzero(_BLANK[part])
+            part = part[: blanks[-1] + 1] if len(blanks) else raw  # one word longer than a stretch
+        blank = np.ones(len(part) + 2, bool)
+        blank[1:-1] = _BLANK[part]
+        edges = np.flatnonzero(blank[1:] != blank[:-1])
+        start, end = edges[::2], edges[1::2]
+        power, inverse = _powers(max(1, (len(part) - 1).bit_length()))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_CODE[part] * power[: len(part)], out=sums[1:])
+        if len(start):
+            found.append(mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64)))
+        raw = raw[len(part) :]
+    return np.concatenate(found)
+
+
+def shingle_set(text: str | None, k: int) -> np.ndarray:
+    """Sorted distinct hashes of a text's k-word shingles; a shorter text forms one shingle, one without words none."""
+    h = word_hashes(text)
+    if not len(h):
+        return h
+    s = np.sort(windows(h, min(k, len(h))))  # np.unique takes several times as long
+    first = np.ones(len(s), bool)
+    np.not_equal(s[1:], s[:-1], out=first[1:])
+    return s[first]

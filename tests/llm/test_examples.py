@@ -128,3 +128,15 @@ def test_words_have_the_ids_of_whole_texts(spark):
     for r in tokenize(docs, vocabulary).collect():
         want = plain.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids + [1]
         assert r["n_tokens"] == len(want) and np.frombuffer(r["ids"], f"<u{len(r['ids']) // len(want)}").tolist() == want
+
+
+def test_word_hashes_tell_words_apart():
+    from refinery.llm import texts
+
+    text = "One two\tTWO  tw o \u00e4 \u00c4 two\n\nthree\x0bone x\u2003y " + "long" * 20 + " end"
+    words = texts.words(text)
+    for stretch in (7, 30, 1 << 20):
+        h = texts.word_hashes(text, stretch).tolist()
+        assert len(h) == len(words) and all((a == b) == (x == y) for a, x in zip(h, words) for b, y in zip(h, words))
+    assert not len(texts.word_hashes(None)) and not len(texts.word_hashes(" \n"))
+    assert len(np.unique(texts.word_hashes(" ".join(map(str, range(200_000)))))) == 200_000
