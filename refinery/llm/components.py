@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.session import cut_lineage
+from refinery.session import cut_lineage, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def grouped(keys: DataFrame, points: DataFrame, possible: Callable[[Column, Colu
     of one key that are still in different components are compared, each with each.
     """
     found = None
-    keys = keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").select("key", "id", "most").transform(cut_lineage)
+    keys = keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").select("key", "id", "most").transform(stored)
     for i in range(stars + 1):
         members = keys.withColumn("part", F.col("id")) if found is None else keys.join(
             found, F.col("id") == F.col("node"), "left").select("key", "id", "most", F.coalesce("component", "id").alias("part"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.components import grouped
 from refinery.llm.texts import mix, portions, shingle_set
-from refinery.session import cut_lineage
+from refinery.session import stored
 
 GROUPS = 32
 CELLS = 18  # bits of a shingle's hash that choose the cell in which it is counted
@@ -73,7 +73,7 @@ def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     on their whole sets. Texts without words link with nothing; repeated ids are
     one node; an empty table gives an empty result.
     """
-    sets = _sets(docs, k, percent).transform(cut_lineage)
+    sets = _sets(docs, k, percent).transform(stored)
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
     first = filled.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
