@@ -20,7 +20,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from refinery.plans import customers, employee_repair, landing, payroll, retail, staff, transactions, words
+from refinery.plans import customer_base, customers, employee_repair, landing, payroll, retail, shoppers, staff, transactions, words
 
 JOBS = {
     "retail_warehouse": retail.warehouse_query,
@@ -44,6 +44,14 @@ JOBS = {
     "monthly_transaction_summary": transactions.monthly_summary_query,
     "customer_merge": customers.merge_query,
     "customer_merge_quality_report": customers.merge_report_query,
+    "customer_overview": customer_base.overview_query,
+    "customer_retention": customer_base.retention_query,
+    "customer_mailing_list": shoppers.mailing_list_query,
+    "customer_duplicate_accounts": shoppers.duplicate_accounts_query,
+    "customer_location_history": shoppers.location_history_query,
+    "customer_segmentation": shoppers.segmentation_query,
+    "products_bought_together": shoppers.bought_together_query,
+    "transaction_revenue_risk": shoppers.revenue_risk_query,
     "staff_csv_cleanse": staff.staff_csv_cleanse_query,
     "word_count": words.word_count_query,
     "word_count_merge": words.word_count_merge_query,

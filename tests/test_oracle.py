@@ -8,7 +8,9 @@ import os
 import pytest
 
 from compare import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
-from refinery.plans import customers, employee_repair, landing, live_sales, payroll, retail, sales_cleanse, sales_updates, staff, transactions, words
+from refinery.plans import (
+    customer_base, customers, employee_repair, landing, live_sales, payroll, retail, sales_cleanse, sales_updates, shoppers, staff, transactions, words,
+)
 
 CASES = [
     ("retail_warehouse", retail.warehouse_query, retail.RETAIL_WAREHOUSE_SQL),
@@ -53,6 +55,14 @@ CASES = [
     ("retail_sales_cleanse", sales_cleanse.retail_sales_cleanse_query, sales_cleanse.RETAIL_SALES_CLEANSE_SQL),
     ("category_growth_report", sales_cleanse.category_growth_query, sales_cleanse.CATEGORY_GROWTH_SQL),
     ("customer_merge_reconciliation", customers.reconciliation_query, customers.CUSTOMER_MERGE_RECONCILIATION_SQL),
+    ("customer_mailing_list", shoppers.mailing_list_query, shoppers.CUSTOMER_MAILING_LIST_SQL),
+    ("customer_duplicate_accounts", shoppers.duplicate_accounts_query, shoppers.CUSTOMER_DUPLICATE_ACCOUNTS_SQL),
+    ("customer_location_history", shoppers.location_history_query, shoppers.CUSTOMER_LOCATION_HISTORY_SQL),
+    ("customer_segmentation", shoppers.segmentation_query, shoppers.CUSTOMER_SEGMENTATION_SQL),
+    ("products_bought_together", shoppers.bought_together_query, shoppers.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("transaction_revenue_risk", shoppers.revenue_risk_query, shoppers.TRANSACTION_REVENUE_RISK_SQL),
+    ("customer_overview", customer_base.overview_query, customer_base.CUSTOMER_OVERVIEW_SQL),
+    ("customer_retention", customer_base.retention_query, customer_base.CUSTOMER_RETENTION_SQL),
     ("employee_null_columns", payroll.null_columns_query, payroll.EMPLOYEE_NULL_COLUMNS_SQL),
 ]
 
