@@ -220,6 +220,23 @@ def test_main_text_leaves_boilerplate():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_neighbours_correct_wrongly_scored_blocks():
+    text = "A paragraph with quite some text in it, as articles have, and no link."
+    page = f"""<body class=has-sidebar><div><p>{text}</p><p><a href=/r>See the report</a></p><p>{text}</p><p class="notice">We changed our terms, so please read them again.</p></div>
+      <ul><li><a href=/>Home page</a><li><a href=/n>All the news</a><li>Open today<li><a href=/c>Contact us</a><li><a href=/p>Privacy</a></ul>"""
+    alone = {b[0]: b[3] > b[2] for b in main_text.blocks(page)}
+    assert not alone["See the report"] and alone["Open today"]
+    assert main_text.main_text(page) == f"{text}\nSee the report\n{text}"
+
+
+def test_stray_quotes_and_unended_markup():
+    page = """<p class=it's>It's here</p><p title="a > b" data-x='"'>And "there"</p><p>1 < 2 <!-- no end <p>Not this"""
+    assert main_text.main_text(page) == 'It\'s here\nAnd "there"\n1 < 2'
+    assert main_text.main_text("<p>Text<a href='x") == "Text"
+    many = "".join(f"<div><p>Paragraph {i} of a very long page with <a href=x>links</a></p>" for i in range(20_000))
+    assert main_text.main_text(many).count("\n") == 19_999
+
+
 def test_minimum_cut_equals_enumeration():
     r = random.Random(1)
     for _ in range(30):
