@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -62,11 +62,11 @@ def learn(docs: DataFrame, per_language: int = 2000) -> dict[str, np.ndarray]:
     return {k: np.array([g for _, g in sorted(v)], np.int64).view(np.uint64) for k, v in sorted(found.items())}
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """``docs`` (doc_id, text) with lang_pred and score.
+def judge(profiles: dict[str, np.ndarray]) -> Callable[[str | None], tuple[str, float]]:
+    """A function that gives a text's language and score.
 
     The language whose profile has the smallest out-of-place distance wins;
-    equal distances go to the first name. ``score`` is the share of the
+    equal distances go to the first name. The score is the share of the
     largest possible distance that the text stays below. Texts without a
     letter, and every text if nothing was learned, are ``und`` with score 0.
     """
@@ -88,6 +88,13 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
         best = int(np.argmin(far))
         return names[best], 1.0 - float(far[best]) / (PROFILE * len(own))
 
+    return one
+
+
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+    """(doc_id, lang_pred, score) for each row of ``docs``, repeated rows included; see ``judge``."""
+    one = judge(profiles)
+
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             got = [one(t) for t in b["text"]]
@@ -96,6 +103,17 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
 
 
+def language_of(text: str, profiles: dict[str, np.ndarray]) -> Column:
+    """The language of a text column, for rows that stay where they are with all their columns."""
+    one = judge(profiles)
+
+    def predict(texts: pd.Series) -> pd.Series:
+        return pd.Series([one(t)[0] for t in texts], dtype=object)
+
+    # Spark would run a deterministic function twice where its result is both filtered and kept.
+    return F.pandas_udf(predict, "string").asNondeterministic()(text)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 

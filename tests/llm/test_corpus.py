@@ -209,6 +209,8 @@ def test_languages_on_held_out_texts(spark):
     table = spark.createDataFrame(rows + [(99, None, None, None, None), (98, "12 !", "xa", None, None)], COLUMNS)
     got = {x["doc_id"]: x["lang_pred"] for x in language.identify(table, language.learn(table.where("doc_id < 40"))).collect()}
     assert all(got[i] == lang for i, _, lang, *_ in rows) and got[99] == got[98] == "und"
+    in_place = table.select("doc_id", language.language_of("text", language.learn(table.where("doc_id < 40"))).alias("found")).where("found <> 'und'")
+    assert {x["doc_id"]: x["found"] for x in in_place.collect()} == {i: lang for i, lang in got.items() if lang != "und"}
 
 
 def test_main_text_leaves_boilerplate():
