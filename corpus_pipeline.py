@@ -20,9 +20,9 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language is recognised; ``lang`` is filled where it is NULL."""
-    found = language.identify(texts_of(docs), language.learn(docs)).where("lang_pred <> 'und'").dropDuplicates(["doc_id"])
-    rows = keyed(docs).join(found.select(F.col("doc_id").alias("key"), "lang_pred"), "key")
-    return unkeyed(rows, docs.columns, lang=F.coalesce("row.lang", "lang_pred"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    found = rows.select("row", language.language_of("row.text", language.learn(docs)).alias("lang_pred")).where("lang_pred <> 'und'")
+    return unkeyed(found, docs.columns, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
