@@ -6,6 +6,7 @@ import math
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 pytest.importorskip("refinery.llm")
@@ -336,6 +337,20 @@ def test_perplexity_tells_noise_from_text(spark, docs):
     assert not got[900] and sum(got[i] for i in range(60)) >= 55
 
 
+def test_trusted_texts_all_count_but_never_for_themselves(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "_discounts", lambda level: np.array([0, 0.5, 1, 1.4]))  # they'd differ slightly without one text
+    r = random.Random(9)
+    words = ["".join(r.choices("abcdefgh", k=r.randint(2, 6))) for _ in range(300)]
+    rows = [(i, " ".join(r.choices(words, k=120)), "xa", "s", 0) for i in range(60)]  # made-up texts
+    table = spark.createDataFrame(rows, COLUMNS)
+    got = {x["doc_id"]: x for x in perplexity.judge(table, table.where("doc_id < 50"), quantile=0.9).collect()}
+    for i in (17, 55):
+        model, unseen = perplexity.learn(table.where(f"doc_id < 50 AND doc_id <> {i}"))
+        want = perplexity.perplexities(table.where(f"doc_id = {i}"), model, unseen).first()["perplexity"]
+        assert got[i]["perplexity"] == pytest.approx(want, rel=1e-9)
+    assert {x["threshold"] for x in got.values()} == {sorted(got[i]["perplexity"] for i in range(50))[44]}
+
+
 def test_model_probabilities_sum_to_one(spark, docs):
     model, unseen = perplexity.learn(docs.where("doc_id < 20"))
     known = {r["gram"]: (r["p"], r["back"]) for r in model.collect()}
