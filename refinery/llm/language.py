@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from refinery.llm.texts import portions
+
 PROFILE = 400  # n-grams kept in a profile
 
 
@@ -42,7 +44,7 @@ def learn(docs: DataFrame, per_language: int = 2000) -> dict[str, np.ndarray]:
     """Profiles of the languages in ``lang``, each from at most ``per_language`` documents chosen by hash."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in portions(batches, 100):
             for lang, part in b.groupby("lang"):
                 k, n = grams("\n".join(part["text"]))
                 yield pd.DataFrame({"lang": lang, "gram": k.view(np.int64), "n": n})
@@ -106,12 +108,9 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
 def language_of(text: str, profiles: dict[str, np.ndarray]) -> Column:
     """The language of a text column, for rows that stay where they are with all their columns."""
     one = judge(profiles)
-
-    def predict(texts: pd.Series) -> pd.Series:
-        return pd.Series([one(t)[0] for t in texts], dtype=object)
-
+    # Without Arrow texts come a hundred at a time, not ten thousand, so a worker holds few of them.
     # Spark would run a deterministic function twice where its result is both filtered and kept.
-    return F.pandas_udf(predict, "string").asNondeterministic()(text)
+    return F.udf(lambda t: one(t)[0], "string", useArrow=False).asNondeterministic()(text)
 
 
 def _held_out() -> Column:

@@ -203,6 +203,15 @@ def test_hosts_of_junk_lose_their_documents(spark):
     assert all(got[i] == (False, host == "good") for i, _, host in rows)
 
 
+def test_language_column_takes_few_texts_at_once(spark):
+    table = spark.createDataFrame([("aba",), ("xyx",), (None,)], "text string")
+    profiles = {"xa": language.profile(*language.grams("aba ab")), "xb": language.profile(*language.grams("xyx xy"))}
+    found = table.select(language.language_of("text", profiles).alias("found"))
+    assert [x["found"] for x in found.collect()] == ["xa", "xb", "und"]
+    plan = found._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan  # Arrow hands over ten thousand texts, of any length
+
+
 def test_languages_on_held_out_texts(spark):
     r = random.Random(2)
     parts = {"xa": ["ba", "na", "so", "ti"], "xb": ["kru", "gre", "sch", "wot"]}
