@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm import language, mixing, near_join, packing, passages
 from refinery.llm.texts import keyed, row_key, unkeyed
-from refinery.session import checkpoint_root
+from refinery.session import checkpoint_root, small_batches
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -21,21 +21,26 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language is recognised; ``lang`` is filled where it is NULL."""
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    found = rows.select("row", language.language_of("row.text", language.learn(docs)).alias("lang_pred")).where("lang_pred <> 'und'")
+    with small_batches(spark):
+        profiles = language.learn(docs)
+    found = rows.select("row", language.language_of("row.text", profiles).alias("lang_pred")).where("lang_pred <> 'und'")
     return unkeyed(found, docs.columns, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
     ids = docs.select(row_key(docs).alias("key"), "doc_id").distinct()
-    groups = near_join.group(texts_of(docs), k=5, percent=80).select(F.col("doc_id").alias("key"), "component_id").distinct().join(ids, "key")
+    with small_batches(spark):
+        found = near_join.group(texts_of(docs), k=5, percent=80)
+    groups = found.select(F.col("doc_id").alias("key"), "component_id").distinct().join(ids, "key")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")).select("first.key")
     return unkeyed(keyed(docs).join(first, "key", "left_semi").dropDuplicates(["key"]), docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without passages that another one has already."""
-    return passages.without_repeats(docs, row_key(docs))
+    with small_batches(spark):
+        return passages.without_repeats(docs, row_key(docs))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +48,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    with small_batches(spark):
+        return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

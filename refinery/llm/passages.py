@@ -244,12 +244,14 @@ def without_repeats(docs: DataFrame, key: Column | None = None, **options) -> Da
     rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
     gone = copies(docs.select(key.alias("doc_id"), "text"), **options).groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("start", "n_words")).alias("gone"))
 
-    @F.pandas_udf("string")
-    def rest(text: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([t if t is None or s is None else without_words(t, s, n) for t, s, n in zip(text, starts, lengths)], dtype=object)
+    def rest(text: str | None, starts: list[int] | None, lengths: list[int] | None) -> str | None:
+        return text if text is None or starts is None else without_words(text, starts, lengths)
 
+    # Spark would run a deterministic function twice, in two Python workers for each core, since its result is
+    # both filtered and kept. Without Arrow a worker gets a hundred texts at a time.
     left = F.col("left")
-    cut = rows.join(gone, "key", "left").withColumn("left", rest("row.text", "gone.start", "gone.n_words")).where("gone IS NULL OR trim(left) <> ''")
+    cut = rows.join(gone, "key", "left").withColumn(
+        "left", F.udf(rest, "string", useArrow=False).asNondeterministic()("row.text", "gone.start", "gone.n_words")).where("gone IS NULL OR trim(left) <> ''")
     return unkeyed(cut, docs.columns, text=left, n_chars=F.length(left).cast("long"))
 
 

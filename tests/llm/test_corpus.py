@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 pytest.importorskip("refinery.llm")
@@ -295,6 +296,21 @@ def test_repeated_passages_are_cut_once(spark):
     assert left == {1: rows[0][1], 2: rows[1][1].split("\n")[1], 4: rows[3][1], 5: None, 6: ""}
 
 
+def test_passages_are_cut_by_one_python_step(spark):
+    table = spark.createDataFrame([(1, "one text", 8)], "doc_id long, text string, n_chars long")
+    plan = passages.without_repeats(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EvalPython") == 1  # each further one takes a worker more for every core
+
+
+def test_stages_hand_over_few_texts_at_once(spark, monkeypatch):
+    table = spark.range(1200, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    sizes = lambda docs, key: docs.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long").collect()
+    monkeypatch.setattr(passages, "without_repeats", sizes)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [x["n"] for x in corpus_pipeline.without_repeated_passages(spark, table, "")] == [500, 500, 200]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_passages_amid_other_text_are_cut(spark):
     r = random.Random(5)
     some = lambda n: [f"w{r.randrange(50_000)}" for _ in range(n)]
