@@ -40,6 +40,10 @@ def _cell(s: np.ndarray) -> np.ndarray:
     return (s >> np.uint64(64 - CELLS)).astype(np.int64)
 
 
+def _digest(s: np.ndarray) -> int:
+    return int(mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))) - (1 << 63)
+
+
 def _sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """Per document: set size, digest, group counts, and its rarest shingles, of which any partner shares one."""
     common = frequencies(docs, k)
@@ -56,7 +60,7 @@ def _sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
             out = pd.DataFrame(packed, columns=_COUNTS)
             out.insert(0, "doc_id", b["doc_id"].to_numpy())
             out.insert(1, "n_shingles", [len(s) for s in sets])
-            out.insert(2, "digest", [int(mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))) - (1 << 63) for s in sets])
+            out.insert(2, "digest", [_digest(s) for s in sets])
             out["prefix"] = [prefix(s) for s in sets]
             yield out
 
@@ -64,13 +68,30 @@ def _sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
         build, "doc_id long, n_shingles long, digest long, " + ", ".join(f"{c} long" for c in _COUNTS) + ", prefix array<long>")
 
 
+def lone(docs: DataFrame, k: int) -> DataFrame:
+    """(digest, lone, group counts) of the shingles that only one of the documents has; very large sets are left out."""
+
+    def items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in portions(batches, 100):
+            sets = [s for s in (shingle_set(t, k) for t in b["text"]) if len(s)]
+            if sets:
+                owner = pd.array([_digest(s) if len(s) < 2**_BITS - 1 else None for s in sets], "Int64")
+                yield pd.DataFrame({"item": mix(np.concatenate(sets)).view(np.int64), "digest": owner.repeat([len(s) for s in sets])})
+
+    single = docs.select("text").mapInPandas(items, "item long, digest long").groupBy("item").agg(
+        F.count("*").alias("n"), F.min("digest").alias("digest")).where("n = 1 AND digest IS NOT NULL").withColumn("g", F.col("item").bitwiseAND(GROUPS - 1))
+    return single.groupBy("digest").agg(F.count("*").alias("lone"), *[
+        F.sum(F.when(F.floor(F.col("g") / 4) == i, F.expr(f"shiftleft(1L, int(g % 4) * {_BITS})")).otherwise(0)).alias(c) for i, c in enumerate(_COUNTS)])
+
+
 def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id): groups of documents linked at ``percent`` Jaccard or more.
 
     Documents with equal sets are one class. Classes meet where they share one
     of their rarest shingles, as any partners must; there the sum of the smaller
     group counts bounds their overlap, as does the place of the shingle; pairs that stay possible are verified
-    on their whole sets. Texts without words link with nothing; repeated ids are
+    on their whole sets. Where many classes share a shingle, the counts leave out what only one of them has:
+    edits then lower the bound instead of hiding what they replaced. Texts without words link with nothing; repeated ids are
     one node; an empty table gives an empty result.
     """
     sets = _sets(docs, k, percent).transform(stored)
@@ -90,7 +111,16 @@ def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
         # J >= p/100 for sizes m and n means an overlap of at least p (m + n) / (100 + p).
         return enough(most) & (full | enough(bound))
 
-    linked = grouped(keys, points, possible, lambda pairs: verified(docs, pairs, k, percent))
+    def sharpen(ids: DataFrame) -> DataFrame:
+        ids = ids.select(F.col("id").alias("doc_id"))
+        own = lone(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), k).select("digest", "lone", F.struct(*_COUNTS).alias("less"))
+        less = lambda c: F.coalesce(c, F.lit(0))
+        return first.join(ids, "doc_id", "left_semi").join(own, "digest", "left").select(
+            F.col("doc_id").alias("id"), (F.col("n_shingles") - less(F.col("lone"))).alias("most"),
+            F.struct(F.col("n_shingles").alias("n"), *[(F.col(c) - less(F.col("less")[c])).alias(c) for c in _COUNTS]).alias("at"),
+            F.floor(4 * F.log("n_shingles")).alias("band"), less(F.col("lone")).alias("lone"))
+
+    linked = grouped(keys, points, possible, lambda pairs: verified(docs, pairs, k, percent), sharpen)
     own = sets.join(classes.select("digest", F.col("n_shingles").alias("size"), "id"), ["digest"], "left").where("size IS NULL OR size = n_shingles")
     return own.join(linked, F.col("id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
 

@@ -64,6 +64,23 @@ def test_near_join_equals_brute_force(docs):
     assert got == exact_groups(invented(), 4, 85)
 
 
+def test_near_join_of_many_edits_of_one_text_compares_few_pairs(spark, monkeypatch):
+    r = random.Random(5)
+    base = ["w" + str(i) for i in range(150)]
+    rows = []
+    for i in range(300):  # made-up edits, most of them too many for a link with another text
+        text = list(base)
+        for j in r.sample(range(150), r.choice([0, 1, 2, 3, 4, 5, 6, 7])):
+            text[j] = f"edit{i}x{j}"
+        rows.append((i, " ".join(text), "en", "s", 0))
+    compared = []
+    verified = near_join.verified
+    monkeypatch.setattr(near_join, "verified", lambda docs, pairs, k, percent: compared.append(pairs.count()) or verified(docs, pairs, k, percent))
+    got = {x["doc_id"]: (x["n_shingles"], x["component_id"]) for x in near_join.group(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert got == exact_groups(rows, 4, 85)
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select((F.col("id") - 1).alias("a"), F.col("id").alias("b"))
     got = {r["node"]: r["component"] for r in components.components(links).collect()}
