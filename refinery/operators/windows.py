retail_enrichment: one shuffle for the figures of ordinary customers

Symptom: The query shuffled 638 MB for 0.02 GB of sales: whole rows moved four times, for the moving average (twice), the range average and the rank.
Evidence: The plan had 15 exchanges; the four that carried whole rows wrote 113 to 136 MB each, and the date parts, age band and scaled price travelled along.
Fix: Customers with at most 100,000 sales go through plain windows that share one shuffle by customer; only larger ones, and sales without a customer, are still spread over several tasks. Columns that a row gives by itself are added last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1191 -> 548 s, shuffle 6.14 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.63 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 302 -> 805 MB; at 6 GB of input CPU 4624 -> 1749 s, shuffle 37.46 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.75 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 847 -> 805 MB; with hot keys, at 1 GB of input CPU 1067 -> 544 s, shuffle 5.79 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.61 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 302 -> 805 MB.

@@ -13,6 +13,10 @@ avoid that:
   rows of each slice's key are carried forward as a small "halo" placed in
   front of the next slice's rows, so one plain frame average per slice gives
   the exact result. The sliced rows are checkpointed, so ids stay fixed.
+
+Keys with few rows need none of this. ``split_heavy`` sets the others apart; over
+the rest, the operators take ``whole_keys=True`` and are plain windows that share
+one shuffle by key.
 """
 
 from __future__ import annotations
@@ -22,10 +26,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.operators.relational import hot_keys
 from refinery.operators.rules import qcol
 from refinery.session import cut_lineage
 
 
+def split_heavy(df: DataFrame, by: Sequence[str], task_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys that hold at most ``task_rows`` rows each, and all other rows.
+
+    Rows with a NULL in their key are among the others, since NULL is often the largest key.
+    """
+    # at most one key for every task_rows rows, so the broadcast stays small
+    hot = F.broadcast(cut_lineage(hot_keys(df, by, task_rows)))
+    marked = df.join(hot, list(by), "left").select(*[qcol(c) for c in df.columns], "__salts")
+    is_heavy = F.col("__salts").isNotNull()
+    for c in by:
+        is_heavy = is_heavy | qcol(c).isNull()
+    return marked.where(~is_heavy).drop("__salts"), marked.where(is_heavy).drop("__salts")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
     r = right.select(*[qcol(c).alias(f"__r_{i}") for i, c in enumerate(cols)], *[c for c in right.columns if c not in cols])
     cond = None
@@ -48,11 +67,16 @@ def range_avg_table(df: DataFrame, value: str, by: Sequence[str], order: str, sp
     )
 
 
-def range_avg(df: DataFrame, value: str, by: Sequence[str], order: str, span: int, out: str) -> DataFrame:
+def range_avg(
+    df: DataFrame, value: str, by: Sequence[str], order: str, span: int, out: str, whole_keys: bool = False
+) -> DataFrame:
     """Mean of ``value`` over the key's rows whose ``order`` lies in [order - span, order].
 
     Ties are included; rows with a NULL ``order`` average the key's NULL-order rows.
     """
+    if whole_keys:
+        w = Window.partitionBy(*[qcol(c) for c in by]).orderBy(qcol(order).asc_nulls_first()).rangeBetween(-span, 0)
+        return df.withColumn(out, F.sum(qcol(value)).over(w).cast("double") / F.count(qcol(value)).over(w))
     return attach(df, range_avg_table(df, value, by, order, span, out), list(by) + [order])
 
 
@@ -68,12 +92,16 @@ def attach(df: DataFrame, table: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _null_safe_join(df, table, list(cols))
 
 
-def rank_within(df: DataFrame, by: Sequence[str], order: Column, value: str, out: str) -> DataFrame:
+def rank_within(
+    df: DataFrame, by: Sequence[str], order: Column, value: str, out: str, whole_keys: bool = False
+) -> DataFrame:
     """Dense rank of ``value`` within each key by ``order`` (e.g. ``F.col(v).desc_nulls_last()``).
 
     Dense rank depends only on the distinct values, so it is computed over the
     distinct (key, value) pairs and joined back; ties share a rank.
     """
+    if whole_keys:
+        return df.withColumn(out, F.dense_rank().over(Window.partitionBy(*[qcol(c) for c in by]).orderBy(order)))
     return attach(df, rank_table(df, by, order, value, out), list(by) + [value])
 
 
@@ -107,6 +135,7 @@ def moving_avg(
     out: str,
     rows: int = 3,
     slices: int | None = None,
+    whole_keys: bool = False,
 ) -> DataFrame:
     """Mean of the non-NULL ``value`` over the current row and the ``rows - 1`` before it.
 
@@ -120,6 +149,10 @@ def moving_avg(
     if back < 1:
         return df.withColumn(out, qcol(value).cast("double"))
     keys = [qcol(c) for c in by]
+    if whole_keys:
+        rest = [qcol(c).asc_nulls_first() for c in df.columns if c not in by]
+        w = Window.partitionBy(*keys).orderBy(*order, *rest).rowsBetween(-back, 0)
+        return df.withColumn(out, F.avg(qcol(value)).over(w))
     value_type = df.schema[value].dataType
 
     # 1. range slices: a hot key spans several slices, rows stay in (key, order) order

@@ -20,7 +20,7 @@ from refinery.operators import rules as R
 from refinery.operators.profile import column_info, describe, describe_approx, extent, max_widths, partition_sizes
 from refinery.operators.quality import distinct_count, duplicate_rows, gate, null_counts
 from refinery.operators.relational import slice_table, top_k
-from refinery.operators.windows import attach, moving_avg, range_avg_table, rank_table
+from refinery.operators.windows import moving_avg, range_avg, rank_within, split_heavy
 from refinery.session import Workspace
 from refinery.sources.archive import archive
 from refinery.sources.files import write_parquet
@@ -177,7 +177,19 @@ ENRICHED_COLUMNS = SALES_COLUMNS + [
 ]
 
 
-def enrich_sales(sales: DataFrame) -> DataFrame:
+def _customer_figures(df: DataFrame, whole_keys: bool) -> DataFrame:
+    """The sales with their moving and range averages and their rank within the customer."""
+    df = moving_avg(
+        df, "Total_Amount", ["Customer_Id"],
+        [F.col("Date").asc_nulls_first(), F.col("Transaction_Id").asc_nulls_first()],
+        "Moving_Avg_Sales", rows=3, whole_keys=whole_keys,
+    )
+    df = range_avg(df, "Total_Amount", ["Customer_Id"], "Quantity", 30, "Range_Avg_Sales", whole_keys)
+    by_total = F.col("Total_Amount").desc_nulls_last()
+    return rank_within(df, ["Customer_Id"], by_total, "Total_Amount", "Transaction_Rank", whole_keys)
+
+
+def enrich_sales(sales: DataFrame, task_rows: int = 100_000) -> DataFrame:
     """Add date parts, age band, min-max scaled price, recomputed total,
     moving and range averages and the dense rank of each sale within its customer.
 
@@ -188,23 +200,20 @@ def enrich_sales(sales: DataFrame) -> DataFrame:
       (Date NULL first, Transaction_Id). Range_Avg_Sales: the customer's sales
       with Quantity in [Quantity - 30, Quantity]. Transaction_Rank: dense rank by
       total, highest first, NULL last.
+
+    A customer with at most ``task_rows`` sales is handled in one task, so that one
+    shuffle serves all three figures; larger ones are spread over several tasks.
     """
     df = sales.select(*SALES_COLUMNS).withColumn("Total_Amount", line_total().try_cast("int"))
+    usual, heavy = split_heavy(df, ["Customer_Id"], task_rows)
+    df = _customer_figures(usual, whole_keys=True).unionByName(_customer_figures(heavy, whole_keys=False))
+    # what a row gives by itself comes last, so that no shuffle carries it
     df = date_parts(df, "Date")
     df = df.withColumn("Age_Group", age_group("Age"))
     lo = sales.select(F.min("Price_Per_unit").cast("bigint")).scalar()
     hi = sales.select(F.max("Price_Per_unit").cast("bigint")).scalar()
     df = df.withColumns({"__num": F.col("Price_Per_unit").cast("bigint") - lo, "__den": hi - lo})
     df = df.withColumn("Price_Normalized", ratio_half_up("__num", "__den")).drop("__num", "__den")
-    # the small per-key tables come from the plain rows, so the moving average is computed once
-    ranges = range_avg_table(df, "Total_Amount", ["Customer_Id"], "Quantity", 30, "Range_Avg_Sales")
-    ranks = rank_table(df, ["Customer_Id"], F.col("Total_Amount").desc_nulls_last(), "Total_Amount", "Transaction_Rank")
-    df = moving_avg(
-        df, "Total_Amount", ["Customer_Id"],
-        [F.col("Date").asc_nulls_first(), F.col("Transaction_Id").asc_nulls_first()],
-        "Moving_Avg_Sales", rows=3,
-    )
-    df = attach(attach(df, ranges, ["Customer_Id", "Quantity"]), ranks, ["Customer_Id", "Total_Amount"])
     return df.select(*ENRICHED_COLUMNS)
 
 

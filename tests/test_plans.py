@@ -12,7 +12,7 @@ from compare import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spa
 from refinery.operators.landed_csv import csv_shape
 from refinery.operators.profile import describe, max_widths
 from refinery.operators.quality import duplicate_rows, null_counts
-from refinery.operators.windows import moving_avg
+from refinery.operators.windows import moving_avg, split_heavy
 from refinery.operators.words import merge_counts, word_count
 from refinery.plans import customers, employee_repair, payroll, retail, transactions, words
 
@@ -86,3 +86,27 @@ def test_profiles_of_tables_without_numbers_and_null_file_text(spark):
     assert describe(text_only).count() == 0 and describe_approx(text_only).count() == 0
     files = spark.createDataFrame([("n.csv", None)], "file_path STRING, content STRING")
     assert [tuple(r) for r in csv_shape(files).collect()] == [("n.csv", 0, 0, True)]
+
+
+def test_small_customers_need_one_shuffle_for_all_their_figures(spark, sf0001):
+    sales = spark.read.parquet(retail.sales_path(sf0001)).where("Customer_Id IS NOT NULL")
+    usual, _ = split_heavy(sales, ["Customer_Id"], 1_000_000)
+    plan = plan_of(retail._customer_figures(usual, whole_keys=True))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("task_rows", [1, 3, 1_000_000])
+def test_enrichment_is_the_same_however_customers_are_spread(spark, task_rows):
+    data_dir = os.path.join(data_root(), "odd")
+    sales = spark.read.parquet(retail.sales_path(data_dir))
+    twice = sales.unionByName(sales)
+    con = duck(data_dir)
+    con.execute("CREATE TABLE doubled AS SELECT * FROM retail_sales UNION ALL SELECT * FROM retail_sales")
+    want = rows_of_duck(con, retail.RETAIL_ENRICHMENT_SQL.replace("FROM retail_sales", "FROM doubled"))
+    assert_same_rows(rows_of_spark(retail.enrich_sales(twice, task_rows)), want)
+
+
+def test_split_heavy_sets_large_and_null_keys_apart(spark):
+    df = spark.createDataFrame([("a", 1)] * 3 + [("b", 2)] * 2 + [(None, 3)], "k STRING, v INT")
+    usual, heavy = split_heavy(df, ["k"], 2)
+    assert sorted(r.v for r in usual.collect()) == [2, 2] and sorted(r.v for r in heavy.collect()) == [1, 1, 1, 3]
