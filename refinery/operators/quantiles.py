@@ -1,31 +1,47 @@
-"""Exact quantiles at any scale, by distributed sort instead of one big buffer.
+"""Exact quantiles at any scale, without sorting or shuffling the table.
 
 Spark's exact ``percentile`` keeps a value->count map of the whole group in one
 task, which fails for high-cardinality columns (e.g. ids) on large tables. Here
-the values are first counted per distinct value (map-side combine), then
-range-partitioned so every task holds a slice of the sorted order. Per-slice
-totals (one row per slice) give each slice's starting rank, so only the few
-slices holding the wanted ranks are scanned again and walked in order.
+approximate quantiles cut each column's values into slices, narrow ones around the
+wanted ranks. Exact counts then give each slice's starting rank, so only the few
+values in the slices holding the wanted ranks are counted one by one and walked in
+order. An approximation that is off makes a slice larger, never the result wrong.
 Interpolation is linear at zero-based position p x (count - 1).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.operators.rules import qcol
-from refinery.session import cut_lineage
 
+ACCURACY = 10_000  # approximate ranks are off by at most count / ACCURACY
+
+
+def _cuts(df: DataFrame, cols: Sequence[str], points: Sequence[float]) -> dict[str, list[float]]:
+    """Rising values near the given shares of each column that has values."""
+    near = [F.percentile_approx(qcol(c).cast("double"), list(points), ACCURACY) for c in cols]
+    found = df.agg(*[q.alias(f"q_{i}") for i, q in enumerate(near)]).first()
+    return {c: sorted({v for v in values if not math.isnan(v)}) for c, values in zip(cols, found) if values is not None}
+
+
+def _between(value: Column, cuts: Sequence[float], slice_: int) -> Column:
+    """Whether the value lies in a slice between two cuts (or beyond the outermost)."""
+    i = slice_ // 2
+    bounds = [value > cut for cut in cuts[max(i - 1, 0) : i]] + [value < cut for cut in cuts[i : i + 1]]
+    return reduce(and_, bounds, value.isNotNull())
 
-def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, v DOUBLE) for every non-NULL value of the columns."""
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), qcol(c).cast("double").alias("v")) for c in cols])
-    )
-    return df.select(cells.alias("s")).select("s.column_name", "s.v").where(F.col("v").isNotNull())
+
+def _table(df: DataFrame, rows: Sequence[tuple], *columns: str) -> DataFrame:
+    """A few rows of literals as a table."""
+    cells = [F.struct(*[F.lit(v).alias(c) for c, v in zip(columns, row)]) for row in rows]
+    return df.sparkSession.range(1).select(F.explode(F.array(*cells)).alias("s")).select("s.*")
 
 
 def exact_quantiles(
@@ -36,51 +52,58 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per (column_name, p) with the exact interpolated quantile ``q``.
 
-    Columns without values give no rows.
+    Columns without values give no rows. ``slices`` cuts each column into that many
+    slices of like size instead of narrow ones around the wanted ranks. ``df`` is read
+    three times, so a table that is costly to compute should be stored first.
     """
-    counts = long_values(df, cols).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
-    # without ``slices`` adaptive execution merges neighbouring ranges by size
-    ranged = counts.repartitionByRange(slices, "column_name", "v") if slices else counts.repartitionByRange("column_name", "v")
-    ordered = ranged.withColumn("slice", F.spark_partition_id())
-    # materialise so the slice ids are fixed for the second pass
-    ordered = cut_lineage(ordered)
-
-    slices_df = ordered.groupBy("column_name", "slice").agg(F.sum("c").alias("slice_n"))
-    by_col = Window.partitionBy("column_name")
-    slices_df = slices_df.withColumns(
-        {
-            "slice_start": F.sum("slice_n").over(by_col.orderBy("slice")) - F.col("slice_n"),
-            "n": F.sum("slice_n").over(by_col),
-        }
-    )
+    if slices:
+        points = [i / slices for i in range(1, slices)] or [1.0]
+    else:
+        points = [min(max(p + side * 2 / ACCURACY, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    cuts = _cuts(df, cols, points)
+    if not cuts:
+        return df.sparkSession.createDataFrame([], "column_name string, p double, q double")
 
-    # wanted ranks per column: floor and ceil of p*(n-1) for each p, as one array
-    pos = [(float(p), F.lit(float(p)) * (F.col("n") - 1)) for p in probs]
-    wanted = F.array(
-        *[
-            F.struct(F.lit(p).alias("p"), ps.alias("pos"), F.floor(ps).alias("r"))
-            for p, ps in pos
-        ],
-        *[
-            F.struct(F.lit(p).alias("p"), ps.alias("pos"), F.ceil(ps).alias("r"))
-            for p, ps in pos
-        ],
-    )
-    # each slice keeps the wanted ranks it holds (one row per slice in, one per hit out)
-    held = F.filter(
-        F.col("wanted"), lambda w: (w["r"] >= F.col("slice_start")) & (w["r"] < F.col("slice_start") + F.col("slice_n"))
-    )
-    located = (
-        slices_df.withColumn("wanted", wanted)
-        .select("column_name", "slice", "slice_start", F.explode(F.array_distinct(held)).alias("w"))
-        .select("column_name", "slice", "slice_start", "w.r", "w.p", "w.pos")
-    )
+    # Odd slices hold one cut's own value, even ones the values between two cuts. One aggregate
+    # counts the values below and up to each cut: the ranks at which the slices start.
+    value = {c: qcol(c).cast("double") for c in cuts}
+    ranks = [
+        n for c in cuts
+        for n in [F.count(value[c]), *[F.count_if(v) for cut in cuts[c] for v in (value[c] < cut, value[c] <= cut)]]
+    ]
+    counted = iter(df.agg(*[n.alias(f"n_{i}") for i, n in enumerate(ranks)]).first())
+    known, searched = [], []
+    for c in cuts:
+        n, starts = next(counted), [0] + [next(counted) for _ in range(2 * len(cuts[c]))]
+        for p in dict.fromkeys(map(float, probs)):
+            pos = p * (n - 1)
+            for r in {math.floor(pos), math.ceil(pos)}:
+                held = sum(start <= r for start in starts) - 1
+                if held % 2:
+                    known.append((c, p, pos, r, cuts[c][held // 2]))
+                else:
+                    searched.append((c, held, starts[held], r, p, pos))
 
-    needed = located.select("column_name", "slice", "slice_start", "r", "p", "pos")
-    rows = ordered.join(F.broadcast(needed), ["column_name", "slice"])
-    walk = Window.partitionBy("column_name", "slice", "p", "r").orderBy("v")
-    rows = rows.withColumn("end", F.col("slice_start") + F.sum("c").over(walk))
-    hit = rows.where((F.col("end") - F.col("c") <= F.col("r")) & (F.col("r") < F.col("end")))
+    hits = []
+    if known:
+        hits.append(_table(df, known, "column_name", "p", "pos", "r", "v"))
+    if searched:
+        needed = {c: sorted({held for name, held, *_ in searched if name == c}) for c in cuts}
+        inside = {c: [_between(value[c], cuts[c], held) for held in needed[c]] for c in cuts if needed[c]}
+        cells = [
+            F.struct(F.lit(c).alias("column_name"), value[c].alias("v"),
+                     F.coalesce(*[F.when(x, held) for x, held in zip(found, needed[c])]).alias("slice"))
+            for c, found in inside.items()
+        ]
+        few = df.where(reduce(or_, [x for found in inside.values() for x in found]))
+        few = few.select(F.explode(F.array(*cells)).alias("s")).select("s.*")
+        values = few.where("slice IS NOT NULL").groupBy("column_name", "slice", "v").agg(F.count(F.lit(1)).alias("c"))
+        # at most two ranks for each column and share
+        wanted = F.broadcast(_table(df, searched, "column_name", "slice", "slice_start", "r", "p", "pos"))
+        walk = Window.partitionBy("column_name", "slice", "p", "r").orderBy("v")
+        rows = values.join(wanted, ["column_name", "slice"]).withColumn("end", F.col("slice_start") + F.sum("c").over(walk))
+        hits.append(rows.where("end - c <= r AND r < end").select("column_name", "p", "pos", "r", "v"))
+    hit = reduce(DataFrame.unionByName, hits)
 
     per_p = hit.groupBy("column_name", "p", "pos").agg(
         F.min("v").alias("v_lo"), F.max("v").alias("v_hi"), F.min("r").alias("r_lo")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
@@ -70,6 +71,35 @@ def test_exact_quantiles_match_numpy(spark):
     assert exact_quantiles(df.where("false"), ["a"]).count() == 0
 
 
+def test_exact_quantiles_of_many_values_ties_and_gaps(spark):
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0)
+    df = spark.range(120_001).select(
+        (F.col("id") * 7919 % 120_001).alias("ids"),
+        F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") % 3).cast("int").alias("few"),
+        F.when(F.col("id") % 2 == 0, F.lit(-1e9)).otherwise(F.sqrt("id")).alias("half"),
+        F.lit(None).cast("double").alias("none"),
+    )
+    got = {(r.column_name, r.p): r.q for r in exact_quantiles(df, df.columns, probs).collect()}
+    for name in ("ids", "few", "half"):
+        want = df.select(F.expr(f"percentile({name}, array{probs})")).first()[0]
+        assert [got.pop((name, p)) for p in probs] == pytest.approx(want, rel=1e-12)
+    assert not got
+
+
+def test_exact_quantiles_of_odd_numbers(spark):
+    inf, nan = float("inf"), float("nan")
+    df = spark.createDataFrame([(-inf, nan), (0.0, nan), (-0.0, nan), (1.0, None), (inf, nan)], "a DOUBLE, b DOUBLE")
+    got = {(r.column_name, r.p): r.q for r in exact_quantiles(df, ["a", "b"], (0.25, 0.5, 0.75)).collect()}
+    assert [got["a", p] for p in (0.25, 0.5, 0.75)] == [0.0, 0.0, 1.0]
+    assert all(math.isnan(got["b", p]) for p in (0.25, 0.5, 0.75))
+
+
+def test_exact_quantiles_leave_the_table_where_it_is(spark, sf0001):
+    sales = spark.read.parquet(f"{sf0001}/retail_sales.parquet")
+    plan = exact_quantiles(sales, ["Transaction_Id"])._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan and "rangepartitioning" not in plan
+
+
 def test_archive_verifies_then_purges_only_own_zones(spark, tmp_path):
     ws = Workspace.create(spark, root=str(tmp_path))
     raw, staging, dst = ws.zone("raw"), ws.zone("staging"), ws.zone("archive")
