@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.components import grouped
 from refinery.llm.texts import mix, portions, shingle_set
-from refinery.session import stored
+from refinery.session import stored, stored_by
 
 GROUPS = 32
 CELLS = 18  # bits of a shingle's hash that choose the cell in which it is counted
@@ -95,6 +95,7 @@ def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     one node; an empty table gives an empty result.
     """
     sets = _sets(docs, k, percent).transform(stored)
+    texts = stored_by(docs.select("doc_id", "text"), "doc_id")  # each round of links looks some of them up
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
     first = filled.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -113,14 +114,14 @@ def group(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
 
     def sharpen(ids: DataFrame) -> DataFrame:
         ids = ids.select(F.col("id").alias("doc_id"))
-        own = lone(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), k).select("digest", "lone", F.struct(*_COUNTS).alias("less"))
+        own = lone(texts.join(ids, "doc_id", "left_semi"), k).select("digest", "lone", F.struct(*_COUNTS).alias("less"))
         less = lambda c: F.coalesce(c, F.lit(0))
         return first.join(ids, "doc_id", "left_semi").join(own, "digest", "left").select(
             F.col("doc_id").alias("id"), (F.col("n_shingles") - less(F.col("lone"))).alias("most"),
             F.struct(F.col("n_shingles").alias("n"), *[(F.col(c) - less(F.col("less")[c])).alias(c) for c in _COUNTS]).alias("at"),
             F.floor(4 * F.log("n_shingles")).alias("band"), less(F.col("lone")).alias("lone"))
 
-    linked = grouped(keys, points, possible, lambda pairs: verified(docs, pairs, k, percent), sharpen)
+    linked = grouped(keys, points, possible, lambda pairs: verified(texts, pairs, k, percent), sharpen)
     own = sets.join(classes.select("digest", F.col("n_shingles").alias("size"), "id"), ["digest"], "left").where("size IS NULL OR size = n_shingles")
     return own.join(linked, F.col("id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
 

@@ -74,6 +74,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """As ``stored``, with the rows dealt to one bucket for each shuffle partition by ``key``.
+
+    Joins on ``key`` then move the other table only, however often they are repeated.
+    """
+    spark = df.sparkSession
+    name = f"table_{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(buckets, key).write.option("compression", "zstd").option("path", f"{checkpoint_root(spark)}/{name}")
+    rows.bucketBy(buckets, key).saveAsTable(name)
+    found = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files stay, and ``found`` knows them
+    return found
+
+
 @dataclass
 class Workspace:
     """Run-scoped folder holding a job's zones.

@@ -196,3 +196,17 @@ def test_dedup_keep_nulls(spark):
     got = dedup_keep_nulls(df, "id").collect()
     assert len(got) == 4 and sorted(r.id for r in got if r.id is not None) == [1, 2]
     assert [r.v for r in got if r.id is None] == ["n", "n"]
+
+
+def test_tables_stored_by_a_key_stay_where_they_are_in_joins_on_it(spark):
+    from refinery.session import stored_by
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c")], "id LONG, text STRING")
+    tables = spark.catalog.listTables()
+    kept = stored_by(df, "id")
+    assert spark.catalog.listTables() == tables
+    assert sorted(map(str, kept.collect())) == sorted(map(str, df.collect()))
+    found = kept.join(spark.range(2, 5).hint("merge"), "id")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [r.text for r in found.collect()] == ["b", "b"]
+    assert stored_by(df.where("false"), "id").count() == 0
